@@ -67,3 +67,15 @@ def linear_margin(features: Column, coefficients: Sequence[float], intercept: fl
 
 def logistic(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def linear_scores(df: DataFrame, features_col: str, coefficients: Sequence[float],
+                  intercept: float) -> DataFrame:
+    """Add margin, probability (logistic of the margin) and prediction (margin > 0)."""
+    feats = F.col(features_col)
+    if dict(df.dtypes)[features_col] == "vector":
+        feats = vector_to_array(feats)
+    margin = linear_margin(feats, coefficients, intercept)
+    return (df.withColumn("margin", margin)
+              .withColumn("probability", logistic(F.col("margin")))
+              .withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0)))

@@ -162,6 +162,12 @@ def _idf_over_all(spark: SparkSession, data_dir: str):
     return tf, text.fit_idf(tf, "tf", "tfidf", MIN_DF)
 
 
+def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """id, label and the ``tfidf`` vector of every distinct id, IDF fitted over all ids."""
+    tf, model = _idf_over_all(spark, data_dir)
+    return model.transform(tf).select("id", "label", "tfidf")
+
+
 def tweet_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """bucket, df, idf over all distinct ids (minimum document frequency 2)."""
     _, model = _idf_over_all(spark, data_dir)
