@@ -12,6 +12,8 @@ higher-order functions, not per-row Python.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, IDF
@@ -66,15 +68,22 @@ def fit_idf(tf_vectors: DataFrame, tf_col: str = "tf", out: str = "tfidf",
     return IDF(inputCol=tf_col, outputCol=out, minDocFreq=min_doc_freq).fit(tf_vectors)
 
 
-def idf_table(spark, idf_model) -> DataFrame:
-    """One row per bucket: bucket, df, idf -- the fitted model's state (bucket-sized)."""
-    idf = idf_model.idf.toArray().tolist()
-    dfs = list(idf_model.docFreq)
+def idf_table(spark, idf_model, min_doc_freq: int = 2) -> DataFrame:
+    """One row per bucket: bucket, df, idf -- the fitted state (bucket-sized).
+
+    ``idf_model`` must be fitted with ``minDocFreq=0``: Spark reports the
+    document frequency only for buckets at or above the minimum, so the
+    true counts come from an unrestricted fit and the minimum is applied
+    here, ln((m + 1) / (df + 1)) or 0 below it.
+    """
+    m = int(idf_model.numDocs)
+    dfs = [int(d) for d in idf_model.docFreq]
     schema = T.StructType([T.StructField("bucket", T.IntegerType()),
                            T.StructField("df", T.LongType()),
                            T.StructField("idf", T.DoubleType())])
-    return spark.createDataFrame([(i, int(dfs[i]), float(idf[i])) for i in range(len(idf))],
-                                 schema)
+    rows = [(i, d, math.log((m + 1.0) / (d + 1.0)) if d >= min_doc_freq else 0.0)
+            for i, d in enumerate(dfs)]
+    return spark.createDataFrame(rows, schema)
 
 
 def weight_counts(counts_long: DataFrame, idf_model, bucket_col: str = "bucket",

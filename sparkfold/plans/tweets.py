@@ -170,8 +170,8 @@ def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """bucket, df, idf over all distinct ids (minimum document frequency 2)."""
-    _, model = _idf_over_all(spark, data_dir)
-    return text.idf_table(spark, model)
+    tf = text.hashing_tf("tokens", "tf", NUM_BUCKETS).transform(tokenised(spark, data_dir))
+    return text.idf_table(spark, text.fit_idf(tf, "tf", "tfidf", 0), MIN_DF)
 
 
 def tweet_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
