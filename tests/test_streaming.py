@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +18,8 @@ from sparkfold.streaming import feed
 
 
 def _same(a, b):
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    """Equal as multisets of rows (small inputs, compared on the driver)."""
+    assert Counter(map(tuple, a.collect())) == Counter(map(tuple, b.select(*a.columns).collect()))
 
 
 def _batch_feed(spark, data_dir):
