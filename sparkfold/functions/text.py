@@ -49,10 +49,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def lowercase(c: str | Column) -> Column:
+    """Unicode default lower-case mapping."""
+    return F.lower(_col(c))
+
+
+def strip_punctuation(c: str | Column) -> Column:
+    """Delete every Unicode punctuation character (category P), leaving no space."""
+    return F.regexp_replace(_col(c), PUNCTUATION_PATTERN, "")
+
+
 def clean_text(c: str | Column) -> Column:
     """Lower-case and delete Unicode punctuation; NULL becomes the empty string."""
-    return F.regexp_replace(F.lower(F.coalesce(_col(c), F.lit(""))),
-                            PUNCTUATION_PATTERN, "")
+    return strip_punctuation(lowercase(F.coalesce(_col(c), F.lit(""))))
 
 
 def normalise_text(c: str | Column) -> Column:
@@ -64,9 +73,9 @@ def normalise_text(c: str | Column) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
-def split_tokens(cleaned: str | Column) -> Column:
-    """Lower-case, split at non-word ASCII characters and drop empty tokens."""
-    parts = F.split(F.lower(_col(cleaned)), SPLIT_PATTERN)
+def split_tokens(cleaned: str | Column, pattern: str = SPLIT_PATTERN) -> Column:
+    """Lower-case, split at ``pattern`` (non-word ASCII by default), drop empty tokens."""
+    parts = F.split(F.lower(_col(cleaned)), pattern)
     return F.filter(parts, lambda t: t != F.lit(""))
 
 

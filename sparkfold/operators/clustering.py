@@ -114,3 +114,16 @@ def within_cluster_ss(assigned: DataFrame, cluster_col: str, array_col: str,
                  for d in range(dims))
     kept = [c for c in sums.columns if not re.fullmatch(r"__[sq][0-9]+", c)]
     return sums.select(*kept, F.greatest(F.lit(0.0), within).alias("within_ss"))
+
+
+def cluster_sizes(assigned: DataFrame, cluster_col: str = "cluster") -> DataFrame:
+    """Rows per cluster."""
+    return assigned.groupBy(cluster_col).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def cluster_cost(df: DataFrame, centres: Sequence[Sequence[float]],
+                 features_col: str = "features") -> DataFrame:
+    """One row: rows and the sum of squared distances to the nearest given centre."""
+    assigned = assign_to_centres(df, centres, features_col=features_col)
+    return assigned.agg(F.count(F.lit(1)).alias("rows"),
+                        F.coalesce(F.sum("sq_distance"), F.lit(0.0)).alias("cost"))

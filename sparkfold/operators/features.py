@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, RFormula, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,3 +93,19 @@ def stddev_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"),
                  F.col(f"s{i}").alias("stddev"))
         for i, c in enumerate(cols)])))
+
+
+def formula_features(df: DataFrame, formula: str, features_col: str = "features",
+                     label_col: str = "label") -> DataFrame:
+    """Build ``features`` and ``label`` from an R-style formula (fitted on ``df``)."""
+    model = RFormula(formula=formula, featuresCol=features_col, labelCol=label_col).fit(df)
+    return model.transform(df)
+
+
+def feature_pipeline(df: DataFrame, stages: Sequence, fit_on: DataFrame | None = None):
+    """Fit stages in order on ``fit_on`` (default ``df``) and apply them as one model.
+
+    Returns the transformed ``df`` and the fitted ``PipelineModel``.
+    """
+    model = Pipeline(stages=list(stages)).fit(fit_on if fit_on is not None else df)
+    return model.transform(df), model

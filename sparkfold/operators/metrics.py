@@ -10,7 +10,7 @@ report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -142,3 +142,17 @@ def area_under_roc(df: DataFrame, label: str = "label", score: str = "prediction
 def area_under_pr(df: DataFrame, label: str = "label", score: str = "prediction",
                   alias: str = "pr_area") -> DataFrame:
     return scalar_row(df.sparkSession, {alias: pr_area_value(df, label, score)})
+
+
+def compare_models(scores: DataFrame, model_col: str = "model", metric_col: str = "metric",
+                   order_col: str = "order") -> DataFrame:
+    """Flag the best candidate by ``metric_col``; a tie goes to the later ``order_col``.
+
+    ``scores`` holds one metric row per candidate (a handful of rows, e.g. a
+    ``unionByName`` of per-model reports), so the comparison window spans
+    the candidates only.  ``better`` is true on exactly one row; a NULL
+    metric never wins over a known one.
+    """
+    rank = F.struct(F.coalesce(F.col(metric_col), F.lit(float("-inf"))), F.col(order_col))
+    best = F.max_by(F.col(model_col), rank).over(Window.partitionBy())
+    return scores.withColumn("better", F.col(model_col) == best)

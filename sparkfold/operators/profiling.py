@@ -187,6 +187,15 @@ def crosstab_long(df: DataFrame, row: str, cols: Sequence[str],
     ).select("attribute", row_alias, "value", "count")
 
 
+def crosstab_wide(df: DataFrame, row: str, col: str, values: Sequence) -> DataFrame:
+    """Contingency table in wide form: one row per ``row`` value, one count column per
+    given ``col`` value (zero-filled).  The values are given, so the output
+    schema does not depend on the data and no extra pass lists them.
+    """
+    return (df.groupBy(_q(row).alias(row))
+              .agg(*[F.count_if(_q(col).eqNullSafe(F.lit(v))).alias(str(v)) for v in values]))
+
+
 def pearson_corr(df: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson correlation over rows where both columns are known.
 

@@ -41,9 +41,16 @@ def fold_of(key: str | Column, seed: int, folds: int = 3) -> Column:
     return (F.floor(key_hash(key, seed) / 100) % folds).cast("int")
 
 
-def train_test_split(df: DataFrame, key: str, seed: int = 1123,
+def train_test_split(df: DataFrame, key: str | None, seed: int = 1123,
                      train_fraction: float = 0.7) -> tuple[DataFrame, DataFrame]:
-    """Disjoint training and test parts, about ``train_fraction`` / the rest."""
+    """Disjoint training and test parts, about ``train_fraction`` / the rest.
+
+    Without a key the split falls back to ``randomSplit``, which is seeded
+    but depends on the partitioning of ``df``.
+    """
+    if key is None:
+        train, test = df.randomSplit([train_fraction, 1 - train_fraction], seed)
+        return train, test
     flag = is_train(key, seed, train_fraction)
     return df.where(flag), df.where(~flag)
 

@@ -10,12 +10,15 @@ validation parts are cached by the search and released after it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -65,3 +68,50 @@ def best_params(model: CrossValidatorModel, columns: dict[str, Param]) -> dict[s
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
     m = model.getEstimatorParamMaps()[best]
     return {n: float(m[p]) for n, p in columns.items()}
+
+
+@dataclass(frozen=True)
+class SearchResult:
+    """Outcome of a grid search: mean fold metric per grid point and the refitted model."""
+
+    avg_metrics: tuple[float, ...]
+    best_index: int
+    model: PipelineModel
+
+
+def _argmax_first(values: Sequence[float]) -> int:
+    clean = [v if v == v else float("-inf") for v in values]
+    return max(range(len(clean)), key=lambda i: (clean[i], -i))
+
+
+def search_shared_features(features: Pipeline, learner: Estimator, param_grid: list[dict],
+                           train: DataFrame, evaluator=None, folds: int = 3,
+                           fold_col: str = "fold", parallelism: int = 6) -> SearchResult:
+    """k-fold grid search over the learner's settings, fitting feature stages once per fold.
+
+    The feature stages (IDF, vocabulary, formula) do not depend on the
+    learner's settings, so each fold fits them once on its training part and
+    fits every grid point on the transformed rows in parallel (each learner
+    caches its own training instances while it iterates).  Results equal a
+    cross-validation of the whole pipeline.  The best grid point (first of
+    equal means) is refitted on all rows.
+    """
+    evaluator = evaluator or hard_label_roc()
+    sums = [0.0] * len(param_grid)
+    for i in range(folds):
+        fold_train = train.where(F.col(fold_col) != i)
+        fold_valid = train.where(F.col(fold_col) == i)
+        fitted = features.fit(fold_train)
+        tr, va = fitted.transform(fold_train), fitted.transform(fold_valid)
+
+        def score(j: int, tr=tr, va=va) -> tuple[int, float]:
+            model = learner.copy(param_grid[j]).fit(tr)
+            return j, evaluator.evaluate(model.transform(va))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for j, metric in pool.map(score, range(len(param_grid))):
+                sums[j] += metric / folds
+    best = _argmax_first(sums)
+    fitted = features.fit(train)
+    learner_model = learner.copy(param_grid[best]).fit(fitted.transform(train))
+    return SearchResult(tuple(sums), best, PipelineModel(stages=[*fitted.stages, learner_model]))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.numbers import parse_decimal
 from sparkfold.operators import cleaning, profiling, splitting
+from sparkfold.operators.relational import sql_query
 from sparkfold.operators.features import frequency_index, one_hot_table, scale_column
 from sparkfold.sources import tables
 from sparkfold.sources.tables import SERVICE_COLUMNS
@@ -158,9 +159,8 @@ SUBSCRIBER_PREVIEW_SQL = (
 
 def churn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned subscribers per Churn value (NULL its own group)."""
-    df = cleaned(spark, data_dir)
-    df.createOrReplaceTempView("churn")
-    return spark.sql("SELECT Churn, count(*) AS churn_count FROM churn GROUP BY Churn")
+    return sql_query(spark, "SELECT Churn, count(*) AS churn_count FROM churn GROUP BY Churn",
+                     churn=cleaned(spark, data_dir))
 
 
 CHURN_COUNTS_SQL = (f"WITH c AS ({CLEAN_SUBSCRIBERS_SQL})\n"

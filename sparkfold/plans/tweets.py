@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from sparkfold import jobstore
 from sparkfold.functions.text import STOP_WORDS, clean_text, normalise_text, text_tokens
 from sparkfold.operators import cleaning, metrics, profiling, splitting, text, tuning
+from sparkfold.operators.relational import sql_query
 from sparkfold.operators.classification import logistic_regression, scored_rows
 from sparkfold.session import scratch_path
 from sparkfold.sources import tables
@@ -58,8 +59,8 @@ def tokenised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct label values over all stored rows."""
-    tables.tweets(spark, data_dir).createOrReplaceTempView("tweetstrain")
-    return spark.sql("SELECT DISTINCT label AS distinct_labels FROM tweetstrain")
+    return sql_query(spark, "SELECT DISTINCT label AS distinct_labels FROM tweetstrain",
+                     tweetstrain=tables.tweets(spark, data_dir))
 
 
 TWEET_DISTINCT_LABELS_SQL = "SELECT DISTINCT label AS distinct_labels FROM tweets"
@@ -261,40 +262,35 @@ def _lr_with_grid() -> tuple[LogisticRegression, list[dict]]:
     return lr, param_grid
 
 
-def _tfidf_pipeline() -> tuple[Pipeline, LogisticRegression, list[dict]]:
-    lr, param_grid = _lr_with_grid()
-    stages = [IDF(inputCol="tf", outputCol="tweets_tfidf", minDocFreq=MIN_DF),
-              RFormula(formula="label ~ tweets_tfidf"), lr]
-    return Pipeline(stages=stages), lr, param_grid
-
+def feature_stages(which: str) -> Pipeline:
+    """Model 1: IDF over hashed counts; model 2: a stable vocabulary of counts.
 
-def _counts_pipeline() -> tuple[Pipeline, LogisticRegression, list[dict]]:
-    lr, param_grid = _lr_with_grid()
-    stages = [text.FrequentTermsVectorizer(inputCol="tokens", outputCol="tweets_cvec",
-                                           vocabSize=VOCAB_SIZE, minDF=MIN_DF, minTF=1.0),
-              RFormula(formula="label ~ tweets_cvec"), lr]
-    return Pipeline(stages=stages), lr, param_grid
+    Either ends with the formula 'label ~ <features>' the classifier reads.
+    """
+    if which == "tfidf":
+        return Pipeline(stages=[IDF(inputCol="tf", outputCol="tweets_tfidf", minDocFreq=MIN_DF),
+                                RFormula(formula="label ~ tweets_tfidf")])
+    return Pipeline(stages=[
+        text.FrequentTermsVectorizer(inputCol="tokens", outputCol="tweets_cvec",
+                                     vocabSize=VOCAB_SIZE, minDF=MIN_DF, minTF=1.0),
+        RFormula(formula="label ~ tweets_cvec")])
 
 
 def _tune(spark: SparkSession, data_dir: str, which: str) -> TunedText:
     data = prepared_tweets(spark, data_dir)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    pipeline, lr, param_grid = _tfidf_pipeline() if which == "tfidf" else _counts_pipeline()
-    cv_model = tuning.cross_validate(pipeline, param_grid, train, folds=FOLDS,
-                                     parallelism=6, seed=SEED)
+    lr, param_grid = _lr_with_grid()
+    result = tuning.search_shared_features(feature_stages(which), lr, param_grid, train,
+                                           folds=FOLDS, parallelism=6)
     model_path = scratch_path(spark, f"tweets-{which}-model")
-    cv_model.bestModel.write().overwrite().save(model_path)
-    predictions = scored_rows(cv_model.transform(test), ["id"])
+    result.model.write().overwrite().save(model_path)
+    predictions = scored_rows(result.model.transform(test), ["id"])
     predictions_path = scratch_path(spark, f"tweets-{which}-predictions")
     predictions.write.mode("overwrite").parquet(predictions_path)
-    cols = {"elastic_net": lr.elasticNetParam, "reg_param": lr.regParam}
-    chosen = tuning.best_params(cv_model, cols)
-    maps = cv_model.getEstimatorParamMaps()
-    return TunedText(model_path, predictions_path,
-                     tuple(float(m) for m in cv_model.avgMetrics),
-                     tuple((float(m[lr.elasticNetParam]), float(m[lr.regParam])) for m in maps),
-                     (chosen["elastic_net"], chosen["reg_param"]))
+    settings = tuple((float(m[lr.elasticNetParam]), float(m[lr.regParam])) for m in param_grid)
+    return TunedText(model_path, predictions_path, result.avg_metrics, settings,
+                     settings[result.best_index])
 
 
 def tuned(spark: SparkSession, data_dir: str, which: str) -> TunedText:
@@ -386,18 +382,20 @@ def tweet_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tuned models on one split; the better by hard-label test ROC area (tie: counts)."""
-    tweet_distinct_labels(spark, data_dir).collect()
-    tweet_label_counts(spark, data_dir).collect()
+    for name, report in (("distinct-labels", tweet_distinct_labels),
+                         ("label-counts", tweet_label_counts)):
+        report(spark, data_dir).write.mode("overwrite").parquet(
+            scratch_path(spark, f"tweets-{name}"))
     n1, hard1, score1, _ = _areas(spark, data_dir, "tfidf")
     n2, hard2, score2, _ = _areas(spark, data_dir, "counts")
-    tfidf_better = hard1 is not None and (hard2 is None or hard1 > hard2)
     schema = T.StructType([T.StructField("model", T.StringType()),
                            T.StructField("test_rows", T.LongType()),
                            T.StructField("roc_area_hard", T.DoubleType()),
                            T.StructField("roc_area_score", T.DoubleType()),
-                           T.StructField("better", T.BooleanType())])
-    return spark.createDataFrame([("tfidf", n1, hard1, score1, tfidf_better),
-                                  ("counts", n2, hard2, score2, not tfidf_better)], schema)
+                           T.StructField("order", T.IntegerType())])
+    scores = spark.createDataFrame([("tfidf", n1, hard1, score1, 0),
+                                    ("counts", n2, hard2, score2, 1)], schema)
+    return metrics.compare_models(scores, "model", "roc_area_hard", "order").drop("order")
 
 
 # --- one untuned model --------------------------------------------------------
