@@ -16,6 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkfold import jobstore
 from sparkfold.operators import metrics, splitting
@@ -47,9 +48,13 @@ def churn_pipeline() -> Pipeline:
     ])
 
 
+FEATURE_NAMES = ("MonthlyCharges", "TotalCharges_scaled")
+
+
 @dataclass(frozen=True)
 class ChurnForest:
     predictions_path: str
+    importances: tuple[float, ...]
 
 
 def _fit(spark: SparkSession, data_dir: str) -> ChurnForest:
@@ -59,7 +64,8 @@ def _fit(spark: SparkSession, data_dir: str) -> ChurnForest:
     preds = scored_rows(model.transform(test), ["customerID"])
     path = scratch_path(spark, "churn-forest-predictions")
     preds.write.mode("overwrite").parquet(path)
-    return ChurnForest(path)
+    forest = model.stages[-1]
+    return ChurnForest(path, tuple(float(v) for v in forest.featureImportances.toArray()))
 
 
 def churn_forest(spark: SparkSession, data_dir: str) -> ChurnForest:
@@ -75,3 +81,11 @@ def churn_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole churn job: test total, correct, wrong, tp, fp, fn, tn and accuracy."""
     return metrics.tally_and_confusion(churn_forest_predictions(spark, data_dir))
+
+
+def churn_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature drives the churn forest: feature, importance (summing to 1)."""
+    forest = churn_forest(spark, data_dir)
+    schema = T.StructType([T.StructField("feature", T.StringType()),
+                           T.StructField("importance", T.DoubleType())])
+    return spark.createDataFrame(list(zip(FEATURE_NAMES, forest.importances)), schema)

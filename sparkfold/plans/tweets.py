@@ -20,8 +20,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, RFormula
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import IDF, CountVectorizerModel, RFormula
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -398,6 +398,32 @@ def tweet_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.compare_models(scores, "model", "roc_area_hard", "order").drop("order")
 
 
+TOP_TERMS = 20
+
+
+def tweet_counts_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms that most raise and most lower the tuned count model's score.
+
+    One row per term among the 20 largest and the 20 smallest coefficients:
+    term, idx (vocabulary index), coefficient, direction ('abusive' when it
+    raises the score, 'benign' when it lowers it).  Terms whose coefficient
+    is zero are left out.  The vocabulary and the coefficients are
+    model-sized (at most 5,000 each).
+    """
+    model = tuned_pipeline(spark, data_dir, "counts")
+    vocab = next(s for s in model.stages if isinstance(s, CountVectorizerModel)).vocabulary
+    coef = next(s for s in model.stages if isinstance(s, LogisticRegressionModel)).coefficients
+    weights = [(t, i, float(c)) for i, (t, c) in enumerate(zip(vocab, coef.toArray())) if c != 0.0]
+    top = sorted(weights, key=lambda w: (-w[2], w[0]))[:TOP_TERMS]
+    bottom = sorted(weights, key=lambda w: (w[2], w[0]))[:TOP_TERMS]
+    rows = {(t, i, c, "abusive" if c > 0 else "benign") for t, i, c in top + bottom}
+    schema = T.StructType([T.StructField("term", T.StringType()),
+                           T.StructField("idx", T.IntegerType()),
+                           T.StructField("coefficient", T.DoubleType()),
+                           T.StructField("direction", T.StringType())])
+    return spark.createDataFrame(sorted(rows, key=lambda r: -r[2]), schema)
+
+
 # --- one untuned model --------------------------------------------------------
 
 @dataclass(frozen=True)

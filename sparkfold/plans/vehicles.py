@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,6 +237,35 @@ def vehicle_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum(F.col("distance") * F.col("distance")), F.lit(0.0)).alias("cost"))
 
 
+SWEEP_KS = (2, 3, 4, 5, 6)
+
+
+def vehicle_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and silhouette of the segmentation for k = 2 to 6, to help choose k.
+
+    Each k is a separate k-means fit on the same scaled vehicles (seed 1123);
+    the scaled points are written once and read by every fit.  cost is the
+    within-cluster sum of squared distances; silhouette is Spark's squared
+    Euclidean silhouette, computed from per-cluster sums in one pass.
+    """
+    path = scratch_path(spark, "vehicle-scaled-points")
+    scaled_vehicles(spark, data_dir).select("features").write.mode("overwrite").parquet(path)
+    points = spark.read.parquet(path)
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="__raw_cluster",
+                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
+    rows = []
+    for k in SWEEP_KS:
+        model = clustering.fit_kmeans(points, k, SEED)
+        assigned = model.transform(points)
+        n = assigned.count()
+        sil = evaluator.evaluate(assigned) if model.summary.k > 1 else None
+        rows.append((k, n, float(model.summary.trainingCost), sil))
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("rows", T.LongType()),
+                           T.StructField("cost", T.DoubleType()),
+                           T.StructField("silhouette", T.DoubleType())])
+    return spark.createDataFrame(rows, schema)
+
+
 def fixed_centre_costs(points: DataFrame, centres: dict[int, tuple[float, ...]],
                        id_alias: str) -> DataFrame:
     """Assign rows (``scaled`` arrays) to given centres; members and cost per centre."""

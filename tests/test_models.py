@@ -108,3 +108,17 @@ def test_logistic_coefficients_are_the_minimiser(spark, small):
         assert math.isclose(got[b], want[b], rel_tol=1e-2, abs_tol=1e-4), (b, got[b], want[b])
     preds = tweets.tweet_logistic_predictions(spark, small)
     assert preds.where("(probability > 0.5) != (prediction = 1.0)").count() == 0
+
+
+def test_forest_importances(spark, sf001):
+    rows = churn_model.churn_forest_importances(spark, sf001).collect()
+    assert [r["feature"] for r in rows] == ["MonthlyCharges", "TotalCharges_scaled"]
+    assert math.isclose(sum(r["importance"] for r in rows), 1.0, rel_tol=1e-9)
+
+
+def test_count_model_top_terms(spark, small):
+    rows = tweets.tweet_counts_top_terms(spark, small).collect()
+    assert 0 < len(rows) <= 40
+    assert all((r["coefficient"] > 0) == (r["direction"] == "abusive") for r in rows)
+    vocab = {r["term"]: r["idx"] for r in tweets.tweet_vocabulary(spark, small).collect()}
+    assert all(r["term"] in vocab for r in rows)

@@ -73,3 +73,11 @@ def test_embedding_segmentation_laws(spark, odd):
     sizes = [r["rows"] for r in out]
     assert sizes == sorted(sizes, reverse=True)
     assert all(r["within_ss"] >= 0 for r in out)
+
+
+def test_k_sweep(spark, sf0001):
+    rows = vehicles.vehicle_k_sweep(spark, sf0001).orderBy("k").collect()
+    n = spark.read.parquet(f"{sf0001}/vehicles.parquet").count()
+    assert [r["k"] for r in rows] == [2, 3, 4, 5, 6]
+    assert all(r["rows"] == n and r["cost"] >= 0 for r in rows)
+    assert all(-1 <= r["silhouette"] <= 1 for r in rows)
