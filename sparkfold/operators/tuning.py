@@ -3,8 +3,10 @@
 Folds come from a ``fold`` column (see ``operators.splitting.fold_of``), so
 they do not depend on partitioning or row order and two searches over the
 same rows use the same folds.  Grid points are fitted concurrently
-(``parallelism``), each fit itself distributed; the folds' training and
-validation parts are cached by the search and released after it.
+(``parallelism``), each fit itself distributed.  ``cross_validate`` wraps
+Spark's CrossValidator for any pipeline; ``search_shared_features`` gives the
+same result for a pipeline whose feature stages do not depend on the grid,
+fitting those stages once per fold instead of once per grid point.
 """
 
 from __future__ import annotations

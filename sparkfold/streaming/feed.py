@@ -46,7 +46,13 @@ def _job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def arriving_tweets(spark: SparkSession, data_dir: str,
                     dedupe_within: str | None = None) -> DataFrame:
-    """The feed as a stream, one row per id (the first copy to arrive)."""
+    """The feed as a stream, one row per id (the first copy to arrive).
+
+    With ``dedupe_within`` (an event-time delay such as ``"4 days"``) the
+    state keeps ids only that long.  The watermark then also drops rows that
+    arrive later than the delay, so it must exceed both the redelivery delay
+    and the lateness of any row.
+    """
     stream = tables.stream_table(spark, data_dir, "tweet_feed")
     if dedupe_within:
         return stream.withWatermark("created_at", dedupe_within).dropDuplicatesWithinWatermark(["id"])
@@ -69,12 +75,18 @@ TOKENS_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()), T.StructField("token", T.StringType())])
 
 
-def tweet_feed_tokens_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _job_name(job: str, dedupe_within: str | None) -> str:
+    return job if not dedupe_within else f"{job}-within-{dedupe_within.replace(' ', '')}"
+
+
+def tweet_feed_tokens_stream(spark: SparkSession, data_dir: str,
+                             dedupe_within: str | None = None) -> DataFrame:
     """Clean and tokenise each arriving tweet once: id, created_at, position, token."""
-    feed = arriving_tweets(spark, data_dir).select(
+    feed = arriving_tweets(spark, data_dir, dedupe_within).select(
         "id", "created_at", text_tokens("tweet").alias("tokens"))
     rows = text.token_rows(feed, "id", extra=("created_at",))
-    return _run_append(spark, rows, "feed-tokens", data_dir, TOKENS_SCHEMA)
+    return _run_append(spark, rows, _job_name("feed-tokens", dedupe_within), data_dir,
+                       TOKENS_SCHEMA)
 
 
 HASHED_SCHEMA = T.StructType([
@@ -82,12 +94,14 @@ HASHED_SCHEMA = T.StructType([
     T.StructField("bucket", T.IntegerType()), T.StructField("count", T.DoubleType())])
 
 
-def tweet_feed_hashed_tf_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_feed_hashed_tf_stream(spark: SparkSession, data_dir: str,
+                                dedupe_within: str | None = None) -> DataFrame:
     """400-bucket hashed term counts of each arriving tweet: id, created_at, bucket, count."""
-    feed = arriving_tweets(spark, data_dir).select(
+    feed = arriving_tweets(spark, data_dir, dedupe_within).select(
         "id", "created_at", text_tokens("tweet").alias("tokens"))
     rows = text.hashed_counts_long(feed, "id", num_features=NUM_BUCKETS, extra=("created_at",))
-    return _run_append(spark, rows, "feed-hashed-tf", data_dir, HASHED_SCHEMA)
+    return _run_append(spark, rows, _job_name("feed-hashed-tf", dedupe_within), data_dir,
+                       HASHED_SCHEMA)
 
 
 SCORES_SCHEMA = T.StructType([
@@ -109,16 +123,18 @@ def score_stream(feed: DataFrame, model: PipelineModel) -> DataFrame:
     return scorer.transform(weighted)
 
 
-def tweet_feed_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_feed_scoring_stream(spark: SparkSession, data_dir: str,
+                              dedupe_within: str | None = None) -> DataFrame:
     """Score each arriving tweet once with the tuned TF-IDF model trained from the tweets."""
     from sparkfold.plans import tweets
     model = tweets.tuned_pipeline(spark, data_dir, "tfidf")
-    feed = arriving_tweets(spark, data_dir).select(
+    feed = arriving_tweets(spark, data_dir, dedupe_within).select(
         "id", "created_at", text_tokens("tweet").alias("tokens"))
     scored = score_stream(feed, model).select(
         "id", "created_at", probability_of_one().alias("probability"),
         F.col("prediction").cast("double").alias("prediction"))
-    return _run_append(spark, scored, "feed-scores", data_dir, SCORES_SCHEMA)
+    return _run_append(spark, scored, _job_name("feed-scores", dedupe_within), data_dir,
+                       SCORES_SCHEMA)
 
 
 COPY_SCHEMA = T.StructType([
@@ -127,7 +143,8 @@ COPY_SCHEMA = T.StructType([
 CHANGES_SCHEMA = T.StructType(COPY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
-def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str,
+                                  dedupe_within: str | None = None) -> DataFrame:
     """Running copies of each normalised feed text held by two or more ids.
 
     The stream keeps one running row per text in state (update mode); each
@@ -135,9 +152,9 @@ def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str) -> DataFra
     so a replayed batch rewrites the same folder.  The result is the latest
     row of each text, which one grouped aggregate reads back.
     """
-    base = _job_dir(spark, "feed-copy-counts", data_dir)
+    base = _job_dir(spark, _job_name("feed-copy-counts", dedupe_within), data_dir)
     out, checkpoint = os.path.join(base, "changes"), os.path.join(base, "checkpoint")
-    counts = (arriving_tweets(spark, data_dir)
+    counts = (arriving_tweets(spark, data_dir, dedupe_within)
               .select("id", "created_at", normalise_text("tweet").alias("text"))
               .where(F.col("text") != "")
               .groupBy("text")

@@ -122,3 +122,17 @@ def test_count_model_top_terms(spark, small):
     assert all((r["coefficient"] > 0) == (r["direction"] == "abusive") for r in rows)
     vocab = {r["term"]: r["idx"] for r in tweets.tweet_vocabulary(spark, small).collect()}
     assert all(r["term"] in vocab for r in rows)
+
+
+def test_shared_feature_search_equals_cross_validation(spark, small):
+    from pyspark.ml import Pipeline
+    from sparkfold.operators import tuning
+    train = tweets.prepared_tweets(spark, small).where("split = 'train'")
+    lr, grid = tweets._lr_with_grid()
+    shared = tuning.search_shared_features(tweets.feature_stages("tfidf"), lr, grid, train)
+    full = Pipeline(stages=[*tweets.feature_stages("tfidf").getStages(), lr])
+    cv = tuning.cross_validate(full, grid, train)
+    assert shared.avg_metrics == pytest.approx(list(cv.avgMetrics), abs=1e-12)
+    table = tuning.tuning_table(spark, cv, {"elastic_net": lr.elasticNetParam,
+                                            "reg_param": lr.regParam}).collect()
+    assert [r["best"] for r in table].index(True) == shared.best_index

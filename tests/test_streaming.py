@@ -71,3 +71,10 @@ def test_restart_resumes_without_loss_or_doubles(spark, sf0001):
                            "id", extra=("created_at",))
     _same(out, want)
     assert out.count() >= first
+
+
+def test_bounded_dedupe_state_gives_the_same_tokens(spark, sf0001):
+    # Redeliveries in the feed arrive well within 40 days of the first copy.
+    exact = feed.tweet_feed_tokens_stream(spark, sf0001)
+    bounded = feed.tweet_feed_tokens_stream(spark, sf0001, dedupe_within="40 days")
+    _same(bounded, exact)
