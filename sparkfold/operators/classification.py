@@ -21,10 +21,18 @@ from pyspark.sql import types as T
 def random_forest(num_trees: int = 50, max_depth: int = 10, impurity: str = "gini",
                   subset: str = "auto", seed: int = 1123, features_col: str = "features",
                   label_col: str = "label") -> RandomForestClassifier:
-    """A forest classifier (bootstrap samples, 32 bins by default)."""
+    """A forest classifier (bootstrap samples, 32 bins by default).
+
+    Execution settings only: more nodes are split per pass over the data
+    (1 GB of statistics instead of 256 MB) and each row's node ids are
+    cached between levels, checkpointed every 10 levels when the session has
+    a checkpoint folder, so deep trees need fewer passes and a lost executor
+    does not replay every level.
+    """
     return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity=impurity,
                                   featureSubsetStrategy=subset, seed=seed,
-                                  featuresCol=features_col, labelCol=label_col)
+                                  featuresCol=features_col, labelCol=label_col,
+                                  maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
 
 
 def logistic_regression(reg_param: float = 0.0, elastic_net: float = 0.0,
