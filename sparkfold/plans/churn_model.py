@@ -89,3 +89,22 @@ def churn_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("feature", T.StringType()),
                            T.StructField("importance", T.DoubleType())])
     return spark.createDataFrame(list(zip(FEATURE_NAMES, forest.importances)), schema)
+
+
+def churn_score_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean forest churn probability and observed churn rate per contract and internet service.
+
+    The test predictions are joined back to the cleaned subscribers on
+    customerID (both keyed by it; a shuffle join, or a broadcast when
+    adaptive execution finds the predictions small), then grouped.  One row
+    per (Contract, InternetService): subscribers, mean_probability,
+    churn_rate (share with label 1), predicted_rate (share predicted 1).
+    """
+    preds = churn_forest_predictions(spark, data_dir)
+    segments = cleaned(spark, data_dir).select("customerID", "Contract", "InternetService")
+    joined = preds.join(segments, "customerID")
+    return (joined.groupBy("Contract", "InternetService")
+                  .agg(F.count(F.lit(1)).alias("subscribers"),
+                       F.avg("probability").alias("mean_probability"),
+                       F.avg("label").alias("churn_rate"),
+                       F.avg("prediction").alias("predicted_rate")))

@@ -176,3 +176,54 @@ def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str,
         F.max_by(F.struct("copies", "first_seen", "last_seen"), F.col("batch")).alias("v"))
     return latest.select("text", "v.copies", "v.first_seen", "v.last_seen").where(
         F.col("copies") >= 2)
+
+
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("tweets", T.LongType()), T.StructField("flagged", T.LongType()),
+    T.StructField("mean_probability", T.DoubleType())])
+HOURLY_CHANGES = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+
+
+def tweet_feed_hourly_flags_stream(spark: SparkSession, data_dir: str,
+                                   lateness: str = "4 days") -> DataFrame:
+    """Per hour of posting: feed tweets scored, how many the tuned model flags, mean score.
+
+    An event-time aggregation: tweets are grouped by the hour of created_at,
+    with a watermark of ``lateness`` behind the latest posting time seen.
+    Rows arriving within it update their hour; the state of hours older than
+    the watermark is dropped, so the state stays bounded however long the
+    feed runs.  Redelivered ids are dropped within the same horizon.  Each
+    micro-batch writes the hours it changed under its batch id; the result
+    is the latest row of every hour.
+    """
+    from sparkfold.plans import tweets
+    model = tweets.tuned_pipeline(spark, data_dir, "tfidf")
+    base = _job_dir(spark, f"feed-hourly-flags-{lateness.replace(' ', '')}", data_dir)
+    out, checkpoint = os.path.join(base, "changes"), os.path.join(base, "checkpoint")
+    feed = arriving_tweets(spark, data_dir, lateness).select(
+        "id", "created_at", text_tokens("tweet").alias("tokens"))
+    scored = score_stream(feed, model).select(
+        "created_at", probability_of_one().alias("probability"),
+        F.col("prediction").cast("double").alias("prediction"))
+    hourly = (scored.groupBy(F.window("created_at", "1 hour").alias("w"))
+              .agg(F.count(F.lit(1)).alias("tweets"),
+                   F.count_if(F.col("prediction") == 1.0).alias("flagged"),
+                   F.avg("probability").alias("mean_probability"))
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "tweets", "flagged", "mean_probability"))
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
+
+    query = (hourly.writeStream.outputMode("update").foreachBatch(write_changes)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    try:
+        changes = spark.read.schema(HOURLY_CHANGES).parquet(out)
+    except AnalysisException:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    latest = changes.groupBy("window_start").agg(F.max_by(
+        F.struct("window_end", "tweets", "flagged", "mean_probability"), F.col("batch")).alias("v"))
+    return latest.select("window_start", "v.window_end", "v.tweets", "v.flagged",
+                         "v.mean_probability")

@@ -136,3 +136,9 @@ def test_shared_feature_search_equals_cross_validation(spark, small):
     table = tuning.tuning_table(spark, cv, {"elastic_net": lr.elasticNetParam,
                                             "reg_param": lr.regParam}).collect()
     assert [r["best"] for r in table].index(True) == shared.best_index
+
+
+def test_churn_score_by_segment(spark, sf001):
+    rows = churn_model.churn_score_by_segment(spark, sf001).collect()
+    assert sum(r["subscribers"] for r in rows) == churn_model.churn_forest_predictions(spark, sf001).count()
+    assert all(0 <= r[c] <= 1 for r in rows for c in ("mean_probability", "churn_rate", "predicted_rate"))

@@ -78,3 +78,15 @@ def test_bounded_dedupe_state_gives_the_same_tokens(spark, sf0001):
     exact = feed.tweet_feed_tokens_stream(spark, sf0001)
     bounded = feed.tweet_feed_tokens_stream(spark, sf0001, dedupe_within="40 days")
     _same(bounded, exact)
+
+
+def test_hourly_flags_equal_batch(spark, sf0001):
+    out = feed.tweet_feed_hourly_flags_stream(spark, sf0001)
+    model = tweets.tuned_pipeline(spark, sf0001, "tfidf")
+    scored = feed.score_stream(_batch_feed(spark, sf0001).select(
+        "id", "created_at", text_tokens("tweet").alias("tokens")), model)
+    batch = (scored.groupBy(F.window("created_at", "1 hour").alias("w"))
+             .agg(F.count("*").alias("tweets"), F.count_if(F.col("prediction") == 1.0).alias("flagged"))
+             .select(F.col("w.start").alias("window_start"), "tweets", "flagged"))
+    _same(out.select("window_start", "tweets", "flagged"), batch)
+    assert out.where("flagged > tweets OR mean_probability < 0 OR mean_probability > 1").count() == 0
