@@ -21,6 +21,7 @@ from pyspark.sql import SparkSession
 
 _LOCK = threading.Lock()
 _RESULTS: dict[Hashable, Any] = {}
+_BUILDING: dict[Hashable, threading.Lock] = {}
 
 
 def _file_stamp(path: str) -> tuple:
@@ -36,11 +37,22 @@ def input_key(paths: list[str]) -> tuple:
 
 
 def fetch(spark: SparkSession, key: Hashable, build: Callable[[], Any]) -> Any:
-    """Return the stored result for ``key`` in this application, building it once."""
+    """Return the stored result for ``key`` in this application, building it once.
+
+    Concurrent callers with the same key wait for the first build instead of
+    fitting the same model twice.
+    """
     full = (spark.sparkContext.applicationId, key)
     with _LOCK:
         if full in _RESULTS:
             return _RESULTS[full]
-    value = build()
-    with _LOCK:
-        return _RESULTS.setdefault(full, value)
+        building = _BUILDING.setdefault(full, threading.Lock())
+    with building:
+        with _LOCK:
+            if full in _RESULTS:
+                return _RESULTS[full]
+        value = build()
+        with _LOCK:
+            _RESULTS[full] = value
+            _BUILDING.pop(full, None)
+        return value

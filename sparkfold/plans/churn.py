@@ -7,7 +7,7 @@ clean it into typed rows and describe who churns.  The model-training job is
 in ``sparkfold.plans.churn_model``.
 
 Every job is a function ``(spark, data_dir)`` returning a DataFrame.  Where
-SQL can state the result, the reference SQL sits beside the job (DuckDB
+SQL can state the result, DuckDB SQL for it sits beside the job (DuckDB
 dialect, tables as views under their own names) and the tests compare both.
 """
 

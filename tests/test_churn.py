@@ -1,4 +1,4 @@
-"""Churn program jobs against their reference SQL, on a regular and an odd table."""
+"""Churn program jobs against their DuckDB SQL, on a regular and an odd table."""
 
 from __future__ import annotations
 

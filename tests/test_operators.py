@@ -176,3 +176,24 @@ def test_relational_helpers(spark):
     assert relational.filter_rows(out, "year > 75", F.col("id") == 2).count() == 1
     q = relational.sql_query(spark, "SELECT count(*) AS n FROM cars WHERE `model year` = 70", cars=df)
     assert q.first()["n"] == 1
+
+
+def test_job_store_builds_once_under_concurrency(spark):
+    import threading
+    import time
+    from sparkfold import jobstore
+    calls = []
+
+    def build():
+        calls.append(1)
+        time.sleep(0.2)
+        return "fitted"
+
+    results = []
+    threads = [threading.Thread(target=lambda: results.append(jobstore.fetch(spark, ("k", 1), build)))
+               for _ in range(4)]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    assert results == ["fitted"] * 4 and len(calls) == 1

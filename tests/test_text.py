@@ -1,4 +1,4 @@
-"""Text chain and text features: reference SQL, brute-force checks and laws."""
+"""Text chain and text features: DuckDB SQL, brute-force checks and laws."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def test_chain_equals_spark_ml_stages(spark, sf001):
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Plain MurmurHash3 x86_32, written out here as an independent reference."""
+    """Plain MurmurHash3 x86_32, written out here as an independent check."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
 
     def rotl(x, r):
