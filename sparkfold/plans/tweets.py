@@ -253,10 +253,15 @@ class TunedText:
     predictions_path: str
     avg_metrics: tuple[float, ...]
     settings: tuple[tuple[float, float], ...]
-    chosen: tuple[float, float]
+    best_index: int
 
+    @property
+    def chosen(self) -> tuple[float, float]:
+        return self.settings[self.best_index]
 
-def _lr_with_grid() -> tuple[LogisticRegression, list[dict]]:
+
+def logistic_grid() -> tuple[LogisticRegression, list[dict]]:
+    """The classifier and its six settings: elastic net {0, 0.5, 1} x regularisation {0.1, 0.2}."""
     lr = LogisticRegression(labelCol="label", featuresCol="features")
     param_grid = tuning.grid((lr.elasticNetParam, ELASTIC_NET), (lr.regParam, REG_PARAM))
     return lr, param_grid
@@ -280,7 +285,7 @@ def _tune(spark: SparkSession, data_dir: str, which: str) -> TunedText:
     data = prepared_tweets(spark, data_dir)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
-    lr, param_grid = _lr_with_grid()
+    lr, param_grid = logistic_grid()
     result = tuning.search_shared_features(feature_stages(which), lr, param_grid, train,
                                            folds=FOLDS, parallelism=6)
     model_path = scratch_path(spark, f"tweets-{which}-model")
@@ -290,7 +295,7 @@ def _tune(spark: SparkSession, data_dir: str, which: str) -> TunedText:
     predictions.write.mode("overwrite").parquet(predictions_path)
     settings = tuple((float(m[lr.elasticNetParam]), float(m[lr.regParam])) for m in param_grid)
     return TunedText(model_path, predictions_path, result.avg_metrics, settings,
-                     settings[result.best_index])
+                     result.best_index)
 
 
 def tuned(spark: SparkSession, data_dir: str, which: str) -> TunedText:
@@ -318,8 +323,8 @@ def tweet_counts_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tuning_table(spark: SparkSession, data_dir: str, which: str) -> DataFrame:
     t = tuned(spark, data_dir, which)
-    best = max(range(len(t.avg_metrics)), key=lambda i: (t.avg_metrics[i], -i))
-    rows = [(en, rp, m, i == best) for i, ((en, rp), m) in enumerate(zip(t.settings, t.avg_metrics))]
+    rows = [(en, rp, m, i == t.best_index)
+            for i, ((en, rp), m) in enumerate(zip(t.settings, t.avg_metrics))]
     schema = T.StructType([T.StructField("elastic_net", T.DoubleType()),
                            T.StructField("reg_param", T.DoubleType()),
                            T.StructField("mean_roc_area", T.DoubleType()),

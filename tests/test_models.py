@@ -128,7 +128,7 @@ def test_shared_feature_search_equals_cross_validation(spark, small):
     from pyspark.ml import Pipeline
     from sparkfold.operators import tuning
     train = tweets.prepared_tweets(spark, small).where("split = 'train'")
-    lr, grid = tweets._lr_with_grid()
+    lr, grid = tweets.logistic_grid()
     shared = tuning.search_shared_features(tweets.feature_stages("tfidf"), lr, grid, train)
     full = Pipeline(stages=[*tweets.feature_stages("tfidf").getStages(), lr])
     cv = tuning.cross_validate(full, grid, train)
