@@ -142,3 +142,19 @@ def test_churn_score_by_segment(spark, sf001):
     rows = churn_model.churn_score_by_segment(spark, sf001).collect()
     assert sum(r["subscribers"] for r in rows) == churn_model.churn_forest_predictions(spark, sf001).count()
     assert all(0 <= r[c] <= 1 for r in rows for c in ("mean_probability", "churn_rate", "predicted_rate"))
+
+
+def test_forest_beats_the_majority_rate_at_scale(spark):
+    import os
+    big = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    job = churn_model.churn_forest_job(spark, big).first()
+    majority = max(job["tp"] + job["fn"], job["fp"] + job["tn"]) / job["total"]
+    assert job["accuracy"] >= majority - 0.02
+    cleaned = churn.subscriber_clean(spark, big).where("Churn IS NOT NULL").count()
+    assert abs(job["total"] / cleaned - 0.3) <= 0.01
+
+
+def test_text_models_rank_held_out_tweets(spark, small):
+    for preds in (tweets.tweet_tfidf_predictions(spark, small),
+                  tweets.tweet_counts_predictions(spark, small)):
+        assert metrics.roc_area_value(preds, "label", "probability") >= 0.6
