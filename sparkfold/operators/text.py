@@ -7,7 +7,7 @@ hashed buckets come from Spark ML's IDF (one tree aggregate of 400-slot
 vectors); the vocabulary is one grouped aggregate per term whose partial
 sums are merged inside each task, so a term used by every document still
 sends only one row per task.  Long-form outputs unpack vectors with
-higher-order functions, not per-row Python.
+``posexplode`` inside generated code, not per-row Python.
 """
 
 from __future__ import annotations
@@ -48,18 +48,25 @@ def hashing_tf(tokens_col: str = "tokens", out: str = "tf",
     return HashingTF(inputCol=tokens_col, outputCol=out, numFeatures=num_features)
 
 
-def nonzero_entries(vector_col: str | Column, index_name: str, value_name: str) -> Column:
-    """array<struct<index, value>> of the non-zero slots of a vector column."""
-    arr = vector_to_array(F.col(vector_col) if isinstance(vector_col, str) else vector_col)
-    pairs = F.transform(arr, lambda v, i: F.struct(i.alias(index_name), v.alias(value_name)))
-    return F.filter(pairs, lambda e: e[value_name] != 0.0)
+def nonzero_rows(df: DataFrame, vector_col: str, index_name: str, value_name: str,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Long form of a vector column: ``keep`` columns, index, value for each non-zero slot.
+
+    The vector is unpacked with ``posexplode`` and filtered, which whole-stage
+    code generation compiles into one loop; element-wise higher-order
+    functions are evaluated slot by slot and are several times slower.
+    """
+    exploded = df.select(*keep, F.posexplode(vector_to_array(F.col(vector_col)))
+                         .alias(index_name, value_name))
+    return exploded.where(F.col(value_name) != 0.0).withColumn(
+        index_name, F.col(index_name).cast("int"))
 
 
 def hashed_counts_long(df: DataFrame, key: str, tokens_col: str = "tokens",
                        num_features: int = NUM_BUCKETS, extra: tuple[str, ...] = ()) -> DataFrame:
     """Long form: key, extra columns, bucket, count -- one row per non-zero bucket."""
     tf = hashing_tf(tokens_col, "__tf", num_features).transform(df)
-    return tf.select(key, *extra, F.inline(nonzero_entries("__tf", "bucket", "count")))
+    return nonzero_rows(tf, "__tf", "bucket", "count", (key, *extra))
 
 
 def fit_idf(tf_vectors: DataFrame, tf_col: str = "tf", out: str = "tfidf",

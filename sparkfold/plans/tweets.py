@@ -178,7 +178,7 @@ def tweet_idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def tweet_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """id, bucket, weight = count x idf, for every non-zero count (no normalisation)."""
     tf, model = _idf_over_all(spark, data_dir)
-    counts = tf.select("id", F.inline(text.nonzero_entries("tf", "bucket", "count")))
+    counts = text.nonzero_rows(tf, "tf", "bucket", "count", ("id",))
     return counts.select("id", "bucket", text.weight_counts(counts, model).alias("weight"))
 
 
