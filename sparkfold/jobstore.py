@@ -1,4 +1,4 @@
-"""Reuse of fitted results between jobs of one application.
+"""Reuse of fitted results between jobs.
 
 Several reports read one fitted model: the cluster profile, centres,
 assignments and cost all come from one k-means fit, and the test
@@ -8,12 +8,19 @@ and keeps the model-sized state here, keyed by the application, the input
 files (path, size, modification time) and the job's parameters.  A later
 report with the same key reads the written table instead of refitting; a
 changed input file changes the key.
+
+Models that other applications load (the tuned text model a scoring stream
+uses) are also kept durably: ``durable_dir`` names a folder in the shared
+folder fixed by the key; each build writes a new attempt inside it and
+marks it complete last, and ``completed_attempt`` finds a finished one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
+import uuid
 from collections.abc import Callable, Hashable
 from typing import Any
 
@@ -24,16 +31,59 @@ _RESULTS: dict[Hashable, Any] = {}
 _BUILDING: dict[Hashable, threading.Lock] = {}
 
 
-def _file_stamp(path: str) -> tuple:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _file_stamp(spark: SparkSession, path: str) -> tuple:
+    """(qualified path, bytes, modification time) of a file or folder on any file system."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
         return (path,)
-    st = os.stat(local)
-    return (os.path.realpath(local), st.st_size, st.st_mtime_ns)
+    status = fs.getFileStatus(p)
+    size = fs.getContentSummary(p).getLength()
+    return (str(fs.makeQualified(p)), int(size), int(status.getModificationTime()))
+
+
+def input_key(spark: SparkSession, paths: list[str]) -> tuple:
+    return tuple(_file_stamp(spark, p) for p in paths)
+
+
+def durable_dir(spark: SparkSession, name: str, key: Hashable) -> str:
+    """A folder in the shared folder fixed by ``key``: the same key, the same folder."""
+    from sparkfold.session import shared_dir
+    digest = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "models", f"{name}-{digest}")
+
+
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first finished attempt below ``folder``, or None.
+
+    Each build writes into a new ``attempt-*`` folder and marks it complete
+    last, so an attempt a failed run left behind is never read and never
+    needs deleting.
+    """
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return None
+    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
+    for name in names:
+        attempt = os.path.join(folder, name)
+        if name.startswith("attempt-") and fs.exists(_hadoop_path(spark, os.path.join(attempt, "_COMPLETE"))[0]):
+            return attempt
+    return None
+
+
+def new_attempt(folder: str) -> str:
+    return os.path.join(folder, f"attempt-{uuid.uuid4().hex[:12]}")
 
 
-def input_key(paths: list[str]) -> tuple:
-    return tuple(_file_stamp(p) for p in paths)
+def mark_complete(spark: SparkSession, attempt: str) -> None:
+    """Written last, so an attempt without it is unfinished and is passed over."""
+    p, fs = _hadoop_path(spark, os.path.join(attempt, "_COMPLETE"))
+    fs.create(p, False).close()
 
 
 def fetch(spark: SparkSession, key: Hashable, build: Callable[[], Any]) -> Any:

@@ -63,13 +63,13 @@ def _fit(spark: SparkSession, data_dir: str) -> ChurnForest:
     model = churn_pipeline().fit(train)
     preds = scored_rows(model.transform(test), ["customerID"])
     path = scratch_path(spark, "churn-forest-predictions")
-    preds.write.mode("overwrite").parquet(path)
+    preds.write.parquet(path)
     forest = model.stages[-1]
     return ChurnForest(path, tuple(float(v) for v in forest.featureImportances.toArray()))
 
 
 def churn_forest(spark: SparkSession, data_dir: str) -> ChurnForest:
-    key = ("churn_forest", jobstore.input_key([tables.table_path(data_dir, "subscribers")]), SEED)
+    key = ("churn_forest", jobstore.input_key(spark, [tables.table_path(data_dir, "subscribers")]), SEED)
     return jobstore.fetch(spark, key, lambda: _fit(spark, data_dir))
 
 

@@ -17,6 +17,7 @@ read those instead of tuning again.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -221,8 +222,8 @@ TWEET_TERM_COUNTS_SQL = (_TERMS_SQL + "SELECT t.id, v.idx, CAST(count(*) AS DOUB
 
 # --- model jobs ---------------------------------------------------------------
 
-def _input_key(data_dir: str) -> tuple:
-    return jobstore.input_key([tables.table_path(data_dir, "tweets")])
+def _input_key(spark: SparkSession, data_dir: str) -> tuple:
+    return jobstore.input_key(spark, [tables.table_path(data_dir, "tweets")])
 
 
 def _build_prepared(spark: SparkSession, data_dir: str) -> str:
@@ -234,13 +235,13 @@ def _build_prepared(spark: SparkSession, data_dir: str) -> str:
         splitting.fold_of("id", SEED, FOLDS).alias("fold"))
     prepared = text.hashing_tf("tokens", "tf", NUM_BUCKETS).transform(prepared)
     path = scratch_path(spark, "tweets-prepared")
-    prepared.write.mode("overwrite").parquet(path)
+    prepared.write.parquet(path)
     return path
 
 
 def prepared_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled ids with tokens, hashed term frequencies, split and fold (written once)."""
-    path = jobstore.fetch(spark, ("tweets_prepared", _input_key(data_dir), SEED),
+    path = jobstore.fetch(spark, ("tweets_prepared", _input_key(spark, data_dir), SEED),
                           lambda: _build_prepared(spark, data_dir))
     return spark.read.parquet(path)
 
@@ -281,26 +282,58 @@ def feature_stages(which: str) -> Pipeline:
         RFormula(formula="label ~ tweets_cvec")])
 
 
-def _tune(spark: SparkSession, data_dir: str, which: str) -> TunedText:
+_META_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()),
+                             T.StructField("elastic_net", T.DoubleType()),
+                             T.StructField("reg_param", T.DoubleType()),
+                             T.StructField("mean_roc_area", T.DoubleType()),
+                             T.StructField("best", T.BooleanType())])
+
+
+def _tune(spark: SparkSession, data_dir: str, which: str, folder: str) -> None:
     data = prepared_tweets(spark, data_dir)
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     lr, param_grid = logistic_grid()
     result = tuning.search_shared_features(feature_stages(which), lr, param_grid, train,
                                            folds=FOLDS, parallelism=6)
-    model_path = scratch_path(spark, f"tweets-{which}-model")
-    result.model.write().overwrite().save(model_path)
-    predictions = scored_rows(result.model.transform(test), ["id"])
-    predictions_path = scratch_path(spark, f"tweets-{which}-predictions")
-    predictions.write.mode("overwrite").parquet(predictions_path)
-    settings = tuple((float(m[lr.elasticNetParam]), float(m[lr.regParam])) for m in param_grid)
-    return TunedText(model_path, predictions_path, result.avg_metrics, settings,
-                     result.best_index)
+    result.model.write().save(os.path.join(folder, "model"))
+    scored_rows(result.model.transform(test), ["id"]).write.parquet(
+        os.path.join(folder, "predictions"))
+    rows = [(i, float(m[lr.elasticNetParam]), float(m[lr.regParam]), float(result.avg_metrics[i]),
+             i == result.best_index) for i, m in enumerate(param_grid)]
+    spark.createDataFrame(rows, _META_SCHEMA).coalesce(1).write.parquet(
+        os.path.join(folder, "search"))
+    jobstore.mark_complete(spark, folder)
+
+
+def _load_tuned(spark: SparkSession, folder: str) -> TunedText:
+    rows = sorted(spark.read.parquet(os.path.join(folder, "search")).collect(),
+                  key=lambda r: r["i"])
+    return TunedText(os.path.join(folder, "model"), os.path.join(folder, "predictions"),
+                     tuple(r["mean_roc_area"] for r in rows),
+                     tuple((r["elastic_net"], r["reg_param"]) for r in rows),
+                     next(r["i"] for r in rows if r["best"]))
 
 
 def tuned(spark: SparkSession, data_dir: str, which: str) -> TunedText:
-    return jobstore.fetch(spark, ("tweets_tuned", which, _input_key(data_dir), SEED),
-                          lambda: _tune(spark, data_dir, which))
+    """The tuned text model for these tweets, fitted once and kept in the shared folder.
+
+    The folder is fixed by the input files and the search settings, so a
+    later application (a scoring stream restarted tomorrow) loads the same
+    model instead of refitting it.
+    """
+    key = ("tweets_tuned", which, _input_key(spark, data_dir), SEED, FOLDS, ELASTIC_NET,
+           REG_PARAM, NUM_BUCKETS, VOCAB_SIZE, MIN_DF)
+
+    def build() -> TunedText:
+        folder = jobstore.durable_dir(spark, f"tweets-{which}", key)
+        attempt = jobstore.completed_attempt(spark, folder)
+        if attempt is None:
+            attempt = jobstore.new_attempt(folder)
+            _tune(spark, data_dir, which, attempt)
+        return _load_tuned(spark, attempt)
+
+    return jobstore.fetch(spark, key, build)
 
 
 def tuned_pipeline(spark: SparkSession, data_dir: str, which: str = "tfidf") -> PipelineModel:
@@ -389,7 +422,7 @@ def tweet_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tuned models on one split; the better by hard-label test ROC area (tie: counts)."""
     for name, report in (("distinct-labels", tweet_distinct_labels),
                          ("label-counts", tweet_label_counts)):
-        report(spark, data_dir).write.mode("overwrite").parquet(
+        report(spark, data_dir).write.parquet(
             scratch_path(spark, f"tweets-{name}"))
     n1, hard1, score1, _ = _areas(spark, data_dir, "tfidf")
     n2, hard2, score2, _ = _areas(spark, data_dir, "counts")
@@ -448,12 +481,12 @@ def _fit_plain(spark: SparkSession, data_dir: str) -> PlainModel:
     model = lr.fit(idf.transform(train))
     preds = scored_rows(model.transform(idf.transform(test)), ["id"])
     path = scratch_path(spark, "tweets-plain-predictions")
-    preds.write.mode("overwrite").parquet(path)
+    preds.write.parquet(path)
     return PlainModel(path, tuple(model.coefficients.toArray().tolist()), float(model.intercept))
 
 
 def plain_model(spark: SparkSession, data_dir: str) -> PlainModel:
-    return jobstore.fetch(spark, ("tweets_plain", _input_key(data_dir), SEED),
+    return jobstore.fetch(spark, ("tweets_plain", _input_key(spark, data_dir), SEED),
                           lambda: _fit_plain(spark, data_dir))
 
 

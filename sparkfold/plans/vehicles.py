@@ -183,12 +183,12 @@ def _fit_segmentation(spark: SparkSession, data_dir: str, k: int) -> Segmentatio
         "car_name", *FEATURES, "scaled", "cluster",
         F.sqrt(clustering.squared_distance(F.col("scaled"), centre_of)).alias("distance"))
     path = scratch_path(spark, f"vehicle-assignments-k{k}")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return Segmentation(path, tuple(centres), k)
 
 
 def segmentation(spark: SparkSession, data_dir: str, k: int = 4) -> Segmentation:
-    key = ("vehicle_segmentation", jobstore.input_key([tables.table_path(data_dir, "vehicles")]),
+    key = ("vehicle_segmentation", jobstore.input_key(spark, [tables.table_path(data_dir, "vehicles")]),
            k, SEED)
     return jobstore.fetch(spark, key, lambda: _fit_segmentation(spark, data_dir, k))
 
@@ -249,7 +249,7 @@ def vehicle_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     Euclidean silhouette, computed from per-cluster sums in one pass.
     """
     path = scratch_path(spark, "vehicle-scaled-points")
-    scaled_vehicles(spark, data_dir).select("features").write.mode("overwrite").parquet(path)
+    scaled_vehicles(spark, data_dir).select("features").write.parquet(path)
     points = spark.read.parquet(path)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="__raw_cluster",
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")

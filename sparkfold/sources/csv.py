@@ -20,8 +20,8 @@ _NULL_MARKER = "\u0000<null>\u0000"
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as header CSV part files below ``path`` (overwriting it)."""
-    (df.write.mode("overwrite")
+    """Write ``df`` as header CSV part files below ``path``, which must not exist yet."""
+    (df.write
        .option("header", True)
        .option("quote", '"')
        .option("escape", '"')

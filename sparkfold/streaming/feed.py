@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
@@ -123,24 +124,48 @@ def score_stream(feed: DataFrame, model: PipelineModel) -> DataFrame:
     return scorer.transform(weighted)
 
 
+def _model_tag(model_path: str) -> str:
+    """A short tag of a saved model: a scoring stream's state belongs to one model."""
+    return hashlib.sha1(model_path.encode()).hexdigest()[:10]
+
+
 def tweet_feed_scoring_stream(spark: SparkSession, data_dir: str,
                               dedupe_within: str | None = None) -> DataFrame:
-    """Score each arriving tweet once with the tuned TF-IDF model trained from the tweets."""
+    """Score each arriving tweet once with the tuned TF-IDF model trained from the tweets.
+
+    The model is fitted (or reused) before the stream starts and never
+    changes while it runs; a new model starts its own output table.
+    """
     from sparkfold.plans import tweets
-    model = tweets.tuned_pipeline(spark, data_dir, "tfidf")
+    model_path = tweets.tuned(spark, data_dir, "tfidf").model_path
+    model = PipelineModel.load(model_path)
     feed = arriving_tweets(spark, data_dir, dedupe_within).select(
         "id", "created_at", text_tokens("tweet").alias("tokens"))
     scored = score_stream(feed, model).select(
         "id", "created_at", probability_of_one().alias("probability"),
         F.col("prediction").cast("double").alias("prediction"))
-    return _run_append(spark, scored, _job_name("feed-scores", dedupe_within), data_dir,
-                       SCORES_SCHEMA)
+    job = _job_name(f"feed-scores-{_model_tag(model_path)}", dedupe_within)
+    return _run_append(spark, scored, job, data_dir, SCORES_SCHEMA)
 
 
 COPY_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()), T.StructField("copies", T.LongType()),
     T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType())])
-CHANGES_SCHEMA = T.StructType(COPY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+CHANGES_SCHEMA = T.StructType(COPY_SCHEMA.fields + [T.StructField("batch", T.LongType()),
+                                                    T.StructField("attempt", T.StringType())])
+
+
+def _batch_writer(out: str):
+    """foreachBatch sink: each (re)run of a batch lands in a new attempt folder.
+
+    A batch replayed after a failure writes the same rows again under a new
+    attempt, so nothing is overwritten or deleted; readers take one row per
+    key from the latest batch, where every attempt holds the same values.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(os.path.join(
+            out, f"batch={batch_id:012d}", f"attempt={uuid.uuid4().hex[:12]}"))
+    return write
 
 
 def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str,
@@ -148,8 +173,8 @@ def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str,
     """Running copies of each normalised feed text held by two or more ids.
 
     The stream keeps one running row per text in state (update mode); each
-    micro-batch appends its changed rows to the output under its batch id,
-    so a replayed batch rewrites the same folder.  The result is the latest
+    micro-batch appends its changed rows to the output under its batch id
+    (a replayed batch adds an identical attempt).  The result is the latest
     row of each text, which one grouped aggregate reads back.
     """
     base = _job_dir(spark, _job_name("feed-copy-counts", dedupe_within), data_dir)
@@ -160,11 +185,7 @@ def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str,
               .groupBy("text")
               .agg(F.count(F.lit(1)).alias("copies"), F.min("created_at").alias("first_seen"),
                    F.max("created_at").alias("last_seen")))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(write_changes)
+    query = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     try:
@@ -182,7 +203,8 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("tweets", T.LongType()), T.StructField("flagged", T.LongType()),
     T.StructField("mean_probability", T.DoubleType())])
-HOURLY_CHANGES = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+HOURLY_CHANGES = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("batch", T.LongType()),
+                                                      T.StructField("attempt", T.StringType())])
 
 
 def tweet_feed_hourly_flags_stream(spark: SparkSession, data_dir: str,
@@ -198,8 +220,10 @@ def tweet_feed_hourly_flags_stream(spark: SparkSession, data_dir: str,
     is the latest row of every hour.
     """
     from sparkfold.plans import tweets
-    model = tweets.tuned_pipeline(spark, data_dir, "tfidf")
-    base = _job_dir(spark, f"feed-hourly-flags-{lateness.replace(' ', '')}", data_dir)
+    model_path = tweets.tuned(spark, data_dir, "tfidf").model_path
+    model = PipelineModel.load(model_path)
+    job = f"feed-hourly-flags-{_model_tag(model_path)}-{lateness.replace(' ', '')}"
+    base = _job_dir(spark, job, data_dir)
     out, checkpoint = os.path.join(base, "changes"), os.path.join(base, "checkpoint")
     feed = arriving_tweets(spark, data_dir, lateness).select(
         "id", "created_at", text_tokens("tweet").alias("tokens"))
@@ -212,11 +236,7 @@ def tweet_feed_hourly_flags_stream(spark: SparkSession, data_dir: str,
                    F.avg("probability").alias("mean_probability"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "tweets", "flagged", "mean_probability"))
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id:012d}"))
-
-    query = (hourly.writeStream.outputMode("update").foreachBatch(write_changes)
+    query = (hourly.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     try:
