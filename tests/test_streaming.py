@@ -90,3 +90,19 @@ def test_hourly_flags_equal_batch(spark, sf0001):
              .select(F.col("w.start").alias("window_start"), "tweets", "flagged"))
     _same(out.select("window_start", "tweets", "flagged"), batch)
     assert out.where("flagged > tweets OR mean_probability < 0 OR mean_probability > 1").count() == 0
+
+
+def test_tuned_model_is_reused_by_a_later_application(spark, sf0001, monkeypatch):
+    from sparkfold import jobstore
+    first = tweets.tuned(spark, sf0001, "tfidf")
+    scores = feed.tweet_feed_scoring_stream(spark, sf0001).count()
+    # A later application starts with nothing in memory; it must load, not refit.
+    monkeypatch.setattr(jobstore, "_RESULTS", {})
+
+    def no_refit(*args, **kwargs):
+        raise AssertionError("the tuned model was fitted again")
+
+    monkeypatch.setattr(tweets, "_tune", no_refit)
+    again = tweets.tuned(spark, sf0001, "tfidf")
+    assert again.model_path == first.model_path and again.best_index == first.best_index
+    assert feed.tweet_feed_scoring_stream(spark, sf0001).count() == scores
