@@ -92,27 +92,32 @@ def search_shared_features(features: Pipeline, learner: Estimator, param_grid: l
     """k-fold grid search over the learner's settings, fitting feature stages once per fold.
 
     The feature stages (IDF, vocabulary, formula) do not depend on the
-    learner's settings, so each fold fits them once on its training part and
-    fits every grid point on the transformed rows in parallel (each learner
-    caches its own training instances while it iterates).  Results equal a
-    cross-validation of the whole pipeline.  The best grid point (first of
-    equal means) is refitted on all rows.
+    learner's settings, so each fold fits them once on its training part;
+    then every (fold, grid point) fit runs from one pool of ``parallelism``
+    threads (each learner caches its own training instances while it
+    iterates, so ``parallelism`` bounds the memory held at once).  Results
+    equal a cross-validation of the whole pipeline.  The best grid point
+    (first of equal means) is refitted on all rows.
     """
     evaluator = evaluator or hard_label_roc()
-    sums = [0.0] * len(param_grid)
+    parts = []
     for i in range(folds):
         fold_train = train.where(F.col(fold_col) != i)
         fold_valid = train.where(F.col(fold_col) == i)
         fitted = features.fit(fold_train)
-        tr, va = fitted.transform(fold_train), fitted.transform(fold_valid)
+        parts.append((fitted.transform(fold_train), fitted.transform(fold_valid)))
 
-        def score(j: int, tr=tr, va=va) -> tuple[int, float]:
-            model = learner.copy(param_grid[j]).fit(tr)
-            return j, evaluator.evaluate(model.transform(va))
+    def score(task: tuple[int, int]) -> tuple[int, float]:
+        i, j = task
+        tr, va = parts[i]
+        model = learner.copy(param_grid[j]).fit(tr)
+        return j, evaluator.evaluate(model.transform(va))
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for j, metric in pool.map(score, range(len(param_grid))):
-                sums[j] += metric / folds
+    sums = [0.0] * len(param_grid)
+    tasks = [(i, j) for i in range(folds) for j in range(len(param_grid))]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for j, metric in pool.map(score, tasks):
+            sums[j] += metric / folds
     best = _argmax_first(sums)
     fitted = features.fit(train)
     learner_model = learner.copy(param_grid[best]).fit(fitted.transform(train))
