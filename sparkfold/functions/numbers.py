@@ -27,10 +27,13 @@ def is_decimal(c: str | Column) -> Column:
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """The text as a double when it is a plain decimal number, else NULL."""
-    col = _col(c)
-    return F.when(is_decimal(col),
-                  F.regexp_extract(col, DECIMAL_PATTERN, 1).try_cast("double"))
+    """The text as a double when it is a plain decimal number, else NULL.
+
+    One regular-expression pass: the extract is empty when the text does not
+    match, and the empty string never becomes a number.
+    """
+    digits = F.regexp_extract(_col(c), DECIMAL_PATTERN, 1)
+    return F.when(digits != F.lit(""), digits.try_cast("double"))
 
 
 def is_blank(c: str | Column) -> Column:
