@@ -106,3 +106,21 @@ def test_tuned_model_is_reused_by_a_later_application(spark, sf0001, monkeypatch
     again = tweets.tuned(spark, sf0001, "tfidf")
     assert again.model_path == first.model_path and again.best_index == first.best_index
     assert feed.tweet_feed_scoring_stream(spark, sf0001).count() == scores
+
+
+def test_feed_and_held_out_scores_agree_on_equal_texts(spark, sf0001):
+    from sparkfold.functions.text import clean_text
+    stream = feed.tweet_feed_scoring_stream(spark, sf0001).join(
+        _batch_feed(spark, sf0001).select("id", clean_text("tweet").alias("c")), "id")
+    held_out = tweets.tweet_tfidf_predictions(spark, sf0001).join(
+        tweets.unique_tweets(spark, sf0001).select("id", clean_text("tweet").alias("c")), "id")
+    both = (stream.select("c", F.col("probability").alias("p1"))
+            .join(held_out.select("c", F.col("probability").alias("p2")), "c"))
+    assert both.where(F.abs(F.col("p1") - F.col("p2")) > 1e-12).count() == 0
+    # The feed's scoring path gives the held-out tweets their stored probabilities.
+    model = tweets.tuned_pipeline(spark, sf0001, "tfidf")
+    rescored = feed.score_stream(tweets.unique_tweets(spark, sf0001).select(
+        "id", text_tokens("tweet").alias("tokens")), model)
+    pairs = held_out.join(rescored.select("id", vector_to_array("probability")[1].alias("p")), "id")
+    assert pairs.count() == held_out.count()
+    assert pairs.where(F.abs(F.col("probability") - F.col("p")) > 1e-12).count() == 0
