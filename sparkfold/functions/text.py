@@ -79,12 +79,19 @@ def split_tokens(cleaned: str | Column, pattern: str = SPLIT_PATTERN) -> Column:
     return F.filter(parts, lambda t: t != F.lit(""))
 
 
-def drop_stop_words(tokens: str | Column, words: tuple[str, ...] = STOP_WORDS) -> Column:
-    """Remove tokens equal, ignoring case, to a stop word; order and repeats are kept."""
+def drop_stop_words(tokens: str | Column, words: tuple[str, ...] = STOP_WORDS,
+                    tokens_lowercase: bool = False) -> Column:
+    """Remove tokens equal, ignoring case, to a stop word; order and repeats are kept.
+
+    ``tokens_lowercase`` skips lower-casing each token when the tokens are
+    known to be lower-case already (as ``split_tokens`` leaves them).
+    """
     lowered = tuple(w.lower() for w in words)
+    if tokens_lowercase:
+        return F.filter(_col(tokens), lambda t: ~t.isin(*lowered))
     return F.filter(_col(tokens), lambda t: ~F.lower(t).isin(*lowered))
 
 
 def text_tokens(c: str | Column, words: tuple[str, ...] = STOP_WORDS) -> Column:
     """The whole chain, raw text to the array of kept tokens."""
-    return drop_stop_words(split_tokens(clean_text(c)), words)
+    return drop_stop_words(split_tokens(clean_text(c)), words, tokens_lowercase=True)
