@@ -43,3 +43,25 @@ def test_split_filter_needs_no_shuffle(spark, sf0001):
     plan = _plan(tweets.prepared_tweets(spark, sf0001).where("split = 'train'"))
     assert "Exchange" not in plan
     assert "PushedFilters: [IsNotNull(split), EqualTo(split,train)]" in plan
+
+
+@pytest.fixture
+def other_layout(spark):
+    """A different shuffle layout: 3 partitions and no adaptive coalescing."""
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
+    old = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("module, name", [
+    (churn, "subscriber_clean"), (churn, "churn_crosstabs"), (churn, "category_index"),
+    (churn, "subscriber_split"), (vehicles, "vehicle_impute"), (tweets, "tweet_copy_counts"),
+    (tweets, "tweet_vocabulary"), (tweets, "tweet_term_counts"),
+])
+def test_results_do_not_depend_on_layout(spark, sf001, other_layout, module, name):
+    from conftest import compare_with_sql
+    compare_with_sql(getattr(module, name)(spark, sf001), getattr(module, f"{name.upper()}_SQL"), sf001)
