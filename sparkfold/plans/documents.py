@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.text import text_tokens
 from sparkfold.operators import text
-from sparkfold.plans.tweets import _STOP_LIST
+from sparkfold.plans.tweets import STOP_WORDS_SQL_LIST
 from sparkfold.sources import tables
 
 
@@ -27,7 +27,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 DOCUMENT_TOKENS_SQL = (
     "WITH k AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(regexp_replace("
     "lower(text), '\\pP', '', 'g')), '[^a-zA-Z0-9_]'), "
-    f"lambda t: t <> '' AND NOT list_contains([{_STOP_LIST}], lower(t))) AS toks "
+    f"lambda t: t <> '' AND NOT list_contains([{STOP_WORDS_SQL_LIST}], lower(t))) AS toks "
     "FROM documents WHERE text IS NOT NULL)\n"
     "SELECT doc_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS position, "
     "unnest(toks) AS token FROM k")

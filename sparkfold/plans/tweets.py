@@ -143,10 +143,11 @@ def tweet_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.token_rows(tokenised(spark, data_dir), "id")
 
 
-_STOP_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)
+# The stop words as a DuckDB list literal (apostrophes doubled), for the SQL below.
+STOP_WORDS_SQL_LIST = ", ".join("'" + w.replace("'", "''") + "'" for w in STOP_WORDS)
 _TOKENS_LIST_SQL = (
     f"list_filter(regexp_split_to_array(lower({_CLEAN_SQL}), '[^a-zA-Z0-9_]'), "
-    f"lambda t: t <> '' AND NOT list_contains([{_STOP_LIST}], lower(t)))")
+    f"lambda t: t <> '' AND NOT list_contains([{STOP_WORDS_SQL_LIST}], lower(t)))")
 
 TWEET_TOKENS_SQL = (
     f"WITH u AS ({_UNIQUE_TWEETS_SQL}), k AS (SELECT id, {_TOKENS_LIST_SQL} AS toks FROM u)\n"
