@@ -28,15 +28,22 @@ def valid_embeddings(df: DataFrame, dims: int = DIMS) -> DataFrame:
     return df.where(emb.isNotNull() & (F.size(emb) == dims) & ~bad)
 
 
-def embedding_segmentation(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Scale 64 dimensions, k-means with four clusters; rows and spread of each cluster."""
+def embedding_assignments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Kept embeddings with their scaled vector (``scaled``) and k-means cluster (raw id)."""
     kept = valid_embeddings(tables.embeddings(spark, data_dir)).select(
         "vec_id", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("raw"))
     scaler = std_scaler("raw", "features").fit(kept)
     points = scaler.transform(kept).select("vec_id", "features")
     model = clustering.fit_kmeans(points, k, SEED)
-    assigned = model.transform(points).withColumn("scaled", vector_to_array("features"))
-    spread = clustering.within_cluster_ss(assigned, "__raw_cluster", "scaled", DIMS,
+    return model.transform(points).select(
+        "vec_id", vector_to_array("features").alias("scaled"),
+        F.col("__raw_cluster").alias("cluster"))
+
+
+def embedding_segmentation(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Scale 64 dimensions, k-means with four clusters; rows and spread of each cluster."""
+    assigned = embedding_assignments(spark, data_dir, k)
+    spread = clustering.within_cluster_ss(assigned, "cluster", "scaled", DIMS,
                                           extra=[F.min("vec_id").alias("first_id")])
     # k rows: number them by falling size, ties by the smallest member id.
     rows = sorted(spread.collect(), key=lambda r: (-r["rows"], r["first_id"]))

@@ -81,3 +81,19 @@ def test_k_sweep(spark, sf0001):
     assert [r["k"] for r in rows] == [2, 3, 4, 5, 6]
     assert all(r["rows"] == n and r["cost"] >= 0 for r in rows)
     assert all(-1 <= r["silhouette"] <= 1 for r in rows)
+
+
+def test_embedding_members_are_nearest_their_own_mean(spark, sf001):
+    assigned = embeddings.embedding_assignments(spark, sf001)
+    means = {r["cluster"]: [r[f"m{d}"] for d in range(embeddings.DIMS)] for r in
+             embeddings.clustering.member_means(assigned, "cluster", "scaled", embeddings.DIMS).collect()}
+    rows = assigned.select("scaled", "cluster").collect()
+    assert len(means) == 4
+    for r in rows:
+        own = _sq(r["scaled"], means[r["cluster"]])
+        assert all(own <= _sq(r["scaled"], m) + 1e-9 for m in means.values())
+    total = {r["cluster"]: r["within_ss"] for r in
+             embeddings.clustering.within_cluster_ss(assigned, "cluster", "scaled", embeddings.DIMS).collect()}
+    for c, m in means.items():
+        direct = sum(_sq(r["scaled"], m) for r in rows if r["cluster"] == c)
+        assert math.isclose(total[c], direct, rel_tol=1e-6)
