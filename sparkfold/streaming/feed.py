@@ -38,6 +38,8 @@ from sparkfold.session import shared_dir
 from sparkfold.sources import tables
 
 NUM_BUCKETS = 400
+# Files admitted per micro-batch: a backlog is worked off in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def _job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
@@ -54,7 +56,7 @@ def arriving_tweets(spark: SparkSession, data_dir: str,
     arrive later than the delay, so it must exceed both the redelivery delay
     and the lateness of any row.
     """
-    stream = tables.stream_table(spark, data_dir, "tweet_feed")
+    stream = tables.stream_table(spark, data_dir, "tweet_feed", MAX_FILES_PER_TRIGGER)
     if dedupe_within:
         return stream.withWatermark("created_at", dedupe_within).dropDuplicatesWithinWatermark(["id"])
     return stream.dropDuplicates(["id"])
