@@ -124,3 +124,28 @@ def test_feed_and_held_out_scores_agree_on_equal_texts(spark, sf0001):
     pairs = held_out.join(rescored.select("id", vector_to_array("probability")[1].alias("p")), "id")
     assert pairs.count() == held_out.count()
     assert pairs.where(F.abs(F.col("probability") - F.col("p")) > 1e-12).count() == 0
+
+
+def test_update_streams_across_micro_batches(spark, sf0001, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    rows = pq.read_table(os.path.join(sf0001, "tweet_feed.parquet"))
+    third = rows.num_rows // 3
+    # Arrival order is kept: three files, one admitted per micro-batch.
+    for i, (start, stop) in enumerate([(0, third), (third, 2 * third), (2 * third, rows.num_rows)]):
+        pq.write_table(rows.slice(start, stop - start), os.path.join(folder, f"tweet_feed_{i}.parquet"))
+    pq.write_table(pq.read_table(os.path.join(sf0001, "tweets.parquet")), os.path.join(folder, "tweets.parquet"))
+    monkeypatch.setattr(feed, "MAX_FILES_PER_TRIGGER", 1)
+    everything = spark.read.schema(tables.TWEET_FEED).parquet(
+        *[os.path.join(folder, f"tweet_feed_{i}.parquet") for i in range(3)]).dropDuplicates(["id"])
+
+    norm = everything.select("id", "created_at", normalise_text("tweet").alias("text")).where("text != ''")
+    want = (norm.groupBy("text").agg(F.count("*").alias("copies"), F.min("created_at").alias("first_seen"),
+                                     F.max("created_at").alias("last_seen")).where("copies >= 2"))
+    _same(feed.tweet_feed_copy_counts_stream(spark, folder), want)
+
+    model = tweets.tuned_pipeline(spark, folder, "tfidf")
+    scored = feed.score_stream(everything.select("id", "created_at", text_tokens("tweet").alias("tokens")), model)
+    hourly = (scored.groupBy(F.window("created_at", "1 hour").alias("w"))
+              .agg(F.count("*").alias("tweets"), F.count_if(F.col("prediction") == 1.0).alias("flagged"))
+              .select(F.col("w.start").alias("window_start"), "tweets", "flagged"))
+    _same(feed.tweet_feed_hourly_flags_stream(spark, folder).select("window_start", "tweets", "flagged"), hourly)
