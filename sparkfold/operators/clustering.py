@@ -24,11 +24,18 @@ def fit_kmeans(df: DataFrame, k: int, seed: int, features_col: str = "features",
 
     ``tol=0`` iterates until no centre moves (or ``max_iter``), so the
     result is a Lloyd fixed point: every row is nearest the mean of its own
-    cluster's members.
+    cluster's members.  If a cluster ends up empty (its centre lost every
+    row during the iterations), the fit is retried once from random initial
+    centres with the same seed, and the retry is kept when it fills all k.
     """
     km = KMeans(k=k, seed=seed, featuresCol=features_col, predictionCol="__raw_cluster",
                 maxIter=max_iter, tol=tol, initMode="k-means||")
-    return km.fit(df)
+    model = km.fit(df)
+    if model.hasSummary and 0 in model.summary.clusterSizes:
+        retry = km.copy().setInitMode("random").fit(df)
+        if 0 not in retry.summary.clusterSizes:
+            return retry
+    return model
 
 
 def centres_literal(centres: Sequence[Sequence[float]]) -> Column:
