@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,7 +180,7 @@ def _fit_segmentation(spark: SparkSession, data_dir: str, k: int) -> Segmentatio
     numbered = clustering.renumber(assigned, mapping, "__raw_cluster", "cluster")
     centre_of = F.element_at(clustering.centres_literal(centres), F.col("cluster") + 1)
     out = numbered.select(
-        "car_name", *FEATURES, "scaled", "cluster",
+        "car_name", *FEATURES, "origin", "scaled", "cluster",
         F.sqrt(clustering.squared_distance(F.col("scaled"), centre_of)).alias("distance"))
     path = scratch_path(spark, f"vehicle-assignments-k{k}")
     out.write.parquet(path)
@@ -229,6 +229,23 @@ def vehicle_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame
     return assignments(spark, data_dir, 4).select("car_name", *FEATURES, "cluster", "distance")
 
 
+def vehicle_origin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-cluster segmentation by region of make: vehicles and mean features.
+
+    One row per (origin, cluster) present: origin, cluster, rows, share of
+    the region's vehicles in that cluster, and the mean of the seven
+    features in original imputed units.  Shows how each region's vehicles
+    spread over the segments.  One grouped aggregate over the written
+    assignments, and a window over the handful of (origin, cluster) rows.
+    """
+    grouped = assignments(spark, data_dir, 4).groupBy("origin", "cluster").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.avg(c).alias(c) for c in FEATURES])
+    region = Window.partitionBy("origin")
+    return grouped.select("origin", "cluster", "rows",
+                          (F.col("rows") / F.sum("rows").over(region)).alias("share"),
+                          *FEATURES)
+
+
 def vehicle_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within-cluster sum of squared scaled distances and the number of vehicles."""
     return assignments(spark, data_dir, 4).agg(

@@ -97,3 +97,15 @@ def test_embedding_members_are_nearest_their_own_mean(spark, sf001):
     for c, m in means.items():
         direct = sum(_sq(r["scaled"], m) for r in rows if r["cluster"] == c)
         assert math.isclose(total[c], direct, rel_tol=1e-6)
+
+
+def test_origin_profile(spark, odd):
+    rows = vehicles.vehicle_origin_profile(spark, odd).collect()
+    raw = spark.read.parquet(f"{odd}/vehicles.parquet")
+    assert sum(r["rows"] for r in rows) == raw.count()
+    by_origin: dict = {}
+    for r in rows:
+        by_origin[r["origin"]] = by_origin.get(r["origin"], 0.0) + r["share"]
+    assert all(math.isclose(v, 1.0) for v in by_origin.values())
+    counts = {r["origin"]: r["count"] for r in raw.groupBy("origin").count().collect()}
+    assert {o: sum(r["rows"] for r in rows if r["origin"] == o) for o in counts} == counts
