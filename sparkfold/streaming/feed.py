@@ -249,3 +249,25 @@ def tweet_feed_hourly_flags_stream(spark: SparkSession, data_dir: str,
         F.struct("window_end", "tweets", "flagged", "mean_probability"), F.col("batch")).alias("v"))
     return latest.select("window_start", "v.window_end", "v.tweets", "v.flagged",
                          "v.mean_probability")
+
+
+def tweet_feed_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of posting: the feed's mean score and flagged share next to the held-out values.
+
+    Reads the scoring stream's table (running the stream first so it is
+    current) and the tuned model's held-out test predictions.  One row per
+    day: day, tweets, mean_probability, flagged_share, and the held-out
+    test tweets' mean_probability and flagged_share as reference lines; a
+    widening gap says the feed no longer looks like the training tweets.
+    """
+    from sparkfold.plans import tweets
+    scores = tweet_feed_scoring_stream(spark, data_dir)
+    held = tweets.tweet_tfidf_predictions(spark, data_dir).agg(
+        F.avg("probability").alias("p"), F.avg("prediction").alias("f")).first()
+    daily = scores.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("tweets"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("prediction").alias("flagged_share"))
+    return daily.select("day", "tweets", "mean_probability", "flagged_share",
+                        F.lit(held["p"]).cast("double").alias("held_out_mean_probability"),
+                        F.lit(held["f"]).cast("double").alias("held_out_flagged_share"))

@@ -149,3 +149,10 @@ def test_update_streams_across_micro_batches(spark, sf0001, monkeypatch):
               .agg(F.count("*").alias("tweets"), F.count_if(F.col("prediction") == 1.0).alias("flagged"))
               .select(F.col("w.start").alias("window_start"), "tweets", "flagged"))
     _same(feed.tweet_feed_hourly_flags_stream(spark, folder).select("window_start", "tweets", "flagged"), hourly)
+
+
+def test_score_drift(spark, sf0001):
+    rows = feed.tweet_feed_score_drift(spark, sf0001).collect()
+    assert sum(r["tweets"] for r in rows) == _batch_feed(spark, sf0001).count()
+    assert len({r["held_out_mean_probability"] for r in rows}) == 1
+    assert all(0 <= r["flagged_share"] <= 1 and 0 <= r["mean_probability"] <= 1 for r in rows)
