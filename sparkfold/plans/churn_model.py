@@ -108,3 +108,27 @@ def churn_score_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.avg("probability").alias("mean_probability"),
                        F.avg("label").alias("churn_rate"),
                        F.avg("prediction").alias("predicted_rate")))
+
+
+CALIBRATION_BINS = 10
+
+
+def churn_forest_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the forest's probabilities can be read as chances of churning.
+
+    Test subscribers are put in ten equal-width bins of predicted
+    probability (0-0.1, ..., 0.9-1.0).  One row per bin holding anyone: bin,
+    lower and upper edge, subscribers, mean predicted probability, observed
+    churn rate.  A calibrated forest has the last two close in every bin.
+    One grouped aggregate over the written test predictions.
+    """
+    preds = churn_forest_predictions(spark, data_dir)
+    b = F.least(F.floor(F.col("probability") * CALIBRATION_BINS),
+                F.lit(CALIBRATION_BINS - 1)).cast("int")
+    grouped = preds.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("churn_rate"))
+    return grouped.select("bin", (F.col("bin") / CALIBRATION_BINS).alias("lower"),
+                          ((F.col("bin") + 1) / CALIBRATION_BINS).alias("upper"),
+                          "subscribers", "mean_probability", "churn_rate")

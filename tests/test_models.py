@@ -158,3 +158,13 @@ def test_text_models_rank_held_out_tweets(spark, small):
     for preds in (tweets.tweet_tfidf_predictions(spark, small),
                   tweets.tweet_counts_predictions(spark, small)):
         assert metrics.roc_area_value(preds, "label", "probability") >= 0.6
+
+
+def test_forest_calibration(spark, sf001):
+    rows = churn_model.churn_forest_calibration(spark, sf001).collect()
+    preds = churn_model.churn_forest_predictions(spark, sf001)
+    assert sum(r["subscribers"] for r in rows) == preds.count()
+    for r in rows:
+        assert 0 <= r["bin"] < 10
+        assert r["lower"] - 1e-12 <= r["mean_probability"] <= r["upper"] + 1e-12
+        assert 0 <= r["churn_rate"] <= 1
