@@ -419,12 +419,21 @@ def tweet_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(total, hard, score, t.chosen[0], t.chosen[1])], schema)
 
 
+def exploration_reports(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Write the distinct labels and the per-label counts once per input; their paths."""
+    def build() -> dict[str, str]:
+        paths = {}
+        for name, report in (("distinct-labels", tweet_distinct_labels),
+                             ("label-counts", tweet_label_counts)):
+            paths[name] = scratch_path(spark, f"tweets-{name}")
+            report(spark, data_dir).write.parquet(paths[name])
+        return paths
+    return jobstore.fetch(spark, ("tweets_exploration", _input_key(spark, data_dir)), build)
+
+
 def tweet_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tuned models on one split; the better by hard-label test ROC area (tie: counts)."""
-    for name, report in (("distinct-labels", tweet_distinct_labels),
-                         ("label-counts", tweet_label_counts)):
-        report(spark, data_dir).write.parquet(
-            scratch_path(spark, f"tweets-{name}"))
+    exploration_reports(spark, data_dir)
     n1, hard1, score1, _ = _areas(spark, data_dir, "tfidf")
     n2, hard2, score2, _ = _areas(spark, data_dir, "counts")
     schema = T.StructType([T.StructField("model", T.StringType()),
