@@ -197,3 +197,21 @@ def test_job_store_builds_once_under_concurrency(spark):
     for t in threads:
         t.join()
     assert results == ["fitted"] * 4 and len(calls) == 1
+
+
+def test_csv_round_trip_and_no_overwrite(spark):
+    import os
+    import tempfile
+    from pyspark.errors import AnalysisException
+    from sparkfold.sources.csv import read_csv, write_csv
+    # Made-up texts for the test: separators, quotes, tabs, line breaks, blanks.
+    rows = [(1, 'a,b "quoted"'), (2, "line\nbreak\tand tab"), (3, ""), (4, None), (5, " "),
+            (6, "  padded  ")]
+    df = spark.createDataFrame(rows, "id long, t string").repartition(3)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
+    write_csv(df, path)
+    back = read_csv(spark, path, multi_line=True)
+    assert back.dtypes == [("id", "int"), ("t", "string")]
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
+    with pytest.raises(AnalysisException):
+        write_csv(df, path)
