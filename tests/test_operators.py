@@ -215,3 +215,25 @@ def test_csv_round_trip_and_no_overwrite(spark):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows
     with pytest.raises(AnalysisException):
         write_csv(df, path)
+
+
+def test_decimal_parsing_against_python(spark):
+    import random
+    import re
+    from sparkfold.functions.numbers import DECIMAL_PATTERN, parse_decimal
+    rng = random.Random(7)
+    alphabet = "0123456789..+-  \t\nae?x"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(3000)]
+    texts += [" ", "?", "1889.5", " 42 ", "-0.5", ".5", "5.", "+7", "1e5", "NaN", "1.2.3", None]
+    pattern = re.compile(DECIMAL_PATTERN.replace(r"\s", r"[ \t\n\x0b\f\r]"))
+
+    def expected(t):
+        if t is None:
+            return None
+        m = pattern.match(t)
+        return float(m.group(1)) if m else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", parse_decimal("t").alias("v")).collect()}
+    assert all(got[i] == expected(t) for i, t in enumerate(texts)), [
+        (t, got[i], expected(t)) for i, t in enumerate(texts) if got[i] != expected(t)][:5]
