@@ -43,14 +43,14 @@ class Candidates:
         count = max(len(self.ids) - length + 1, 0)
         self.starts = np.flatnonzero(windows.inside_documents(self.edges, length, len(self.ids))[:count])
 
-    def keys(self, words: int) -> np.ndarray:
-        """The identifier of ``words`` words that stands for each candidate."""
+    def keys(self, words: int) -> tuple[np.ndarray, np.ndarray]:
+        """(the window of ``words`` words that stands for each candidate, its identifier)."""
         ids = windows.widen(self.ids, 1, words)
-        if not len(self.starts):
-            return ids[:0]
-        if words == self.length:
-            return ids[self.starts]
-        return ids[windows.first_minimum(ids, self.length - words + 1)[self.starts]]
+        if words == self.length or not len(self.starts):
+            return self.starts, ids[self.starts]
+        chosen = windows.first_minimum(ids, self.length - words + 1)[self.starts]
+        # Mixed again, as smallest identifiers are not spread evenly over blocks.
+        return chosen, windows.mixed(ids[chosen])
 
     def documents(self) -> np.ndarray:
         """The document of each candidate."""
@@ -59,8 +59,12 @@ class Candidates:
     def narrow(self, steps: list[int], answers: dict[int, np.ndarray]) -> None:
         """Keep the candidates that repeated at each of the shorter levels ``steps``."""
         for words in steps:
-            distinct, at, counts = np.unique(self.keys(words), return_inverse=True, return_counts=True)
-            self.starts = self.starts[(answers[words] | (counts > 1))[at]] if len(distinct) else self.starts
+            if not len(self.starts):
+                return
+            chosen, keys = self.keys(words)
+            distinct, at = np.unique(keys, return_inverse=True)
+            places = np.bincount(at[np.r_[True, chosen[1:] != chosen[:-1]]], minlength=len(distinct))
+            self.starts = self.starts[(answers[words] | (places > 1))[at]]
 
 
 def _ask(steps: list[int], done: int, length: int, blocks: int, key: tuple, docs: pa.Table,
@@ -71,7 +75,7 @@ def _ask(steps: list[int], done: int, length: int, blocks: int, key: tuple, docs
         candidates.narrow(steps[:done], key_exchange.answers_of(answers, steps[:done]))
     words = steps[done]
     # Documents lie in the order of their ids, so a key's first place has its smallest document.
-    keys, first = np.unique(candidates.keys(words), return_index=True)
+    keys, first = np.unique(candidates.keys(words)[1], return_index=True)
     return key_exchange.question(key[0].as_py(), blocks, words, keys,
                                  candidates.documents()[first] if words == length else None)
 
@@ -88,7 +92,7 @@ def _remove(steps: list[int], length: int, docs: pa.Table, answers: pa.Table) ->
     corpus, edges = candidates.corpus, candidates.edges
     gone = np.zeros(len(candidates.ids), bool)
     if len(candidates.starts):
-        _, first, at = np.unique(candidates.keys(length), return_index=True, return_inverse=True)
+        _, first, at = np.unique(candidates.keys(length)[1], return_index=True, return_inverse=True)
         own = candidates.documents()
         earlier = found[length][at] | (own[first][at] < own)
         gone = windows.covered(candidates.starts[earlier], length, len(candidates.ids))

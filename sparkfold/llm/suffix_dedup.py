@@ -50,7 +50,8 @@ class Suffixes:
         new = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (document[1:] != document[:-1])][:len(starts)])
         self.first = starts[new]  # of each stretch, the first window and the last
         self.last = starts[np.r_[new[1:], len(starts)] - 1] if len(new) else self.first
-        self.gram = grams[chosen[new]]
+        # Mixed again, as smallest identifiers are not spread evenly over blocks.
+        self.gram = windows.mixed(grams[chosen[new]])
         self.document = self.corpus.doc_ids[document[new]]
 
     def select(self, which: np.ndarray) -> None:
