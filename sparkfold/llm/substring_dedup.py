@@ -85,7 +85,7 @@ ARROW_RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_r
                           ("kept", pa.string())])
 
 
-def _remove(steps: list[int], length: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
+def _remove(steps: list[int], length: int, keep_layout: bool, docs: pa.Table, answers: pa.Table) -> pa.Table:
     candidates = Candidates(docs, length)
     found = key_exchange.answers_of(answers, steps)
     candidates.narrow(steps[:-1], found)
@@ -99,21 +99,23 @@ def _remove(steps: list[int], length: int, docs: pa.Table, answers: pa.Table) ->
     removed = np.r_[0, np.cumsum(gone)][edges]
     kept = []
     for i in range(len(corpus.doc_ids)):
-        words = corpus.text(i).split()
+        text = corpus.text(i)
         if removed[i + 1] > removed[i]:
-            words = [w for w, g in zip(words, gone[edges[i]:edges[i + 1]].tolist()) if not g]
-        kept.append(b" ".join(words))
+            text = b" ".join([w for w, g in zip(text.split(), gone[edges[i]:edges[i + 1]].tolist()) if not g])
+        elif not keep_layout:
+            text = b" ".join(text.split())
+        kept.append(text)
     return pa.table([corpus.rows["doc_id"], pa.array(np.diff(edges), pa.int64()), pa.array(np.diff(removed), pa.int64()),
                      pa.array(kept, pa.binary()).cast(pa.string())], schema=ARROW_RESULT)
 
 
-def remove_repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, keep_layout: bool = False) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): texts without the windows that a smaller doc_id has too.
 
     Words are separated by ASCII white space.  A word goes if it lies in a
     window of ``length`` words whose sequence also starts in a document with a
     smaller doc_id, judged on the texts as given; ``kept`` joins the others by
-    one space.  A null text has no words.  Rows that repeat a doc_id do not
+    one space; with ``keep_layout`` texts that lose nothing stay as they are.  A null text has no words.  Rows that repeat a doc_id do not
     remove each other's words, a null doc_id counts as larger than all others,
     other columns are ignored, and an empty table gives an empty result.
     """
@@ -133,7 +135,7 @@ def remove_repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> Data
         given = key_exchange.ask(questions(done, answers), key_exchange.in_smaller_documents
                                  if words == length else key_exchange.in_other_groups)
         answers = given if answers is None else answers.unionByName(given)
-    remove = partial(_remove, steps, length)
+    remove = partial(_remove, steps, length, keep_layout)
     return groups.cogroup(answers.groupBy("grp")).applyInArrow(lambda texts, given: remove(texts, given), RESULT)
 
 

@@ -25,6 +25,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkfold.llm.memo import WordMemo
 from sparkfold.session import scratch_path
@@ -155,15 +156,15 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None
     mean: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``docs``'s doc_id with score, one row per row; see ``score_toxicity``."""
-        ids = F.col("doc_id").cast("long").alias("doc_id")
+    def scored(self, docs: DataFrame, columns: list[str] | None = None) -> DataFrame:
+        """(row, score): each row's ``columns``, by default all, as one struct, and its score."""
+        rows = docs.select(F.struct(*(columns or docs.columns)).alias("row"), "text")
         if self.trees is None:
-            return docs.select(ids, F.lit(self.mean).alias("score"))
-        features = docs.select(ids, "text").mapInArrow(
-            partial(_featurise, self.lexicon), "doc_id long, features array<double>")
+            return rows.select("row", F.lit(self.mean).alias("score"))
+        schema = T.StructType([rows.schema["row"], T.StructField("features", T.ArrayType(T.DoubleType()))])
+        features = rows.mapInArrow(partial(_featurise, self.lexicon), schema)
         return self.calibration.transform(_raw_scores(self.trees, features)).select(
-            "doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
+            "row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "prediction")).alias("score"))
 
 
 def _raw_scores(trees: GBTClassificationModel, features: DataFrame) -> DataFrame:
@@ -222,7 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are ignored, and an empty table gives an empty result.
     """
     model = fit_toxicity(docs, learning_rows(labels))
-    return model.score(docs).select(
+    return model.scored(docs, ["doc_id"]).select(F.col("row.doc_id").cast("long").alias("doc_id"), "score").select(
         "doc_id", F.coalesce(held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
@@ -233,8 +234,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is scored as toxic; all columns are kept."""
+    """``docs`` without the rows whose text is scored as toxic; all columns are kept as they are."""
     model = fit_toxicity(docs, learning_rows(labels))
-    toxic = (model.score(docs).where(F.col("score") >= TOXIC_FROM).select(F.col("doc_id").alias("toxic_id"))
-             .distinct())
-    return docs.join(toxic, docs["doc_id"] == toxic["toxic_id"], "left_anti")
+    return model.scored(docs).where(F.col("score") < TOXIC_FROM).select("row.*")
