@@ -39,6 +39,9 @@ PIECE_SETS = 4096
 FREQUENCIES = 1
 # How often an n-gram occurs is asked for every second one; the others count as frequent.
 ASKED = np.uint64(1)
+UNKNOWN = 255
+# Shuffling one key costs about as much as scanning so many entries of an inverted list.
+ENTRIES_PER_KEY = 2
 
 
 class GramSets:
@@ -91,6 +94,15 @@ def needed(size: int, percent: int) -> int:
     return -(-size * percent // 100)
 
 
+def light_boundary(list_length: float, percent: int) -> int:
+    """The largest set whose pairs of first members cost no more than scanning lists of this length.
+
+    Each of m first members takes part in (m - 1) / 2 pairs of its own.
+    """
+    members = 1 + 2 * list_length / ENTRIES_PER_KEY
+    return max(2, int((members - 2) * 100 / (100 - percent))) if percent < 100 else 2
+
+
 SETS = ("doc_id long, n_shingles long, print binary, own long, lists double, first binary, shared binary")
 ARROW_SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print", pa.binary()), ("own", pa.int64()),
                         ("lists", pa.float64()), ("first", pa.binary()), ("shared", pa.binary())])
@@ -100,12 +112,12 @@ def _describe_sets(words: int, percent: int, docs: pa.Table, answers: pa.Table)
     """Each document's set: its size, fingerprint and, if it can be similar to another, its shared members.
 
     ``first`` holds the leading members in the common order, ``own`` counts the
-    members that no other document has, ``lists`` is the mean length of the
-    leading members' lists.
+    members that no other document has, ``lists`` is the mean binary magnitude of
+    the lengths of the leading members' lists.
     """
     sets = GramSets(docs, words)
     which, distinct, at = sets.asked()
-    magnitude = np.full(len(sets.grams), 255, np.uint8)
+    magnitude = np.full(len(sets.grams), UNKNOWN, np.uint8)
     if len(distinct):
         parts = sorted(zip(answers["block"].to_pylist(), answers["bits"].to_pylist()))
         groups = np.frombuffer(b"".join(p[1] for p in parts), np.uint8)
@@ -128,7 +140,8 @@ def _describe_sets(words: int, percent: int, docs: pa.Table, answers: pa.Table)
         rank = magnitude[sets.edges[i]:sets.edges[i + 1]]
         # One more than needed for lists, so that pairs find two members in common.
         order = np.lexsort((grams, rank, ~own))[n_own:spare + 2]
-        lists = float(np.exp2(np.minimum(rank[order], 40).astype(float)).mean()) if len(order) else None
+        counted = rank[order][rank[order] < UNKNOWN]
+        lists = float(counted.mean()) if len(counted) else None
         rows.append((doc, size, a.tobytes() + b.tobytes(), n_own, lists, grams[order].tobytes(), grams[~own].tobytes()))
     columns = list(zip(*rows)) if rows else [[]] * len(ARROW_SETS)
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, ARROW_SETS)], schema=ARROW_SETS)
@@ -197,10 +210,8 @@ def _compare(percent: int, report_misses: bool, key: tuple, probes: pa.Table, me
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """(a, b) between similar sets of ``sets``, enough to connect every pair of similar ones."""
     spark = sets.sparkSession
-    lists = sets.agg(F.avg("lists")).first()[0] or 1.0
-    # Pairs of n/5 members cost n/10 keys a member; a list costs its mean length.
-    spare = 1 - percent / 100
-    boundary = max(2, int(2 * lists / spare))
+    lists = 2 ** (sets.agg(F.avg("lists")).first()[0] or 0)
+    boundary = light_boundary(lists, percent)
     keyed = sets.select("doc_id", "own", "n_shingles", "first").mapInArrow(
         partial(_enumerate_keys, percent, boundary), KEYS).select("doc_id", "own", F.explode("keys").alias("key"))
     leaders = (keyed.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("leader"), F.count("*").alias("n"))
