@@ -17,7 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a lost executor repeats one round at most.
     """
     spark = links.sparkSession
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    def written(rows: DataFrame) -> DataFrame:
+        table = scratch_path(spark, "links")
+        rows.write.parquet(table)
+        return spark.read.parquet(table)
+
+    links = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                    .distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -25,11 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             least.where("low < a").select("a", F.col("low").alias("b"))).distinct()
         lower = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lower, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
-            lower.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
-        table = scratch_path(spark, "links")
-        small.write.parquet(table)
-        links = spark.read.parquet(table)
+        links = written(large.join(lower, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
+            lower.select("a", F.col("low").alias("b"))).where("a <> b").distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component_id")).unionByName(

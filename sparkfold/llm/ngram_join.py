@@ -264,8 +264,9 @@ def near_duplicates(docs: DataFrame, words: int = GRAM_WORDS, percent: int = SIM
     sets = spark.read.schema(SETS).parquet(table)
     # Equal sets are one class, known by its smallest document.
     classes = (sets.where("print is not null").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("head")))
-    heads = sets.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "print"])
-    components = connected_components(_links(heads, percent))
+    of_heads = scratch_path(spark, "distinct-sets")
+    sets.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").write.parquet(of_heads)
+    components = connected_components(_links(spark.read.schema(SETS).parquet(of_heads), percent))
     return (sets.select("doc_id", "n_shingles", "print").join(classes, ["print", "n_shingles"], "left")
             .join(components, F.col("head") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "head", "doc_id").alias("component_id")))
