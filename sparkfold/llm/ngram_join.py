@@ -35,7 +35,7 @@ from sparkfold.sources.tables import read_table
 GRAM_WORDS = 5
 SIMILAR_PERCENT = 80
 # Sets under one leader are compared in pieces of about this many.
-PIECE_SETS = 4096
+PIECE_SETS = 1024
 FREQUENCIES = 1
 # How often an n-gram occurs is asked for every second one; the others count as frequent.
 ASKED = np.uint64(1)
