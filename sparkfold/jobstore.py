@@ -37,14 +37,22 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same whatever the working directory of an absolute path."""
+    p, fs = _hadoop_path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def _file_stamp(spark: SparkSession, path: str) -> tuple:
-    """(qualified path, bytes, modification time) of a file or folder on any file system."""
+    """(qualified path, digest of every file's name, size and time) of a file or folder."""
     p, fs = _hadoop_path(spark, path)
     if not fs.exists(p):
         return (path,)
-    status = fs.getFileStatus(p)
-    size = fs.getContentSummary(p).getLength()
-    return (str(fs.makeQualified(p)), int(size), int(status.getModificationTime()))
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toString(), int(status.getLen()), int(status.getModificationTime())))
+    return (qualified_path(spark, path), hashlib.sha1(repr(sorted(files)).encode()).hexdigest())
 
 
 def input_key(spark: SparkSession, paths: list[str]) -> tuple:

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 def random_forest(num_trees: int = 50, max_depth: int = 10, impurity: str = "gini",
                   subset: str = "auto", seed: int = 1123, features_col: str = "features",
-                  label_col: str = "label") -> RandomForestClassifier:
-    """A forest classifier (bootstrap samples, 32 bins by default).
+                  label_col: str = "label", leaf_rows: int = 1) -> RandomForestClassifier:
+    """A forest classifier (bootstrap samples, 32 bins by default) with leaves of ``leaf_rows`` or more.
 
     Execution settings only: more nodes are split per pass over the data
     (1 GB of statistics instead of 256 MB) and each row's node ids are
@@ -32,7 +32,7 @@ def random_forest(num_trees: int = 50, max_depth: int = 10, impurity: str = "gin
     return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity=impurity,
                                   featureSubsetStrategy=subset, seed=seed,
                                   featuresCol=features_col, labelCol=label_col,
-                                  maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
+                                  minInstancesPerNode=leaf_rows, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10)
 
 
 def logistic_regression(reg_param: float = 0.0, elastic_net: float = 0.0,

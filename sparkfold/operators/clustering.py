@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 
 def fit_kmeans(df: DataFrame, k: int, seed: int, features_col: str = "features",
-               max_iter: int = 200, tol: float = 0.0) -> KMeansModel:
+               max_iter: int = 10_000, tol: float = 1e-10) -> KMeansModel:
     """Euclidean k-means with parallel initialisation.
 
-    ``tol=0`` iterates until no centre moves (or ``max_iter``), so the
-    result is a Lloyd fixed point: every row is nearest the mean of its own
-    cluster's members.  If a cluster ends up empty (its centre lost every
+    Iterates until no centre moves by more than ``tol``, which only leaves
+    room for the rounding of sums whose order changes from run to run; so
+    every row is nearest the mean of its own cluster's members.  A fit that
+    has not ended after ``max_iter`` iterations raises an error.  If a cluster ends up empty (its centre lost every
     row during the iterations), the fit is retried once from random initial
     centres with the same seed, and the retry is kept when it fills all k.
     """
@@ -34,7 +35,9 @@ def fit_kmeans(df: DataFrame, k: int, seed: int, features_col: str = "features",
     if model.hasSummary and 0 in model.summary.clusterSizes:
         retry = km.copy().setInitMode("random").fit(df)
         if 0 not in retry.summary.clusterSizes:
-            return retry
+            model = retry
+    if model.hasSummary and model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged after {max_iter} iterations")
     return model
 
 

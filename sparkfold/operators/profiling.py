@@ -16,9 +16,6 @@ from pyspark.sql import types as T
 
 from sparkfold.functions.numbers import is_blank, parse_decimal
 
-_MAX_CLASS_VALUES = 10_000
-
-
 def _names(cols: str | Iterable[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -164,27 +161,19 @@ def crosstab_long(df: DataFrame, row: str, cols: Sequence[str],
     For each attribute every pair of a ``row`` value and an attribute value
     that occur in the table gets a row.  NULL is its own value on both sides.
 
-    The attributes are unpivoted and counted in one aggregate per (attribute,
-    value) that carries one conditional count per ``row`` value; the ``row``
-    values themselves (a category, so a bounded set) are listed first.
+    Counts are combined before the shuffle, and the pairs without rows come
+    from joining the values that occur on each side by attribute, so neither
+    side's values need to be few enough for the Spark driver.
     """
-    row_values = [r[0] for r in df.select(_q(row)).distinct().limit(_MAX_CLASS_VALUES + 1).collect()]
-    if len(row_values) > _MAX_CLASS_VALUES:
-        raise ValueError(f"{row} has more than {_MAX_CLASS_VALUES} distinct values")
-    row_values.sort(key=lambda v: (v is None, v))
-    long = df.select(_q(row).alias("__row"),
+    long = df.select(_q(row).cast("string").alias("__row"),
                      *[_q(c).cast("string").alias(c) for c in cols]).unpivot(
         ["__row"], list(cols), "attribute", "value")
-    counted = long.groupBy("attribute", "value").agg(
-        *[F.count_if(F.col("__row").eqNullSafe(F.lit(v))).alias(f"c{i}")
-          for i, v in enumerate(row_values)])
-    return counted.select(
-        "attribute",
-        F.inline(F.array(*[F.struct(F.lit(v).cast("string").alias(row_alias),
-                                    F.col(f"c{i}").alias("count"))
-                           for i, v in enumerate(row_values)])),
-        "value",
-    ).select("attribute", row_alias, "value", "count")
+    counted = long.groupBy("attribute", "__row", "value").agg(F.count(F.lit(1)).alias("n"))
+    cells = (counted.select("attribute", "__row").distinct()
+             .join(counted.select("attribute", "value").distinct(), "attribute")
+             .withColumn("n", F.lit(0).cast("bigint")))
+    return (counted.unionByName(cells).groupBy("attribute", "__row", "value").agg(F.sum("n").alias("count"))
+            .select("attribute", F.col("__row").alias(row_alias), "value", "count"))
 
 
 def crosstab_wide(df: DataFrame, row: str, col: str, values: Sequence) -> DataFrame:

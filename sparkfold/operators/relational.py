@@ -1,7 +1,7 @@
 """Relational building blocks: SQL over named tables, projections and filters.
 
 These are the user-level forms the programs use between richer operators:
-a SQL query over a table registered under a name, a projection by SQL
+a SQL query over tables given by name, a projection by SQL
 expressions (names with spaces or dots quoted), and a filter by SQL text or
 Column predicates.  Catalyst merges them with the surrounding plan, pushes
 filters into the scan and prunes columns.
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 
 def sql_query(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:
-    """Register each keyword argument as a temporary view under its name and run ``text``."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(text)
+    """Run ``text``, in which ``{name}`` stands for the table given under that keyword.
+
+    The session's own views keep their names and contents.
+    """
+    return spark.sql(text, **tables)
 
 
 def project(df: DataFrame, *exprs: str | Column) -> DataFrame:

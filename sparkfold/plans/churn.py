@@ -159,7 +159,7 @@ SUBSCRIBER_PREVIEW_SQL = (
 
 def churn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned subscribers per Churn value (NULL its own group)."""
-    return sql_query(spark, "SELECT Churn, count(*) AS churn_count FROM churn GROUP BY Churn",
+    return sql_query(spark, "SELECT Churn, count(*) AS churn_count FROM {churn} GROUP BY Churn",
                      churn=cleaned(spark, data_dir))
 
 

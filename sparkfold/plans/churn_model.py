@@ -31,20 +31,24 @@ NUM_TREES = 50
 MAX_DEPTH = 10
 
 
-def churn_pipeline() -> Pipeline:
+# A leaf speaks for at least this share of the training rows, so small tables are not learnt by heart.
+LEAF_SHARE = 0.02
+
+
+def churn_pipeline(leaf_rows: int = 1) -> Pipeline:
     """Label index, charge imputation and scaling, and the forest, fitted together.
 
     A missing MonthlyCharges (ragged export lines) takes the training mean,
     so every test subscriber is scored.
     """
     return Pipeline(stages=[
-        category_indexer("Churn", "label", handle_invalid="keep"),
+        category_indexer("Churn", "label"),
         Imputer(inputCols=["MonthlyCharges"], outputCols=["MonthlyCharges_filled"],
                 strategy="mean"),
         assembler(["TotalCharges"], "TotalCharges_vec"),
         std_scaler("TotalCharges_vec", "TotalCharges_scaled"),
         assembler(["MonthlyCharges_filled", "TotalCharges_scaled"], "features"),
-        random_forest(NUM_TREES, MAX_DEPTH, "gini", "auto", SEED),
+        random_forest(NUM_TREES, MAX_DEPTH, "gini", "auto", SEED, leaf_rows=leaf_rows),
     ])
 
 
@@ -58,9 +62,12 @@ class ChurnForest:
 
 
 def _fit(spark: SparkSession, data_dir: str) -> ChurnForest:
-    rows = cleaned(spark, data_dir).where(F.col("Churn").isNotNull())
-    train, test = splitting.train_test_split(rows, "customerID", SEED, 0.7)
-    model = churn_pipeline().fit(train)
+    # Written once, as every stage of the fit reads the training rows.
+    table = scratch_path(spark, "churn-forest-rows")
+    (cleaned(spark, data_dir).where(F.col("Churn").isNotNull())
+     .select("customerID", "Churn", "MonthlyCharges", "TotalCharges").write.parquet(table))
+    train, test = splitting.train_test_split(spark.read.parquet(table), "customerID", SEED, 0.7)
+    model = churn_pipeline(max(1, int(LEAF_SHARE * train.count()))).fit(train)
     preds = scored_rows(model.transform(test), ["customerID"])
     path = scratch_path(spark, "churn-forest-predictions")
     preds.write.parquet(path)

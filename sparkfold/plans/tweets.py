@@ -60,7 +60,7 @@ def tokenised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct label values over all stored rows."""
-    return sql_query(spark, "SELECT DISTINCT label AS distinct_labels FROM tweetstrain",
+    return sql_query(spark, "SELECT DISTINCT label AS distinct_labels FROM {tweetstrain}",
                      tweetstrain=tables.tweets(spark, data_dir))
 
 
@@ -376,18 +376,23 @@ def tweet_counts_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuning_table(spark, data_dir, "counts")
 
 
+def _f1(hits: int, misses: int) -> float | None:
+    """F1 of a class from its correct rows and all wrong ones; null without either."""
+    return 2 * hits / (2 * hits + misses) if hits + misses else None
+
+
 def tweet_tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model 1 end to end: test counts, confusion, ROC/PR areas, F1 per class, chosen setting."""
     t = tuned(spark, data_dir, "tfidf")
     preds = spark.read.parquet(t.predictions_path)
     counts = metrics.tally_and_confusion(preds).drop("accuracy").first()
-    f1 = {r["label"]: r["f1"] for r in metrics.f1_by_label(preds).collect()}
     values = dict(counts.asDict())
+    missed = values["fp"] + values["fn"]
     values.update({
         "roc_area_hard": metrics.roc_area_value(preds, "label", "prediction"),
         "pr_area_hard": metrics.pr_area_value(preds, "label", "prediction"),
         "roc_area_score": metrics.roc_area_value(preds, "label", "probability"),
-        "f1_0": f1.get(0.0), "f1_1": f1.get(1.0),
+        "f1_0": _f1(values["tn"], missed), "f1_1": _f1(values["tp"], missed),
         "elastic_net": t.chosen[0], "reg_param": t.chosen[1],
     })
     return spark.createDataFrame([tuple(values[c] for c in _TFIDF_JOB_SCHEMA.names)],

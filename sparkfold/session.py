@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+# Folder made for each local application that names none.
+_LOCAL_DIRS: dict[str, str] = {}
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -29,9 +31,6 @@ def shared_dir(spark: SparkSession) -> str:
     which is also registered as the SparkContext checkpoint folder.
     """
     configured = spark.conf.get(_CONF_KEY, None)
-    if not configured:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        configured = jdir.get() if jdir.isDefined() else None
     if configured:
         if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
             spark.sparkContext.setCheckpointDir(configured)
@@ -40,10 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{_CONF_KEY} is not set; cluster jobs need a shared folder for "
             "checkpoints and intermediate tables")
-    local = tempfile.mkdtemp(prefix="sparkfold-")
-    spark.conf.set(_CONF_KEY, local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    application = spark.sparkContext.applicationId
+    if application not in _LOCAL_DIRS:
+        _LOCAL_DIRS[application] = tempfile.mkdtemp(prefix="sparkfold-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[application])
+    return _LOCAL_DIRS[application]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -91,6 +91,10 @@ SCHEMAS = {
 }
 
 
+# Streams read files whose modification time lies at most so long before the newest one's.
+OLDEST_FILE = "36500d"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
@@ -131,11 +135,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a Structured Streaming source.
 
-    The folder is watched for files named like the table, so new part files
-    dropped next to it (or a folder of them) are picked up as they arrive.
+    Files and folders of part files named like the table are watched, so new
+    ones next to them or in them are picked up as they arrive, however old
+    their modification time is.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option(
-        "pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    return reader.parquet(os.path.join(data_dir, f"{name}*.parquet"))

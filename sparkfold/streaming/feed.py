@@ -34,6 +34,7 @@ from pyspark.errors import AnalysisException
 from sparkfold.functions.text import normalise_text, text_tokens
 from sparkfold.operators import text
 from sparkfold.operators.classification import probability_of_one
+from sparkfold.jobstore import qualified_path
 from sparkfold.session import shared_dir
 from sparkfold.sources import tables
 
@@ -43,7 +44,7 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def _job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(qualified_path(spark, data_dir).encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "streams", f"{job}-{digest}")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from sparkfold import jobstore
 from sparkfold.functions.text import clean_text
 from sparkfold.operators import metrics
 from sparkfold.plans import churn, churn_model, tweets
@@ -144,14 +146,26 @@ def test_churn_score_by_segment(spark, sf001):
     assert all(0 <= r[c] <= 1 for r in rows for c in ("mean_probability", "churn_rate", "predicted_rate"))
 
 
-def test_forest_beats_the_majority_rate_at_scale(spark):
-    import os
-    big = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    job = churn_model.churn_forest_job(spark, big).first()
+@pytest.mark.parametrize("partitions", ["3", "16"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_forest_keeps_up_with_the_majority_rate(spark, monkeypatch, folder, partitions):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    monkeypatch.setattr(jobstore, "_RESULTS", {})
+    try:
+        job = churn_model.churn_forest_job(spark, data_dir).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     majority = max(job["tp"] + job["fn"], job["fp"] + job["tn"]) / job["total"]
     assert job["accuracy"] >= majority - 0.02
+
+
+def test_forest_is_tested_on_three_tenths(spark):
+    big = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    total = churn_model.churn_forest_job(spark, big).first()["total"]
     cleaned = churn.subscriber_clean(spark, big).where("Churn IS NOT NULL").count()
-    assert abs(job["total"] / cleaned - 0.3) <= 0.01
+    assert abs(total / cleaned - 0.3) <= 0.01
 
 
 def test_text_models_rank_held_out_tweets(spark, small):

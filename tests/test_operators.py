@@ -174,7 +174,7 @@ def test_relational_helpers(spark):
     out = relational.project(df, "`car id` AS id", "cast(`model year` AS double) AS year")
     assert out.dtypes == [("id", "int"), ("year", "double")]
     assert relational.filter_rows(out, "year > 75", F.col("id") == 2).count() == 1
-    q = relational.sql_query(spark, "SELECT count(*) AS n FROM cars WHERE `model year` = 70", cars=df)
+    q = relational.sql_query(spark, "SELECT count(*) AS n FROM {cars} WHERE `model year` = 70", cars=df)
     assert q.first()["n"] == 1
 
 
@@ -237,3 +237,34 @@ def test_decimal_parsing_against_python(spark):
     got = {r["i"]: r["v"] for r in df.select("i", parse_decimal("t").alias("v")).collect()}
     assert all(got[i] == expected(t) for i, t in enumerate(texts)), [
         (t, got[i], expected(t)) for i, t in enumerate(texts) if got[i] != expected(t)][:5]
+
+
+def test_query_leaves_the_callers_views(spark):
+    spark.range(3).createOrReplaceTempView("churn")
+    relational.sql_query(spark, "SELECT * FROM {churn}", churn=spark.range(7)).collect()
+    assert spark.table("churn").count() == 3
+    spark.catalog.dropTempView("churn")
+
+
+def test_crosstab_of_many_classes(spark):
+    rows = spark.range(12_000).selectExpr("cast(id AS string) AS c", "id % 2 AS v")
+    found = profiling.crosstab_long(rows, "c", ["v"])
+    assert found.count() == 24_000
+    assert found.agg(F.sum("count")).first()[0] == 12_000
+
+
+def test_kmeans_reports_a_fit_that_has_not_ended(spark):
+    points = features.assembler(["x"], "features").transform(spark.range(4000).selectExpr("rand(3) AS x").repartition(16))
+    assert clustering.fit_kmeans(points, 5, 1).summary.numIter > 2
+    with pytest.raises(RuntimeError):
+        clustering.fit_kmeans(points, 5, 1, max_iter=2)
+
+
+def test_local_session_without_a_shared_folder(spark):
+    from types import SimpleNamespace
+
+    from sparkfold import session
+    bare = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default: default), sparkContext=spark.sparkContext)
+    folder = session.shared_dir(bare)
+    assert session.shared_dir(bare) == folder
+    spark.range(3).write.parquet(session.scratch_path(bare, "numbers"))

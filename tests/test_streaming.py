@@ -156,3 +156,17 @@ def test_score_drift(spark, sf0001):
     assert sum(r["tweets"] for r in rows) == _batch_feed(spark, sf0001).count()
     assert len({r["held_out_mean_probability"] for r in rows}) == 1
     assert all(0 <= r["flagged_share"] <= 1 and 0 <= r["mean_probability"] <= 1 for r in rows)
+
+
+def test_folder_tables_and_old_files_are_read(spark, sf0001, monkeypatch):
+    rows = tables.tweet_feed(spark, sf0001)
+    data_dir = tempfile.mkdtemp(prefix="feed-")
+    rows.where("id % 2 = 0").repartition(3).write.parquet(os.path.join(data_dir, "tweet_feed.parquet"))
+    first = feed.tweet_feed_tokens_stream(spark, data_dir).select("id").distinct().count()
+    assert first == rows.where("id % 2 = 0").select("id").distinct().count()
+    late = os.path.join(data_dir, "tweet_feed-late.parquet")
+    pq.write_table(rows.where("id % 2 = 1").toArrow(), late)
+    os.utime(late, (1_700_000_000, 1_700_000_000))
+    monkeypatch.chdir(tempfile.mkdtemp())
+    assert (feed.tweet_feed_tokens_stream(spark, data_dir).select("id").distinct().count()
+            == rows.select("id").distinct().count())
