@@ -6,8 +6,10 @@ words, how near they stand to an address in the second person, capitals,
 punctuation, obfuscated spellings), boosted trees turn these into a raw score,
 and isotonic regression on rows of their own turns that into a probability.
 
-Lexicon, trees and calibration use separate parts of a bounded sample of
-labelled rows; scoring reads every whole text.
+All three learn from a bounded sample of labelled rows.  Trees and calibration
+use separate rows, and both see each row through a lexicon learnt from the other
+half of the sample, as a lexicon fits its own texts too well.  Scoring reads
+every whole text with the lexicon of the whole sample.
 """
 
 from __future__ import annotations
@@ -75,33 +77,41 @@ def _entries(word: str) -> list[str]:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(entry, toxic texts, texts) of this task's rows."""
+    """(half, entry, toxic texts, texts) of this task's rows."""
     entries = WordMemo(lambda w: _entries(plain_word(w)[0]))
     texts, toxic = Counter(), Counter()
     for batch in batches:
-        for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            held = {e for w in set((text or "").split()) for e in entries[w]}
+        for half, label, text in zip(*(c.to_pylist() for c in batch.columns)):
+            held = {(half, e) for w in set((text or "").split()) for e in entries[w]}
             texts.update(held)
             if label:
                 toxic.update(held)
-    names = list(texts)
+    keys = list(texts)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(names, pa.string()), pa.array([toxic[n] for n in names], pa.int64()),
-         pa.array([texts[n] for n in names], pa.int64())], names=["entry", "toxic", "texts"])
+        [pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.string()),
+         pa.array([toxic[k] for k in keys], pa.int64()), pa.array([texts[k] for k in keys], pa.int64())],
+        names=["half", "entry", "toxic", "texts"])
 
 
-def learn_lexicon(sample: DataFrame) -> frozenset[str]:
-    """Entries that mark toxic texts in ``sample`` (text, label); bounded by the sample's size.
+def learn_lexicons(sample: DataFrame) -> list[frozenset[str]]:
+    """Entries that mark toxic texts in half 0, in half 1 and in all of ``sample`` (half, label, text).
 
-    Copies of one text count once.
+    Copies of one text count once.  The result is bounded by the sample's size.
     """
-    least = max(LEAST_TEXTS, LEAST_TEXTS_SHARE * sample.count())
-    counts = (sample.dropDuplicates(["text"]).select("text", "label")
-              .mapInArrow(_count_entries, "entry string, toxic long, texts long")
-              .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts")))
-    chosen = counts.where((F.length("entry") > 2) & (F.col("texts") >= least)
-                          & (F.col("toxic") >= LEAST_TOXIC_SHARE * F.col("texts")))
-    return frozenset(r["entry"] for r in chosen.select("entry").collect())
+    counts = (sample.dropDuplicates(["text"]).select("half", "label", "text")
+              .mapInArrow(_count_entries, "half int, entry string, toxic long, texts long")
+              .where(F.length("entry") > 2).groupBy("entry"))
+    rows = {r["half"]: r["count"] for r in sample.groupBy("half").count().collect()}
+    parts = {"first": [0], "second": [1], "whole": [0, 1]}
+
+    def marks_toxic(halves: list[int]) -> F.Column:
+        toxic, texts = (F.sum(F.when(F.col("half").isin(halves), F.col(c)).otherwise(0)) for c in ("toxic", "texts"))
+        least = max(LEAST_TEXTS, LEAST_TEXTS_SHARE * sum(rows.get(h, 0) for h in halves))
+        return (texts >= least) & (toxic >= LEAST_TOXIC_SHARE * texts)
+
+    chosen = counts.agg(*(marks_toxic(halves).alias(name) for name, halves in parts.items())).where(
+        "first or second or whole").collect()
+    return [frozenset(r["entry"] for r in chosen if r[name]) for name in parts]
 
 
 def _word_flags(lexicon: frozenset[str], word: str) -> int:
@@ -185,22 +195,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
     # Bounded by fit_rows, so it may be sent to every task.
     table = scratch_path(spark, "toxicity-sample")
+    part = F.pmod(F.xxhash64("text", F.lit(SEED)), F.lit(10)).cast("int")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id")
-     .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(10))).write.parquet(table))
+     .select("label", part.alias("part"), (part % 2).alias("half"), "text").write.parquet(table))
     sample = spark.read.parquet(table)
-    lexicon = learn_lexicon(sample.where("part < 4"))
-    rest = scratch_path(spark, "toxicity-features")
-    (sample.where("part >= 4").select("label", "part", "text")
-     .mapInArrow(partial(_featurise, lexicon), "label int, part long, features array<double>")
-     .write.parquet(rest))
-    rows = spark.read.parquet(rest).withColumn("label", F.col("label").cast("double"))
-    mean = sample.agg(F.avg("label")).first()[0] or 0.0
-    sides = rows.groupBy((F.col("part") < 8).alias("trees")).agg(F.countDistinct("label").alias("n")).collect()
+    first, second, lexicon = learn_lexicons(sample)
+    described = [sample.where(F.col("half") == half).select("label", "part", "text")
+                 .mapInArrow(partial(_featurise, other), "label int, part int, features array<double>")
+                 for half, other in ((0, second), (1, first))]
+    features = scratch_path(spark, "toxicity-features")
+    described[0].union(described[1]).write.parquet(features)
+    rows = spark.read.parquet(features).withColumn("label", F.col("label").cast("double"))
+    mean = rows.agg(F.avg("label")).first()[0] or 0.0
+    sides = rows.groupBy((F.col("part") < 6).alias("trees")).agg(F.countDistinct("label").alias("n")).collect()
     if len(sides) < 2 or min(r["n"] for r in sides) < 2:
         return ToxicityModel(lexicon, None, None, mean)
-    training = rows.where("part < 8").withColumn("features", array_to_vector("features")).coalesce(4)
+    training = rows.where("part < 6").withColumn("features", array_to_vector("features")).coalesce(4)
     trees = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=SEED).fit(training)
-    held_back = _raw_scores(trees, rows.where("part >= 8"))
+    held_back = _raw_scores(trees, rows.where("part >= 6"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="label").fit(held_back)
     return ToxicityModel(lexicon, trees, calibration, mean)
 
