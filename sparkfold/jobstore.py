@@ -66,6 +66,14 @@ def durable_dir(spark: SparkSession, name: str, key: Hashable) -> str:
     return os.path.join(shared_dir(spark), "models", f"{name}-{digest}")
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the folders in ``folder``; none if it does not exist."""
+    p, fs = _hadoop_path(spark, folder)
+    if not fs.exists(p):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
+
+
 def completed_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first finished attempt below ``folder``, or None.
 
@@ -73,13 +81,10 @@ def completed_attempt(spark: SparkSession, folder: str) -> str | None:
     last, so an attempt a failed run left behind is never read and never
     needs deleting.
     """
-    p, fs = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return None
-    names = sorted(str(st.getPath().getName()) for st in fs.listStatus(p) if st.isDirectory())
-    for name in names:
+    for name in subfolders(spark, folder):
         attempt = os.path.join(folder, name)
-        if name.startswith("attempt-") and fs.exists(_hadoop_path(spark, os.path.join(attempt, "_COMPLETE"))[0]):
+        p, fs = _hadoop_path(spark, os.path.join(attempt, "_COMPLETE"))
+        if name.startswith("attempt-") and fs.exists(p):
             return attempt
     return None
 

@@ -29,12 +29,11 @@ from pyspark.ml.feature import IDFModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from sparkfold.functions.text import normalise_text, text_tokens
 from sparkfold.operators import text
 from sparkfold.operators.classification import probability_of_one
-from sparkfold.jobstore import qualified_path
+from sparkfold.jobstore import completed_attempt, mark_complete, new_attempt, qualified_path, subfolders
 from sparkfold.session import shared_dir
 from sparkfold.sources import tables
 
@@ -154,8 +153,6 @@ def tweet_feed_scoring_stream(spark: SparkSession, data_dir: str,
 COPY_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()), T.StructField("copies", T.LongType()),
     T.StructField("first_seen", T.TimestampType()), T.StructField("last_seen", T.TimestampType())])
-CHANGES_SCHEMA = T.StructType(COPY_SCHEMA.fields + [T.StructField("batch", T.LongType()),
-                                                    T.StructField("attempt", T.StringType())])
 
 
 def _batch_writer(out: str):
@@ -171,64 +168,79 @@ def _batch_writer(out: str):
     return write
 
 
+def _run_update(spark: SparkSession, df: DataFrame, base: str, schema: T.StructType) -> DataFrame:
+    """Work off the feed in update mode and return the latest row of each key, the first column.
+
+    Each micro-batch appends its changed rows under its batch id.  After the
+    run the latest rows are written as a snapshot, so the next run reads that
+    snapshot and newer batches only, however long the feed has been running.
+    """
+    changes, snapshots = os.path.join(base, "changes"), os.path.join(base, "snapshots")
+    query = (df.writeStream.outputMode("update").foreachBatch(_batch_writer(changes))
+             .option("checkpointLocation", os.path.join(base, "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    batches = subfolders(spark, changes)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    taken, snapshot = "", None
+    for name in reversed(subfolders(spark, snapshots)):
+        snapshot = completed_attempt(spark, os.path.join(snapshots, name))
+        if snapshot:
+            taken = name
+            break
+    newer = [name for name in batches if name > taken]
+    if newer:
+        logged = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        rows = (spark.read.schema(logged).option("basePath", changes)
+                .parquet(*(os.path.join(changes, name) for name in newer)).select(logged.names))
+        if snapshot:
+            rows = rows.union(spark.read.schema(schema).parquet(snapshot).withColumn("batch", F.lit(-1)))
+        key, *values = schema.names
+        latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(key, "v.*")
+        snapshot = new_attempt(os.path.join(snapshots, newer[-1]))
+        latest.write.parquet(snapshot)
+        mark_complete(spark, snapshot)
+    return spark.read.schema(schema).parquet(snapshot)
+
+
 def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str,
                                   dedupe_within: str | None = None) -> DataFrame:
     """Running copies of each normalised feed text held by two or more ids.
 
-    The stream keeps one running row per text in state (update mode); each
-    micro-batch appends its changed rows to the output under its batch id
-    (a replayed batch adds an identical attempt).  The result is the latest
-    row of each text, which one grouped aggregate reads back.
+    The stream keeps one running row per text in state.  Counts never fall, so
+    only texts that have reached two copies leave it.
     """
-    base = _job_dir(spark, _job_name("feed-copy-counts", dedupe_within), data_dir)
-    out, checkpoint = os.path.join(base, "changes"), os.path.join(base, "checkpoint")
+    base = _job_dir(spark, _job_name("feed-repeated-texts", dedupe_within), data_dir)
     counts = (arriving_tweets(spark, data_dir, dedupe_within)
               .select("id", "created_at", normalise_text("tweet").alias("text"))
               .where(F.col("text") != "")
               .groupBy("text")
               .agg(F.count(F.lit(1)).alias("copies"), F.min("created_at").alias("first_seen"),
-                   F.max("created_at").alias("last_seen")))
-    query = (counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    try:
-        changes = spark.read.schema(CHANGES_SCHEMA).parquet(out)
-    except AnalysisException:
-        # No batch has run yet: the feed held no rows.
-        return spark.createDataFrame([], COPY_SCHEMA)
-    latest = changes.groupBy("text").agg(
-        F.max_by(F.struct("copies", "first_seen", "last_seen"), F.col("batch")).alias("v"))
-    return latest.select("text", "v.copies", "v.first_seen", "v.last_seen").where(
-        F.col("copies") >= 2)
+                   F.max("created_at").alias("last_seen"))
+              .where(F.col("copies") >= 2))
+    return _run_update(spark, counts, base, COPY_SCHEMA)
 
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("tweets", T.LongType()), T.StructField("flagged", T.LongType()),
     T.StructField("mean_probability", T.DoubleType())])
-HOURLY_CHANGES = T.StructType(HOURLY_SCHEMA.fields + [T.StructField("batch", T.LongType()),
-                                                      T.StructField("attempt", T.StringType())])
 
 
 def tweet_feed_hourly_flags_stream(spark: SparkSession, data_dir: str,
-                                   lateness: str = "4 days") -> DataFrame:
+                                   dedupe_within: str | None = None) -> DataFrame:
     """Per hour of posting: feed tweets scored, how many the tuned model flags, mean score.
 
-    An event-time aggregation: tweets are grouped by the hour of created_at,
-    with a watermark of ``lateness`` behind the latest posting time seen.
-    Rows arriving within it update their hour; the state of hours older than
-    the watermark is dropped, so the state stays bounded however long the
-    feed runs.  Redelivered ids are dropped within the same horizon.  Each
-    micro-batch writes the hours it changed under its batch id; the result
-    is the latest row of every hour.
+    State holds one row per hour, so hours stay open and a tweet that arrives
+    late, by whatever time, still counts.  With ``dedupe_within`` the watermark
+    bounds the state and drops tweets that arrive later than that.
     """
     from sparkfold.plans import tweets
     model_path = tweets.tuned(spark, data_dir, "tfidf").model_path
     model = PipelineModel.load(model_path)
-    job = f"feed-hourly-flags-{_model_tag(model_path)}-{lateness.replace(' ', '')}"
-    base = _job_dir(spark, job, data_dir)
-    out, checkpoint = os.path.join(base, "changes"), os.path.join(base, "checkpoint")
-    feed = arriving_tweets(spark, data_dir, lateness).select(
+    job = _job_name(f"feed-flags-by-hour-{_model_tag(model_path)}", dedupe_within)
+    feed = arriving_tweets(spark, data_dir, dedupe_within).select(
         "id", "created_at", text_tokens("tweet").alias("tokens"))
     scored = score_stream(feed, model).select(
         "created_at", probability_of_one().alias("probability"),
@@ -239,17 +251,7 @@ def tweet_feed_hourly_flags_stream(spark: SparkSession, data_dir: str,
                    F.avg("probability").alias("mean_probability"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "tweets", "flagged", "mean_probability"))
-    query = (hourly.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    try:
-        changes = spark.read.schema(HOURLY_CHANGES).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    latest = changes.groupBy("window_start").agg(F.max_by(
-        F.struct("window_end", "tweets", "flagged", "mean_probability"), F.col("batch")).alias("v"))
-    return latest.select("window_start", "v.window_end", "v.tweets", "v.flagged",
-                         "v.mean_probability")
+    return _run_update(spark, hourly, _job_dir(spark, job, data_dir), HOURLY_SCHEMA)
 
 
 def tweet_feed_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

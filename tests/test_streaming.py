@@ -170,3 +170,25 @@ def test_folder_tables_and_old_files_are_read(spark, sf0001, monkeypatch):
     monkeypatch.chdir(tempfile.mkdtemp())
     assert (feed.tweet_feed_tokens_stream(spark, data_dir).select("id").distinct().count()
             == rows.select("id").distinct().count())
+
+
+def test_late_rows_count_and_old_batches_are_not_read_again(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    pq.write_table(pq.read_table(os.path.join(sf0001, "tweets.parquet")), os.path.join(folder, "tweets.parquet"))
+
+    # Made-up feed: five copies of one text, the last posted 30 days before the others.
+    def arrive(name, ids, day):
+        rows = spark.range(*ids).select("id", F.lit(f"{day} 10:00:00").cast("timestamp").alias("created_at"),
+                                        F.lit("same words again").alias("tweet"))
+        pq.write_table(rows.toArrow(), os.path.join(folder, f"tweet_feed_{name}.parquet"))
+
+    arrive("a", (0, 4), "2026-03-31")
+    assert [r.copies for r in feed.tweet_feed_copy_counts_stream(spark, folder).collect()] == [4]
+    assert [r.tweets for r in feed.tweet_feed_hourly_flags_stream(spark, folder).collect()] == [4]
+    arrive("b", (4, 5), "2026-03-01")
+    copies = feed.tweet_feed_copy_counts_stream(spark, folder)
+    assert [r.copies for r in copies.collect()] == [5]
+    assert sorted(r.tweets for r in feed.tweet_feed_hourly_flags_stream(spark, folder).collect()) == [1, 4]
+    # The result is one snapshot, which a run without new rows reads as it is.
+    assert {os.path.dirname(f) for f in copies.inputFiles()} == {
+        os.path.dirname(f) for f in feed.tweet_feed_copy_counts_stream(spark, folder).inputFiles()}
