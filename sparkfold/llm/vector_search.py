@@ -4,8 +4,8 @@ Each vector is rotated at random and kept as the signs of its coordinates,
 packed into bits, with two scalars: its length and the inner product of its
 direction with its own code.  From these the inner product with a query is
 estimated without the vector, and the rotation bounds the estimate's error.
-Only vectors whose upper bound reaches the query's current k-th best lower
-bound are computed exactly, in double precision.
+The k best estimates are computed exactly, in double precision, and after them
+only vectors whose upper bound reaches the worst of those k scores.
 
 Queries and vectors are laid out in blocks: every block of queries meets every
 block of vectors in some task, which keeps its k best per query.
@@ -70,6 +70,11 @@ def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
+def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products; einsum sums each row alike, whatever else is there, so scores repeat exactly."""
+    return np.einsum("ij,j->i", vectors, query)
+
+
 def _search_block(k: int, size: int, left: pa.Table, right: pa.Table) -> pa.Table:
     """The k best vectors of one block for each query of one block."""
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -84,14 +89,13 @@ def _search_block(k: int, size: int, left: pa.Table, right: pa.Table) -> pa.Tabl
         at = i % QUERIES_AT_ONCE
         if at == 0:
             estimates, bounds = codes.estimate(queries[i:i + QUERIES_AT_ONCE], turn)
-        other = vector_ids != query
-        low, high = estimates[at] - bounds[at], estimates[at] + bounds[at]
-        lows = low[other]
-        if len(lows) > k:
-            other &= high >= np.partition(lows, len(lows) - k)[len(lows) - k]
-        chosen = np.flatnonzero(other)
-        # einsum sums each row alike, whatever else is in the block, so scores repeat exactly.
-        scores = np.einsum("ij,j->i", vectors[chosen], queries[i])
+        chosen = np.flatnonzero(vector_ids != query)
+        if len(chosen) > k:
+            guesses = estimates[at][chosen]
+            likely = chosen[np.argpartition(guesses, len(chosen) - k)[len(chosen) - k:]]
+            floor = _products(vectors[likely], queries[i]).min()
+            chosen = np.union1d(likely, chosen[guesses + bounds[at][chosen] >= floor])
+        scores = _products(vectors[chosen], queries[i])
         best = np.lexsort((vector_ids[chosen], -scores))[:k]
         out.append((np.full(len(best), query), vector_ids[chosen][best], scores[best]))
     return pa.table([np.concatenate(c) for c in zip(*out)], schema=schema)
