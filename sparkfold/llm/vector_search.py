@@ -4,8 +4,8 @@ Each vector is rotated at random and kept as the signs of its coordinates,
 packed into bits, with two scalars: its length and the inner product of its
 direction with its own code.  From these the inner product with a query is
 estimated without the vector, and the rotation bounds the estimate's error.
-The k best estimates are computed exactly, in double precision, and after them
-only vectors whose upper bound reaches the worst of those k scores.
+The best estimates are computed exactly, in double precision, and after them
+only vectors whose upper bound reaches the k-th best score among those.
 
 Queries and vectors are laid out in blocks: every block of queries meets every
 block of vectors in some task, which keeps its k best per query.
@@ -27,10 +27,12 @@ NEIGHBOURS = 20
 QUERY_STEP = 20
 ROTATION_SEED = 7
 # Rows of vectors and of queries that meet in one task.
-VECTORS_PER_BLOCK = 16384
+VECTORS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 8192
 # Queries whose estimates a task holds at once.
 QUERIES_AT_ONCE = 256
+# So many times k best estimates are scored first, to learn which score the others must reach.
+GUESSES = 8
 # The estimate's error is about normal; beyond so many standard deviations a vector is not reranked.
 ERROR_DEVIATIONS = 4.0
 
@@ -70,9 +72,13 @@ def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+def _products(vectors: np.ndarray, chosen: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Inner products; einsum sums each row alike, whatever else is there, so scores repeat exactly."""
-    return np.einsum("ij,j->i", vectors, query)
+    return np.einsum("ij,j->i", vectors.take(chosen, axis=0), query)
+
+
+def _kth_best(scores: np.ndarray, k: int) -> float:
+    return np.partition(scores, -k)[-k]
 
 
 def _search_block(k: int, size: int, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -90,12 +96,18 @@ def _search_block(k: int, size: int, left: pa.Table, right: pa.Table) -> pa.Tabl
         if at == 0:
             estimates, bounds = codes.estimate(queries[i:i + QUERIES_AT_ONCE], turn)
         chosen = np.flatnonzero(vector_ids != query)
-        if len(chosen) > k:
+        if len(chosen) > GUESSES * k:
             guesses = estimates[at][chosen]
-            likely = chosen[np.argpartition(guesses, len(chosen) - k)[len(chosen) - k:]]
-            floor = _products(vectors[likely], queries[i]).min()
-            chosen = np.union1d(likely, chosen[guesses + bounds[at][chosen] >= floor])
-        scores = _products(vectors[chosen], queries[i])
+            likely = chosen[np.argpartition(guesses, -GUESSES * k)[-GUESSES * k:]]
+            floor = _kth_best(_products(vectors, likely, queries[i]), k)
+            reaching = np.zeros(len(vector_ids), dtype=bool)
+            reaching[chosen] = guesses + bounds[at][chosen] >= floor
+            reaching[likely] = True
+            chosen = np.flatnonzero(reaching)
+        scores = _products(vectors, chosen, queries[i])
+        if len(chosen) > k:
+            top = scores >= _kth_best(scores, k)
+            chosen, scores = chosen[top], scores[top]
         best = np.lexsort((vector_ids[chosen], -scores))[:k]
         out.append((np.full(len(best), query), vector_ids[chosen][best], scores[best]))
     return pa.table([np.concatenate(c) for c in zip(*out)], schema=schema)
