@@ -17,6 +17,9 @@ from sparkfold.llm.bpe import tokenizer_file
 from sparkfold.session import scratch_path
 from sparkfold.sources.tables import read_table
 
+# Stands for a missing doc_id in joins.
+NO_ID = 2 ** 63 - 1
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text is not scored as toxic; texts that are null or empty stay."""
@@ -30,20 +33,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates, once.
+    """The document with the smallest id of each group of near-duplicates.
 
-    Rows without a doc_id go, as later stages could not tell them apart.
+    Rows that repeat both doc_id and text stay once.  Different texts of one
+    doc_id are one document, which stays or goes as a whole; rows without a
+    doc_id are linked with nothing and stay.
     """
-    groups = ngram_join.near_duplicates(docs)
-    firsts = groups.where(F.col("component_id") == F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    copies = ngram_join.near_duplicates(docs).where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without word sequences of earlier ones; those that lose every word go."""
-    kept = substring_dedup.remove_repeated_windows(docs, keep_layout=True)
-    kept = kept.where("n_removed < n_words or n_words = 0").select("doc_id", F.col("kept").alias("text"))
-    return _with_length(docs.drop("text").join(kept, "doc_id"), docs.columns)
+    # A row is known by its id and a hash of its text; one that is there twice comes back twice.
+    row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id")
+    kept = (substring_dedup.remove_repeated_windows(docs, keep_layout=True)
+            .where("n_removed < n_words or n_words = 0")
+            .select(row_id, F.col("text_id").alias("_text_id"), F.col("kept").alias("_kept"))
+            .dropDuplicates(["_id", "_text_id"]))
+    others = docs.select("*", row_id, F.xxhash64("text").alias("_text_id")).drop("text")
+    joined = others.join(kept, ["_id", "_text_id"])
+    return _with_length(joined.withColumn("text", F.col("_kept")), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

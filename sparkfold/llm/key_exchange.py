@@ -1,6 +1,6 @@
 """Asking all other groups of documents about a group's keys.
 
-Documents are dealt into groups by a hash of their id.  A group sends its
+Documents are dealt into groups by a hash of id and text.  A group sends its
 distinct keys, sorted and cut into blocks by their leading bits; whoever gets a
 block sees that part of every group's keys and answers one bit a key.  A key
 that many documents share is sent once a group, so a very frequent key cannot
@@ -30,11 +30,14 @@ ARROW_ANSWERS = pa.schema([("grp", pa.int64()), ("block", pa.int32()), ("level",
 
 
 def in_groups(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text, grp) with groups of about GROUP_BYTES of text, and the number of blocks for their keys."""
+    """(doc_id, text, text_id, grp) and the number of blocks for the keys; a group has about GROUP_BYTES of text.
+
+    ``text_id`` is a hash of the text, which tells rows of one doc_id apart.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                       F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(groups)).alias("grp"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"),
+                       F.pmod(F.xxhash64(F.col("doc_id").cast("long"), "text"), F.lit(groups)).alias("grp"))
     return rows, size // BLOCK_BYTES + 1
 
 

@@ -91,10 +91,14 @@ def _base_places(words: list[bytes], phrases: list[tuple[list[bytes], str]]) ->
     return found
 
 
-def _find_places(vocabulary: dict[bytes, int], phrases: list[tuple[list[bytes], str]],
+def _telling_words(phrases: list[str]) -> bytes:
+    """A pattern that every text with one of the phrases matches: each phrase's longest word."""
+    return b"|".join(sorted({max(notice_words(p), key=len) for p in phrases}))
+
+
+def _find_places(vocabulary: dict[bytes, int], phrases: list[tuple[list[bytes], str]], telling_words: bytes,
                  batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # A text without these words holds no notice: every notice and phrase has one of them.
-    telling = re.compile(rb"licen[sc]e|granted|permitted|reserved|public|cc")
+    telling = re.compile(telling_words)
     for batch in batches:
         rows = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -185,9 +189,10 @@ def scan_licences(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES
     spark = docs.sparkSession
     vocabulary = _vocabulary([*notices, *((label, phrase, phrase) for phrase, label in base_phrases)])
     phrases = [(notice_words(phrase), label) for phrase, label in base_phrases]
+    telling = _telling_words([phrase for _, _, phrase in notices] + [phrase for phrase, _ in base_phrases])
     table = scratch_path(spark, "licence-words")
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-     .mapInArrow(partial(_find_places, vocabulary, phrases), PLACES).write.parquet(table))
+     .mapInArrow(partial(_find_places, vocabulary, phrases, telling), PLACES).write.parquet(table))
     places = spark.read.schema(PLACES).parquet(table)
     # One row per word of the notices' vocabulary at most.
     counts = (places.select(F.explode(F.array_distinct("word_ids")).alias("word"))

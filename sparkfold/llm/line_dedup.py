@@ -35,22 +35,24 @@ def _doubled(names: Column, length: int, target: int) -> Column:
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
-    """(doc_id, gone): the places, from 0, of the lines in later copies of repeated runs.
+    """(doc_id, text_id, gone): the places, from 0, of the lines in later copies of repeated runs.
 
+    ``text_id`` is a hash of the text, which tells rows of one doc_id apart.
     Lines without a word are passed over: they neither join nor break a run.
     """
-    lines = docs.select("doc_id", F.filter(
+    row = ["doc_id", "text_id"]
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.filter(
         F.transform(F.split("text", "\n"), lambda line, i: F.when(
             line.rlike(r"\S"), F.struct(i.alias("at"), F.xxhash64(line).alias("id")))),
         lambda x: x.isNotNull()).alias("lines")).where(F.size("lines") >= run_lines)
-    runs = lines.select("doc_id", F.col("lines.at").alias("places"), F.posexplode(
+    runs = lines.select(*row, F.col("lines.at").alias("places"), F.posexplode(
         _doubled(F.col("lines.id"), 1, run_lines)).alias("start", "name")).select(
-        "doc_id", "name", F.slice("places", F.col("start") + 1, run_lines).alias("places"))
+        *row, "name", F.slice("places", F.col("start") + 1, run_lines).alias("places"))
     # One row per name and task is shuffled, so a run that a third of all texts hold is no hot key.
-    first = (runs.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "places")).alias("first"))
+    first = (runs.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct(*row, "places")).alias("first"))
              .where(F.col("copies") > 1).select("name", "first"))
-    later = runs.join(first, "name").where(F.struct("doc_id", "places") != F.col("first"))
-    return later.select("doc_id", F.explode("places").alias("place")).groupBy("doc_id").agg(
+    later = runs.join(first, "name").where(F.struct(*row, "places") != F.col("first"))
+    return later.select(*row, F.explode("places").alias("place")).groupBy(*row).agg(
         F.collect_set("place").alias("gone"))
 
 
@@ -58,17 +60,18 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFr
     """``docs`` without later copies of runs of ``run_lines`` or more lines; adds n_lines and n_removed.
 
     The copy in the smallest doc_id, and there the first, stays.  A null text
-    stays null and has no lines; a null doc_id is left as it is.  Rows that
-    repeat a doc_id are cut alike.  All other columns are kept, but for any
-    named n_lines or n_removed, and an empty
-    table gives an empty result.
+    stays null and has no lines; a null doc_id is left as it is.  Rows
+    that repeat both doc_id and text count as one and are cut alike; other rows
+    of one doc_id are texts of their own.  All other columns are kept, but for
+    any named n_lines or n_removed, and an empty table gives an empty result.
     """
     gone = repeated_lines(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text"), run_lines)
-    gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("gone").alias("_gone"))
+    gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_id").alias("_gone_text"), F.col("gone").alias("_gone"))
     lines = F.split("text", "\n")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"),
                        lambda i: F.get("_lines", i))
-    joined = docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left").withColumn("_lines", lines)
+    joined = docs.join(gone, (docs["doc_id"] == gone["_gone_id"]) & (F.xxhash64(docs["text"]) == gone["_gone_text"]),
+                       "left").withColumn("_lines", lines)
     return joined.select(
         *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
           if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_removed")],

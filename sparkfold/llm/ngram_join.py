@@ -263,13 +263,18 @@ def near_duplicates(docs: DataFrame, words: int = GRAM_WORDS, percent: int = SIM
         lambda texts, given: describe(texts, given), SETS).write.parquet(table)
     sets = spark.read.schema(SETS).parquet(table)
     # Equal sets are one class, known by its smallest document.
-    classes = (sets.where("print is not null").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("head")))
+    linkable = sets.where("print is not null")
+    classes = linkable.groupBy("print", "n_shingles").agg(F.min("doc_id").alias("head"))
     of_heads = scratch_path(spark, "distinct-sets")
-    sets.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").write.parquet(of_heads)
-    components = connected_components(_links(spark.read.schema(SETS).parquet(of_heads), percent))
-    return (sets.select("doc_id", "n_shingles", "print").join(classes, ["print", "n_shingles"], "left")
-            .join(components, F.col("head") == F.col("id"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "head", "doc_id").alias("component_id")))
+    linkable.join(classes.select(F.col("head").alias("doc_id")), "doc_id", "left_semi").write.parquet(of_heads)
+    found = (sets.select("doc_id", "n_shingles", "print").join(classes, ["print", "n_shingles"], "left")
+             .select("doc_id", "n_shingles", F.coalesce("head", "doc_id").alias("head")))
+    # Different texts of one doc_id may belong to different classes, which the doc_id then links.
+    several = found.groupBy("doc_id").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high")
+    by_id = found.join(several, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("head").alias("b"))
+    components = connected_components(_links(spark.read.schema(SETS).parquet(of_heads), percent).unionByName(by_id))
+    return found.join(components, F.col("head") == F.col("id"), "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "head").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,9 +80,9 @@ def _ask(steps: list[int], done: int, length: int, blocks: int, key: tuple, docs
                                  candidates.documents()[first] if words == length else None)
 
 
-RESULT = "doc_id long, n_words long, n_removed long, kept string"
+RESULT = "doc_id long, n_words long, n_removed long, kept string, text_id long"
 ARROW_RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
-                          ("kept", pa.string())])
+                          ("kept", pa.string()), ("text_id", pa.int64())])
 
 
 def _remove(steps: list[int], length: int, keep_layout: bool, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -97,25 +97,30 @@ def _remove(steps: list[int], length: int, keep_layout: bool, docs: pa.Table, an
         earlier = found[length][at] | (own[first][at] < own)
         gone = windows.covered(candidates.starts[earlier], length, len(candidates.ids))
     removed = np.r_[0, np.cumsum(gone)][edges]
+    missing = corpus.rows["text"].is_null().to_pylist()
     kept = []
     for i in range(len(corpus.doc_ids)):
         text = corpus.text(i)
-        if removed[i + 1] > removed[i]:
+        if missing[i] and keep_layout:
+            text = None
+        elif removed[i + 1] > removed[i]:
             text = b" ".join([w for w, g in zip(text.split(), gone[edges[i]:edges[i + 1]].tolist()) if not g])
         elif not keep_layout:
             text = b" ".join(text.split())
         kept.append(text)
     return pa.table([corpus.rows["doc_id"], pa.array(np.diff(edges), pa.int64()), pa.array(np.diff(removed), pa.int64()),
-                     pa.array(kept, pa.binary()).cast(pa.string())], schema=ARROW_RESULT)
+                     pa.array(kept, pa.binary()).cast(pa.string()), corpus.rows["text_id"]], schema=ARROW_RESULT)
 
 
 def remove_repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, keep_layout: bool = False) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept): texts without the windows that a smaller doc_id has too.
+    """(doc_id, n_words, n_removed, kept, text_id): texts without the windows that a smaller doc_id has too.
 
     Words are separated by ASCII white space.  A word goes if it lies in a
     window of ``length`` words whose sequence also starts in a document with a
     smaller doc_id, judged on the texts as given; ``kept`` joins the others by
-    one space; with ``keep_layout`` texts that lose nothing stay as they are.  A null text has no words.  Rows that repeat a doc_id do not
+    one space; with ``keep_layout`` texts that lose nothing stay as they are.
+    ``text_id`` is the xxhash64 of the text as given, which tells rows of one
+    doc_id apart.  A null text has no words.  Rows that repeat a doc_id do not
     remove each other's words, a null doc_id counts as larger than all others,
     other columns are ignored, and an empty table gives an empty result.
     """

@@ -67,8 +67,8 @@ class Corpus:
 
     @classmethod
     def of(cls, table: pa.Table) -> "Corpus":
-        """``table`` has doc_id and text; a null text counts as empty."""
-        table = table.select(["doc_id", "text"])
+        """``table`` has doc_id, text and text_id; a null text counts as empty."""
+        table = table.select(["doc_id", "text", "text_id"])
         table = table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
         texts = pc.fill_null(table["text"], "").cast(pa.large_binary()).combine_chunks()
         if isinstance(texts, pa.ChunkedArray):

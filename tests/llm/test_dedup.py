@@ -32,7 +32,7 @@ def test_substring_dedup(docs, no_docs, rows):
         expected = [(d, len(w), sum(g), b" ".join(x for x, y in zip(w, g) if not y).decode())
                     for (d, w), g in zip(split, removed(split, length))]
         found = substring_dedup.remove_repeated_windows(docs, length).collect()
-        assert Counter(map(tuple, found)) == Counter(expected)
+        assert Counter(tuple(r)[:4] for r in found) == Counter(expected)
     assert substring_dedup.remove_repeated_windows(no_docs).count() == 0
 
 
@@ -67,6 +67,14 @@ def test_near_duplicates(docs, no_docs, rows):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_of_one_id_share_their_links(spark):
+    a, b, c = (" ".join(f"{name}{n}" for n in range(30)) for name in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, None), (3, b + " more"), (4, c), (4, "few words"), (None, a), (None, a)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, found)) == Counter([(1, 26, 1), (2, 26, 1), (2, 26, 1), (2, 0, 1), (3, 27, 1), (4, 26, 4),
+                                                  (4, 1, 4), (None, 26, None), (None, 26, None)])
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 2), (5, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 10) for i in range(10, 61)} | {(2, 2), (3, 2)}
