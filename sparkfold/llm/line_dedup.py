@@ -6,7 +6,8 @@ and n lines further on.  Suffixes with one name share at least that many lines,
 which is what an interval of the suffix array with that common prefix holds.
 Of each interval the first suffix stays and the shared lines of the others go;
 overlapping intervals together delete whole maximal runs.  Doubling stops at
-the shortest run that counts, as longer runs consist of such runs.
+the shortest run that counts, as longer runs consist of such runs.  Short lines
+repeat by chance, so they only count in runs; a long line is a run by itself.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from sparkfold.sources.tables import read_table
 
 RUN_LINES = 2
+# A line of so many words, cut at white space, counts alone; word sequences of this length count as repeated too.
+LONG_LINE_WORDS = 13
 
 
 def _joined(names: Column, step: int) -> Column:
@@ -34,7 +37,11 @@ def _doubled(names: Column, length: int, target: int) -> Column:
     return names
 
 
-def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
+def _has_words(line: Column, least: int) -> Column:
+    return line.rlike(rf"\A\s*+(?:\S++\s++){{{least - 1}}}\S")
+
+
+def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
     """(doc_id, text_id, gone): the places, from 0, of the lines in later copies of repeated runs.
 
     ``text_id`` is a hash of the text, which tells rows of one doc_id apart.
@@ -42,12 +49,15 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
     """
     row = ["doc_id", "text_id"]
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.when(
-            line.rlike(r"\S"), F.struct(i.alias("at"), F.xxhash64(line).alias("id")))),
-        lambda x: x.isNotNull()).alias("lines")).where(F.size("lines") >= run_lines)
-    runs = lines.select(*row, F.col("lines.at").alias("places"), F.posexplode(
+        F.transform(F.split("text", "\n"), lambda line, i: F.when(line.rlike(r"\S"), F.struct(
+            i.alias("at"), F.xxhash64(line).alias("id"), _has_words(line, long_line_words).alias("long")))),
+        lambda x: x.isNotNull()).alias("lines"))
+    in_runs = lines.where(F.size("lines") >= run_lines).select(*row, F.col("lines.at").alias("places"), F.posexplode(
         _doubled(F.col("lines.id"), 1, run_lines)).alias("start", "name")).select(
         *row, "name", F.slice("places", F.col("start") + 1, run_lines).alias("places"))
+    alone = lines.select(*row, F.explode(F.filter("lines", lambda x: x["long"])).alias("line")).select(
+        *row, F.col("line.id").alias("name"), F.array("line.at").alias("places"))
+    runs = in_runs.unionByName(alone) if run_lines > 1 else in_runs
     # One row per name and task is shuffled, so a run that a third of all texts hold is no hot key.
     first = (runs.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct(*row, "places")).alias("first"))
              .where(F.col("copies") > 1).select("name", "first"))
@@ -56,16 +66,20 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
         F.collect_set("place").alias("gone"))
 
 
-def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES,
+                          long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
     """``docs`` without later copies of runs of ``run_lines`` or more lines; adds n_lines and n_removed.
 
+    A line of ``long_line_words`` or more words goes wherever it repeats, alone too.
+
     The copy in the smallest doc_id, and there the first, stays.  A null text
     stays null and has no lines; a null doc_id is left as it is.  Rows
     that repeat both doc_id and text count as one and are cut alike; other rows
     of one doc_id are texts of their own.  All other columns are kept, but for
     any named n_lines or n_removed, and an empty table gives an empty result.
     """
-    gone = repeated_lines(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text"), run_lines)
+    gone = repeated_lines(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text"), run_lines,
+                          long_line_words)
     gone = gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_id").alias("_gone_text"), F.col("gone").alias("_gone"))
     lines = F.split("text", "\n")
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone"),
@@ -80,6 +94,6 @@ def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES) -> DataFr
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without repeated runs of lines."""
+    """What is left of every document without repeated runs of lines and repeated long lines."""
     kept = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))

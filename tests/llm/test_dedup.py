@@ -80,6 +80,12 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 10) for i in range(10, 61)} | {(2, 2), (3, 2)}
 
 
+def counted(places, lines, run):
+    """The places of every run of lines, and of every line of 13 or more words."""
+    return [*(places[i:i + run] for i in range(len(places) - run + 1)),
+            *([i] for i in places if len(re.findall(r"\S+", lines[i], re.ASCII)) >= 13)]
+
+
 def test_line_dedup(docs, no_docs, rows):
     texts = dict(rows)
     for run in (1, 2, 3):
@@ -87,14 +93,12 @@ def test_line_dedup(docs, no_docs, rows):
         for doc in sorted(texts):
             lines = (texts[doc] or "").split("\n")
             places[doc] = [i for i, line in enumerate(lines) if re.search(r"\S", line, re.ASCII)]
-            for i in range(len(places[doc]) - run + 1):
-                at = places[doc][i:i + run]
+            for at in counted(places[doc], lines, run):
                 first.setdefault(tuple(lines[j] for j in at), (doc, at))
         gone = defaultdict(set)
         for doc, held in places.items():
             lines = (texts[doc] or "").split("\n")
-            for i in range(len(held) - run + 1):
-                at = held[i:i + run]
+            for at in counted(held, lines, run):
                 if first[tuple(lines[j] for j in at)] != (doc, at):
                     gone[doc] |= set(at)
         found = line_dedup.remove_repeated_lines(docs, run)
@@ -105,3 +109,12 @@ def test_line_dedup(docs, no_docs, rows):
                 line for i, line in enumerate(text.split("\n")) if i not in gone[r.doc_id])
             assert (r.text, r.n_removed) == (kept, len(gone[r.doc_id]))
     assert line_dedup.remove_repeated_lines(no_docs).count() == 0
+
+
+def test_a_long_line_that_repeats_alone_goes(spark):
+    # Made-up lines: one of 13 words, one of 12.
+    long, short = " ".join(f"w{i}" for i in range(13)), " ".join(f"w{i}" for i in range(12))
+    texts = spark.createDataFrame([(1, f"a\n{long}\n{short}"), (2, f"b\n{long}\nc"), (3, long), (4, f"d\n{short}\ne"), (5, short)],
+                                  "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(texts).collect()} == {
+        1: f"a\n{long}\n{short}", 2: "b\nc", 3: "", 4: f"d\n{short}\ne", 5: short}

@@ -28,7 +28,7 @@ def test_filters_keep_clean_rows_without_an_id_of_their_own(spark, labelled):
         kept = stage(spark, docs, labelled)
         assert kept.columns == docs.columns
         expected = list(rows)
-        if name in ("near-duplicates", "substring dedup"):
+        if name in ("line dedup", "near-duplicates", "substring dedup"):
             expected.remove((6, own[5]))
         if name == "near-duplicates":
             expected.remove((2, own[2]))
