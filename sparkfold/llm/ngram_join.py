@@ -13,18 +13,28 @@ near it do both.  Texts that hold too many n-grams of their own cannot be
 similar to anything and drop out before that.
 
 All sets that meet under one pair or list are compared with the one of them
-that has the least of its own.  Whatever is not similar to it is compared with
-all others, so no link is lost, yet a large group of copies costs one
-comparison each.
+that has the least of its own, their leader.  Sets similar to it are linked
+through it, so a large group of copies costs one comparison each.  In a small
+group, whatever is not similar to the leader is compared with all others.  In a
+large one such sets only meet
+
+* sets similar to the leader if they are near enough to it themselves: the
+  distances of two sets to a third differ by no more than their own distance;
+* each other if they share a member among their first ones in an order that
+  puts the leader's members last.  These groups get leaders of their own.
+
+Comparisons run in blocks with a bounded number of sets on both sides.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm import key_exchange, windows
@@ -34,12 +44,13 @@ from sparkfold.sources.tables import read_table
 
 GRAM_WORDS = 5
 SIMILAR_PERCENT = 80
-# Sets under one leader are compared in pieces of about this many.
+# Sets are compared in pieces of about this many; groups of more are regrouped.
 PIECE_SETS = 1024
 FREQUENCIES = 1
-# How often an n-gram occurs is asked for every second one; the others count as frequent.
-ASKED = np.uint64(1)
-UNKNOWN = 255
+# So many times the sets that miss their leader get new groups; then they are compared with each other.
+REGROUPINGS = 3
+# Large groups are cut into pieces of sets whose sizes differ by this factor at most.
+SIZE_STEP = 1.02
 # Shuffling one key costs about as much as scanning so many entries of an inverted list.
 ENTRIES_PER_KEY = 2
 
@@ -68,15 +79,13 @@ class GramSets:
         self.grams, self.owner = grams[new], owner[new]
         self.edges = np.searchsorted(self.owner, np.arange(len(self.corpus.doc_ids) + 1))
 
-    def asked(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(which n-grams are asked about, the distinct ones sorted, the place of each among them)."""
-        which = (self.grams & ASKED) == 0
-        distinct, at = np.unique(self.grams[which], return_inverse=True)
-        return which, distinct, at
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """(the group's distinct n-grams sorted, the place of each set's members among them)."""
+        return np.unique(self.grams, return_inverse=True)
 
 
 def _ask_frequencies(words: int, blocks: int, key: tuple, docs: pa.Table) -> pa.Table:
-    return key_exchange.question(key[0].as_py(), blocks, FREQUENCIES, GramSets(docs, words).asked()[1])
+    return key_exchange.question(key[0].as_py(), blocks, FREQUENCIES, GramSets(docs, words).distinct()[0])
 
 
 def count_groups(table: pa.Table) -> pa.Table:
@@ -111,19 +120,18 @@ ARROW_SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("pr
 def _describe_sets(words: int, percent: int, docs: pa.Table, answers: pa.Table) -> pa.Table:
     """Each document's set: its size, fingerprint and, if it can be similar to another, its shared members.
 
-    ``first`` holds the leading members in the common order, ``own`` counts the
-    members that no other document has, ``lists`` is the mean binary magnitude of
+    ``shared`` holds the members that other documents have too, in the common
+    order, ``first`` the leading ones, ``own`` counts the others, ``lists`` is the mean binary magnitude of
     the lengths of the leading members' lists.
     """
     sets = GramSets(docs, words)
-    which, distinct, at = sets.asked()
-    magnitude = np.full(len(sets.grams), UNKNOWN, np.uint8)
+    distinct, at = sets.distinct()
+    magnitude, alone = np.zeros(len(sets.grams), np.uint8), np.zeros(len(sets.grams), bool)
     if len(distinct):
         parts = sorted(zip(answers["block"].to_pylist(), answers["bits"].to_pylist()))
         groups = np.frombuffer(b"".join(p[1] for p in parts), np.uint8)
-        magnitude[which] = groups[at]
-        alone = np.zeros(len(sets.grams), bool)
-        alone[which] = ((groups == 1) & (np.bincount(at, minlength=len(distinct)) == 1))[at]
+        magnitude = groups[at]
+        alone = ((groups == 1) & (np.bincount(at, minlength=len(distinct)) == 1))[at]
     rows = []
     for i, doc in enumerate(sets.corpus.rows["doc_id"].to_pylist()):
         grams = sets.grams[sets.edges[i]:sets.edges[i + 1]]
@@ -138,11 +146,11 @@ def _describe_sets(words: int, percent: int, docs: pa.Table, answers: pa.Table)
             continue
         a, b = windows.mixed(grams.copy()).sum(), np.bitwise_xor.reduce(windows.mixed(grams + np.uint64(size)))
         rank = magnitude[sets.edges[i]:sets.edges[i + 1]]
+        order = np.lexsort((grams, rank, ~own))[n_own:]
         # One more than needed for lists, so that pairs find two members in common.
-        order = np.lexsort((grams, rank, ~own))[n_own:spare + 2]
-        counted = rank[order][rank[order] < UNKNOWN]
-        lists = float(counted.mean()) if len(counted) else None
-        rows.append((doc, size, a.tobytes() + b.tobytes(), n_own, lists, grams[order].tobytes(), grams[~own].tobytes()))
+        first = order[:max(spare + 2 - n_own, 0)]
+        lists = float(rank[first].mean()) if len(first) else None
+        rows.append((doc, size, a.tobytes() + b.tobytes(), n_own, lists, grams[first].tobytes(), grams[order].tobytes()))
     columns = list(zip(*rows)) if rows else [[]] * len(ARROW_SETS)
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, ARROW_SETS)], schema=ARROW_SETS)
 
@@ -168,15 +176,52 @@ def _enumerate_keys(percent: int, boundary: int, batches):
                                          names=["doc_id", "own", "keys"])
 
 
-LINKS = "leader long, doc_id long, other long, linked boolean"
-ARROW_LINKS = pa.schema([("leader", pa.int64()), ("doc_id", pa.int64()), ("other", pa.int64()), ("linked", pa.bool_())])
+LED = "leader long, doc_id long, linked boolean, near boolean, keys array<long>"
+ARROW_LED = pa.schema([("leader", pa.int64()), ("doc_id", pa.int64()), ("linked", pa.bool_()), ("near", pa.bool_()),
+                       ("keys", pa.list_(pa.int64()))])
 
 
-def _compare(percent: int, report_misses: bool, key: tuple, probes: pa.Table, members: pa.Table) -> pa.Table:
-    """Compares each probe with the members of one piece, by scanning the piece's inverted lists.
+def _compare_with_leader(percent: int, regroup: bool, key: tuple, heads: pa.Table, members: pa.Table) -> pa.Table:
+    """Whether each member of one piece is similar to the leader, or near enough to be similar to a set that is.
 
-    With ``report_misses`` every member gets a row; else only links are given, and
-    only as many as connect everything that is linked.
+    ``heads`` has the leader's set, or several if its id has several texts.  With
+    ``regroup`` the members of large groups that are not similar get new keys.
+    """
+    leader = key[0].as_py()
+    members = members.filter(pc.not_equal(members["doc_id"], leader))
+    if not heads.num_rows or not members.num_rows:
+        return ARROW_LED.empty_table()
+    sizes, own = members["n_shingles"].to_numpy(), members["own"].to_numpy()
+    held = [np.frombuffer(m, np.uint64) for m in members["shared"].to_pylist()]
+    edges = np.r_[0, np.cumsum([len(h) for h in held])]
+    grams, owner = np.concatenate(held), np.repeat(np.arange(len(held)), np.diff(edges))
+    linked, near, in_leader = np.zeros(len(held), bool), np.zeros(len(held), bool), np.zeros(len(grams), bool)
+    for size, shared in zip(heads["n_shingles"].to_pylist(), heads["shared"].to_pylist()):
+        inside = np.isin(grams, np.frombuffer(shared, np.uint64))
+        common = np.bincount(owner[inside], minlength=len(held))
+        union = sizes + size - common
+        linked |= 100 * common >= percent * union
+        near |= 100 * common >= (2 * percent - 100) * union
+        in_leader |= inside
+    keys: list[np.ndarray | None] = [None] * len(held)
+    if regroup and heads["pieces"][0].as_py() > 1:
+        salt = windows.mixed(np.array([leader], np.int64).view(np.uint64) + np.uint64(1))
+        for i in np.flatnonzero(~linked):
+            inside = in_leader[edges[i]:edges[i + 1]]
+            first = np.concatenate([held[i][~inside], held[i][inside]])[:sizes[i] - needed(int(sizes[i]), percent) + 1 - own[i]]
+            keys[i] = windows.mixed(first * np.uint64(3) + salt).view(np.int64)
+    return pa.table([pa.array([leader] * len(held), pa.int64()), members["doc_id"], pa.array(linked), pa.array(near),
+                     pa.array(keys, pa.list_(pa.int64()))], schema=ARROW_LED)
+
+
+LINKS = "a long, b long"
+ARROW_LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def _compare(percent: int, probes: pa.Table, members: pa.Table) -> pa.Table:
+    """Compares each probe with the members of one block, by scanning the block's inverted lists.
+
+    Only as many links are given as connect everything that is linked.
     """
     rows = []
     if probes.num_rows and members.num_rows:
@@ -185,7 +230,7 @@ def _compare(percent: int, report_misses: bool, key: tuple, probes: pa.Table, me
         grams, owner = np.concatenate(held), np.repeat(np.arange(len(ids)), [len(h) for h in held])
         order = np.argsort(grams, kind="stable")
         grams, owner = grams[order], owner[order]
-        leader, part = key[0].as_py(), np.arange(len(ids))
+        part = np.arange(len(ids))
         for probe, size, shared in zip(*(probes[c].to_pylist() for c in ("doc_id", "n_shingles", "shared"))):
             shared = np.frombuffer(shared, np.uint64)
             a, b = np.searchsorted(grams, shared), np.searchsorted(grams, shared, side="right")
@@ -194,51 +239,99 @@ def _compare(percent: int, report_misses: bool, key: tuple, probes: pa.Table, me
             common = np.bincount(owner[places], minlength=len(ids))
             linked = 100 * common >= percent * (sizes + size - common)
             linked &= ids != probe
-            if report_misses:
-                chosen = np.flatnonzero(ids != probe)
-            else:
-                # One link to each part of the piece that earlier probes have joined; this one joins them all.
-                joined, chosen = np.unique(np.where(linked, part, -1), return_index=True)
-                joined, chosen = joined[joined >= 0], chosen[joined >= 0]
-                if len(joined) > 1:
-                    part[np.isin(part, joined)] = joined[0]
-            rows += zip([leader] * len(chosen), ids[chosen].tolist(), [probe] * len(chosen), linked[chosen].tolist())
-    columns = list(zip(*rows)) if rows else [[]] * 4
+            # One link to each part of the block that earlier probes have joined; this one joins them all.
+            joined, chosen = np.unique(np.where(linked, part, -1), return_index=True)
+            joined, chosen = joined[joined >= 0], chosen[joined >= 0]
+            if len(joined) > 1:
+                part[np.isin(part, joined)] = joined[0]
+            rows += zip(ids[chosen].tolist(), [probe] * len(chosen))
+    columns = list(zip(*rows)) if rows else [[]] * 2
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, ARROW_LINKS)], schema=ARROW_LINKS)
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b) between similar sets of ``sets``, enough to connect every pair of similar ones."""
+def _part(parts: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+
+
+def _every(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
+def _pieces(rows: Column) -> Column:
+    return F.ceil(rows / PIECE_SETS).cast("int")
+
+
+def _links_in_blocks(probes: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the ``probes`` and ``members`` (leader, doc_id, n_shingles, own) of each leader.
+
+    Members of a large group are put together by size.  A probe skips those
+    that are too large or too small for it, or have too few members that others
+    have too.
+    """
+    content = sets.select("doc_id", "n_shingles", "shared")
+    block = ["leader", "sizes"]
+    large = members.groupBy("leader").count().where(F.col("count") > PIECE_SETS).select("leader", F.lit(True).alias("large"))
+    members = members.join(large, "leader", "left").withColumn("sizes", F.when(
+        F.col("large"), F.floor(F.log("n_shingles") / math.log(SIZE_STEP))).otherwise(0).cast("int"))
+    bounds = members.groupBy(*block).agg(_pieces(F.count("*")).alias("parts"), F.min("n_shingles").alias("least"),
+                                         F.max(F.col("n_shingles") - F.col("own")).alias("most_shared"))
+    common = F.least(F.col("n_shingles") - F.col("own"), "most_shared")
+    asking = probes.join(bounds, "leader").where(
+        (100 + percent) * common >= percent * (F.col("n_shingles") + F.col("least"))).select(*block, "parts", "doc_id").distinct()
+    asked = asking.groupBy(*block, "parts").agg(_pieces(F.count("*")).alias("probe_parts"))
+    left = (asking.join(asked.drop("parts"), block).withColumn("probe_part", _part("probe_parts"))
+            .select(*block, "probe_part", _every("parts").alias("part"), "doc_id").join(content, "doc_id"))
+    right = (members.select(*block, "doc_id").distinct().join(asked, block).withColumn("part", _part("parts"))
+             .select(*block, "part", _every("probe_parts").alias("probe_part"), "doc_id").join(content, "doc_id"))
+    left = left.toDF(*left.columns)  # columns of their own, though both sides read the same sets
+    run, key = partial(_compare, percent), [*block, "part", "probe_part"]
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(lambda a, b: run(a, b), LINKS)
+
+
+def _links_of_groups(keyed: DataFrame, sets: DataFrame, percent: int, regroup: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Links between similar sets that share a key, and new keys for the sets of large groups that still need some."""
     spark = sets.sparkSession
-    lists = 2 ** (sets.agg(F.avg("lists")).first()[0] or 0)
-    boundary = light_boundary(lists, percent)
-    keyed = sets.select("doc_id", "own", "n_shingles", "first").mapInArrow(
-        partial(_enumerate_keys, percent, boundary), KEYS).select("doc_id", "own", F.explode("keys").alias("key"))
     leaders = (keyed.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("leader"), F.count("*").alias("n"))
                .where("n > 1").select("key", F.col("leader.doc_id").alias("leader")))
     table = scratch_path(spark, "leaders")
     keyed.join(leaders, "key").select("leader", "doc_id").distinct().write.parquet(table)
     under = spark.read.parquet(table)
-    pieces = under.groupBy("leader").agg(F.ceil(F.count("*") / PIECE_SETS).cast("int").alias("pieces"))
-    placed = under.join(pieces, "leader").withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("int"))
-    content = sets.select("doc_id", "n_shingles", "shared")
-    members = placed.select("leader", "piece", "doc_id").join(content, "doc_id")
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
-
-    def compare(probes: DataFrame, report_misses: bool) -> DataFrame:
-        run = partial(_compare, percent, report_misses)
-        probes = probes.toDF(*probes.columns)  # columns of their own, though both sides read the same sets
-        return probes.groupBy("leader", "piece").cogroup(members.groupBy("leader", "piece")).applyInArrow(
-            lambda key, left, right: run(key, left, right), LINKS)
-
-    heads = pieces.select("leader", every_piece, F.col("leader").alias("doc_id")).join(content, "doc_id")
-    with_leader = scratch_path(spark, "leader-links")
-    compare(heads, True).write.parquet(with_leader)
-    first = spark.read.schema(LINKS).parquet(with_leader)
-    rest = (first.where("not linked").select("leader", "doc_id").join(pieces, "leader")
-            .select("leader", every_piece, "doc_id").join(content, "doc_id"))
-    return first.where("linked").unionByName(compare(rest, False)).select(
-        F.col("doc_id").alias("a"), F.col("other").alias("b"))
+    pieces = under.groupBy("leader").agg(_pieces(F.count("*")).alias("pieces"))
+    content = sets.select("doc_id", "n_shingles", "own", "shared")
+    members = under.join(pieces, "leader").withColumn("piece", _part("pieces")).select(
+        "leader", "piece", "doc_id").join(content, "doc_id")
+    heads = pieces.select("leader", "pieces", _every("pieces").alias("piece"), F.col("leader").alias("doc_id")).join(
+        content, "doc_id")
+    heads = heads.toDF(*heads.columns)
+    run = partial(_compare_with_leader, percent, regroup)
+    table = scratch_path(spark, "leader-links")
+    heads.groupBy("leader", "piece").cogroup(members.groupBy("leader", "piece")).applyInArrow(
+        lambda key, left, right: run(key, left, right), LED).write.parquet(table)
+    led = spark.read.schema(LED).parquet(table).join(sets.select("doc_id", "n_shingles", "own"), "doc_id")
+    missed, new_keys = ~F.col("linked"), F.col("keys").isNotNull()
+    columns = ["leader", "doc_id", "n_shingles", "own"]
+    # Sets with new keys find each other by them, and here only those that are similar to the leader.
+    regrouped = led.where(new_keys).select("leader").distinct().withColumn("regrouped", F.lit(True))
+    others = led.join(regrouped, "leader", "left").where(F.col("linked") | F.col("regrouped").isNull())
+    probes = led.where(missed & (~new_keys | F.col("near")))
+    table = scratch_path(spark, "links")
+    _links_in_blocks(probes.select(columns), others.select(columns), sets, percent).unionByName(
+        led.where("linked").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))).write.parquet(table)
+    again = led.where(new_keys).select("doc_id", "own", F.explode("keys").alias("key"))
+    return spark.read.schema(LINKS).parquet(table), None if again.isEmpty() else again
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) between similar sets of ``sets``, enough to connect every pair of similar ones."""
+    lists = 2 ** (sets.agg(F.avg("lists")).first()[0] or 0)
+    boundary = light_boundary(lists, percent)
+    keyed = sets.select("doc_id", "own", "n_shingles", "first").mapInArrow(
+        partial(_enumerate_keys, percent, boundary), KEYS).select("doc_id", "own", F.explode("keys").alias("key"))
+    links, rounds = None, 0
+    while keyed is not None:
+        found, keyed = _links_of_groups(keyed, sets, percent, rounds < REGROUPINGS)
+        links, rounds = found if links is None else links.unionByName(found), rounds + 1
+    return links
 
 
 def near_duplicates(docs: DataFrame, words: int = GRAM_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:

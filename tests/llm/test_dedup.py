@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from sparkfold.llm import line_dedup, ngram_join, substring_dedup, suffix_dedup
 from sparkfold.llm.components import connected_components
 
@@ -75,6 +78,33 @@ def test_texts_of_one_id_share_their_links(spark):
                                                   (4, 1, 4), (None, 26, None), (None, 26, None)])
 
 
+def test_large_groups_of_pages_from_one_template(spark, monkeypatch):
+    # Made-up pages that share most words, some of them in near copies; groups over 8 sets count as large.
+    monkeypatch.setattr(ngram_join, "PIECE_SETS", 8)
+    pick, template, texts = random.Random(4), [f"t{i}" for i in range(200)], []
+    for i in range(90):
+        own = [f"p{i // 3 if i % 2 else i}x{k}" for k in range(pick.choice([0, 15, 30, 45, 90]))]
+        start = pick.choice([0, 0, 20, 45])
+        texts.append((i, " ".join([*template[start:], *own])))
+    sets, group = [gram_set(t) for _, t in texts], list(range(90))
+    for i in range(90):
+        for j in range(i):
+            if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = ngram_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
+def test_sets_with_too_many_ngrams_of_their_own_drop_out():
+    # Made-up pages: 70 n-grams of a template and 30 of their own.
+    table = pa.table({"doc_id": [1, 2], "text": [" ".join([*(f"t{i}" for i in range(74)), *(f"{d}o{i}" for i in range(30))])
+                                                 for d in "ab"], "text_id": [1, 2]})
+    question = ngram_join._ask_frequencies(5, 1, (pa.scalar(0),), table)
+    described = ngram_join._describe_sets(5, 80, table, ngram_join.count_groups(question))
+    assert described["own"].to_pylist() == [30, 30] and described["shared"].to_pylist() == [None, None]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(10, 60)] + [(3, 2), (5, 5)], "a long, b long")
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 10) for i in range(10, 61)} | {(2, 2), (3, 2)}
