@@ -1,9 +1,10 @@
 """Finding licence notices in texts with a positional index of their rare words.
 
-Each notice is known by the places of its words.  The words that are rarest
-over all scanned texts index it: where a text holds one, the notice must start
-so many words earlier, and places on which the rare words agree are verified
-word by word and by the notice's mandatory phrase.  Only the places of licence
+Each notice is known by the places of its words.  Of those that a text holds,
+the rarest over all scanned texts are looked up: where one stands, the notice
+must start so many words earlier, and places on which the rare words agree are
+verified word by word and by the notice's mandatory phrase.  So many are looked
+up that enough of them agree wherever enough of the notice is in place.  Only the places of licence
 words leave the texts, so counting and matching work on a small table.
 """
 
@@ -49,8 +50,7 @@ NOTICES = [
 # Phrases that alone give a text their label.
 BASE_PHRASES = [("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved")]
 
-# Of each notice so many of its rarest words are indexed; two must agree on a place (one if it has only one).
-INDEXED_WORDS = 4
+# So many of the words looked up must agree on a place (fewer if fewer make a notice).
 AGREEING_WORDS = 2
 # Least share of a notice's words that stand in their places.
 LEAST_SHARE = 0.6
@@ -118,28 +118,33 @@ def _find_places(vocabulary: dict[bytes, int], phrases: list[tuple[list[bytes],
 
 
 class NoticeIndex:
-    """Postings of the notices' rarest words: word id -> (notice, place in the notice)."""
+    """The notices' words, and the places of each notice from its rarest word to its most frequent one."""
 
     def __init__(self, notices: list[tuple[str, str, str]], vocabulary: dict[bytes, int],
                  weights: dict[int, float]):
         self.labels = [label for label, _, _ in notices]
         self.words = [[vocabulary[w] for w in notice_words(notice)] for _, notice, _ in notices]
         self.phrases = [[vocabulary[w] for w in notice_words(phrase)] for _, _, phrase in notices]
-        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self.needed = []
-        for n, words in enumerate(self.words):
-            rarest = sorted(set(words), key=lambda w: (-weights.get(w, math.inf), w))[:INDEXED_WORDS]
-            self.needed.append(min(AGREEING_WORDS, len(rarest)))
-            for place, word in enumerate(words):
-                if word in rarest:
-                    self.postings[word].append((n, place))
+        self.rarest_first = [sorted(range(len(words)), key=lambda i: (-weights.get(words[i], math.inf), words[i], i))
+                             for words in self.words]
+        # The least number of words in place that makes the notice's share.
+        self.least = [next((n for n in range(1, len(words)) if n / len(words) >= LEAST_SHARE), len(words))
+                      for words in self.words]
+        self.needed = [min(AGREEING_WORDS, least) for least in self.least]
 
     def match(self, word_ids: list[int], places: list[int]) -> dict[str, float]:
         """Label -> best share of a notice's words found in their places."""
-        votes: dict[tuple[int, int], int] = defaultdict(int)
+        stands: dict[int, list[int]] = defaultdict(list)
         for word, at in zip(word_ids, places):
-            for notice, place in self.postings.get(word, ()):
-                votes[notice, at - place] += 1
+            stands[word].append(at)
+        votes: dict[tuple[int, int], int] = defaultdict(int)
+        for notice, words in enumerate(self.words):
+            present = [i for i in self.rarest_first[notice] if words[i] in stands]
+            # At most len(present) - least of them are out of place, so the needed ones agree.
+            for place in present[:len(present) - self.least[notice] + self.needed[notice]
+                                 if len(present) >= self.least[notice] else 0]:
+                for at in stands[words[place]]:
+                    votes[notice, at - place] += 1
         found: dict[str, float] = {}
         if votes:
             held = dict(zip(places, word_ids))

@@ -76,6 +76,14 @@ def test_licences(spark, no_docs):
     assert licence_scan.scan_licences(no_docs).count() == 0
 
 
+def test_shortened_notices_are_found_where_they_are_frequent(spark):
+    # Made-up files: the notice lacks its last four words, which one file has elsewhere.
+    short = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    rows = [*((i, f"file {i}\n{short}.") for i in range(30)), (30, f"{short}; files, documentation, associated and more")]
+    found = licence_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.labels, r.score) for r in found} == {("mit", 0.8)} and len(found) == 31
+
+
 def test_neighbours_against_all_products(spark):
     vectors = np.random.default_rng(2).standard_normal((900, 24)).astype(np.float32)
     vectors[40:45] = vectors[39]
