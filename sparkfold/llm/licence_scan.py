@@ -69,10 +69,10 @@ def _vocabulary(notices: list[tuple[str, str, str]]) -> dict[bytes, int]:
 
 
 PLACES = ("doc_id long, n_words long, n_base long, first_word long, last_word long, "
-          "base_labels array<string>, word_ids array<int>, places array<int>")
+          "base_labels array<string>, vocabulary array<int>, word_ids array<int>, places array<int>")
 ARROW_PLACES = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()),
                           ("first_word", pa.int64()), ("last_word", pa.int64()),
-                          ("base_labels", pa.list_(pa.string())), ("word_ids", pa.list_(pa.int32())),
+                          ("base_labels", pa.list_(pa.string())), ("vocabulary", pa.list_(pa.int32())), ("word_ids", pa.list_(pa.int32())),
                           ("places", pa.list_(pa.int32()))])
 
 
@@ -104,6 +104,8 @@ def _find_places(vocabulary: dict[bytes, int], phrases: list[tuple[list[bytes],
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             data = (text or "").encode().lower()
             words = WORDS.findall(data)
+            # Every text counts for how rare a word is; only some can match.
+            present = [vocabulary[w] for w in vocabulary.keys() & set(words)]
             if telling.search(data):
                 base = _base_places(words, phrases)
                 held = [(vocabulary[w], i) for i, w in enumerate(words) if w in vocabulary]
@@ -111,7 +113,7 @@ def _find_places(vocabulary: dict[bytes, int], phrases: list[tuple[list[bytes],
                 base, held = [], []
             starts = [b[0] for b in base]
             rows.append((doc, len(words), len(base), min(starts, default=None), max(starts, default=None),
-                         sorted({b[1] for b in base}), [h[0] for h in held], [h[1] for h in held]))
+                         sorted({b[1] for b in base}), present, [h[0] for h in held], [h[1] for h in held]))
         columns = list(zip(*rows)) if rows else [[]] * len(ARROW_PLACES)
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ARROW_PLACES)],
                                          schema=ARROW_PLACES)
@@ -200,7 +202,7 @@ def scan_licences(docs: DataFrame, notices: list[tuple[str, str, str]] = NOTICES
      .mapInArrow(partial(_find_places, vocabulary, phrases, telling), PLACES).write.parquet(table))
     places = spark.read.schema(PLACES).parquet(table)
     # One row per word of the notices' vocabulary at most.
-    counts = (places.select(F.explode(F.array_distinct("word_ids")).alias("word"))
+    counts = (places.select(F.explode("vocabulary").alias("word"))
               .groupBy("word").count().collect())
     weights = {r["word"]: -math.log(r["count"]) for r in counts}
     return places.mapInArrow(partial(_label, NoticeIndex(notices, vocabulary, weights)), RESULT)

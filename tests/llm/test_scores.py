@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from sparkfold.llm import licence_scan, quality_rules, toxicity, vector_search
 
@@ -84,6 +85,12 @@ def test_shortened_notices_are_found_where_they_are_frequent(spark):
     assert {(r.labels, r.score) for r in found} == {("mit", 0.8)} and len(found) == 31
 
 
+def test_words_of_texts_without_a_notice_count_for_rarity():
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["by the sea, by the lake", None]})
+    found, = licence_scan._find_places({b"by": 0, b"cc": 1, b"the": 2}, [], b"licence", iter([batch]))
+    assert [sorted(v) for v in found.column("vocabulary").to_pylist()] == [[0, 2], []]
+
+
 def test_neighbours_against_all_products(spark):
     vectors = np.random.default_rng(2).standard_normal((900, 24)).astype(np.float32)
     vectors[40:45] = vectors[39]
