@@ -27,8 +27,8 @@ MEASURES = {"symbols_per_word": 0.15, "repeated_share": 0.3, "duplicate_lines_sh
 # A text stands out beyond so many interquartile ranges above the upper quartile.
 FENCE = 4.0
 SKETCH_ACCURACY = 1000
-# Smaller groups are judged by the limits of all texts.
-LEAST_GROUP_ROWS = 50
+# The fewer of these rows a group has, the more the limits of its language count, and for a language those of all texts.
+FULL_GROUP_ROWS = 50
 
 
 def _named(value: Column, use) -> Column:
@@ -90,12 +90,19 @@ def _limits() -> list[Column]:
     return found
 
 
+def _blended(limit: Column, rows: Column, wider: Column) -> Column:
+    """A group's limit, moved towards the wider group's as far as the group lacks rows."""
+    share = F.least(rows / FULL_GROUP_ROWS, F.lit(1.0))
+    return share * limit + (1 - share) * wider
+
+
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
     """Counts and verdicts for every row of ``docs`` (doc_id, text, lang, source).
 
     ``base_failed`` is true for fewer than 20 words or more than 30% repeated
     words.  ``kept`` is false for those, and for texts of which a measure stands
-    out from its language and source.  Limits come from the texts that pass the
+    out from its language and source; the limits of small groups are blended with
+    those of their language by their number of rows.  Limits come from the texts that pass the
     base rules; null languages and sources form groups of their own.  Repeated
     rows are judged each, other columns are ignored, and an empty table gives an
     empty result.
@@ -108,14 +115,20 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     measured = _with_ratios(spark.read.parquet(table)).withColumn("base_failed", failed)
     passed = measured.where(~F.col("base_failed"))
     overall = passed.agg(*_limits()).first()
-    groups = (passed.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"))
-              .agg(F.count("*").alias("rows"), *_limits()).where(F.col("rows") >= LEAST_GROUP_ROWS))
+    languages = passed.groupBy("lang").agg(F.count("*").alias("rows"), *_limits()).select(
+        F.col("lang").alias("wider_lang"), *[_blended(F.col(f"{name}_limit"), F.col("rows"), F.lit(
+            overall[f"{name}_limit"]).cast("double")).alias(f"{name}_wider") for name in MEASURES])
+    groups = passed.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(
+        F.count("*").alias("rows"), *_limits())
+    groups = groups.join(languages, F.col("of_lang").eqNullSafe(F.col("wider_lang"))).select(
+        "of_lang", "of_source", *[_blended(F.col(f"{name}_limit"), F.col("rows"), F.col(f"{name}_wider")).alias(
+            f"{name}_limit") for name in MEASURES])
     joined = measured.join(groups, F.col("lang").eqNullSafe(F.col("of_lang"))
                            & F.col("source").eqNullSafe(F.col("of_source")), "left")
     within = F.lit(True)
     for name in MEASURES:
-        within &= F.col(name) <= F.coalesce(f"{name}_limit", F.lit(overall[f"{name}_limit"]).cast("double"),
-                                            F.lit(float("inf")))
+        # Only groups without a text that passes the base rules have no limits.
+        within &= F.col(name) <= F.coalesce(f"{name}_limit", F.lit(float("inf")))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & within).alias("kept"))
 

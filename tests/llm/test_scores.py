@@ -64,6 +64,14 @@ def test_quality_limits_follow_the_source(spark):
     assert [r.doc_id for r in found.where("not kept and not base_failed").collect()] == [400]
 
 
+def test_a_source_just_under_full_size_keeps_its_own_limits(spark):
+    # Made-up texts: all of the small source use a symbol with every word.
+    rows = [(i, " ".join(f"w{i}x{k}{'#' if i < 49 else ''}" for k in range(30)), "en", "small" if i < 49 else "large")
+            for i in range(400)]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert found.where("kept").count() == 400
+
+
 def test_licences(spark, no_docs):
     rows = [(1, "foo\nLicensed under CC BY-NC 4.0.\nbar"), (2, "under the GNU General-Public LICENSE, all rights reserved"),
             (3, "Released under the MIT License."), (4, "the license of the general public"), (5, None), (6, ""),
