@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql
+from sql_compare import compare_with_sql
 from sparkfold.plans import churn
 
 JOBS = [

@@ -63,5 +63,4 @@ def other_layout(spark):
     (tweets, "tweet_vocabulary"), (tweets, "tweet_term_counts"),
 ])
 def test_results_do_not_depend_on_layout(spark, sf001, other_layout, module, name):
-    from conftest import compare_with_sql
     compare_with_sql(getattr(module, name)(spark, sf001), getattr(module, f"{name.upper()}_SQL"), sf001)

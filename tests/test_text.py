@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql
+from sql_compare import compare_with_sql
 from sparkfold.functions.text import STOP_WORDS, clean_text, normalise_text, text_tokens
 from sparkfold.operators import text
 from sparkfold.plans import documents, tweets

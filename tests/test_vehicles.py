@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql
+from sql_compare import compare_with_sql
 from sparkfold.plans import embeddings, vehicles
 
 JOBS = ["vehicle_clean", "vehicle_impute", "vehicle_null_counts", "vehicle_describe",
