@@ -11,11 +11,12 @@ fitting those stages once per fold instead of once per grid point.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.param import Param
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
@@ -72,6 +73,17 @@ def best_params(model: CrossValidatorModel, columns: dict[str, Param]) -> dict[s
     return {n: float(m[p]) for n, p in columns.items()}
 
 
+def out_of_fold(df: DataFrame, fit: Callable[[DataFrame], Transformer], folds: int = 3,
+                fold_col: str = "fold") -> DataFrame:
+    """Every row of ``df`` transformed by a model fitted on the other folds only.
+
+    ``df`` is read once per fold to fit and once to transform, so it should be a
+    written table.
+    """
+    parts = [fit(df.where(F.col(fold_col) != i)).transform(df.where(F.col(fold_col) == i)) for i in range(folds)]
+    return reduce(DataFrame.unionByName, parts)
+
+
 @dataclass(frozen=True)
 class SearchResult:
     """Outcome of a grid search: mean fold metric per grid point and the refitted model."""

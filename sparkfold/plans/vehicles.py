@@ -26,6 +26,7 @@ from sparkfold import jobstore
 from sparkfold.functions.numbers import parse_decimal
 from sparkfold.operators import cleaning, clustering, profiling
 from sparkfold.operators.features import scale_vectors, stddev_table
+from sparkfold.operators.regression import fit_least_squares
 from sparkfold.session import scratch_path
 from sparkfold.sources import tables
 
@@ -153,6 +154,24 @@ VEHICLE_SCALER_STATS_SQL = f"WITH t AS ({VEHICLE_IMPUTE_SQL})\n" + "\nUNION ALL\
     for i, c in enumerate(FEATURES))
 
 
+# --- expected fuel economy ----------------------------------------------------
+
+BUILD = ("cylinders", "displacement", "horsepower", "weight", "acceleration", "model_year")
+
+
+def vehicle_expected_mpg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """car_name, model_year, mpg and the mpg that a vehicle's build and year let expect.
+
+    Least squares over all vehicles; two passes over the table, the fit and the
+    projection.  Horsepower is left out where no vehicle has it.
+    """
+    df = imputed(spark, data_dir)
+    known = BUILD if df.where(F.col("horsepower").isNotNull()).limit(1).count() else [c for c in BUILD if c != "horsepower"]
+    fit = fit_least_squares(df, known, "mpg")
+    expected = fit.expected() if fit else F.lit(None).cast("double")
+    return df.select("car_name", "model_year", "mpg", expected.alias("expected_mpg"))
+
+
 # --- segmentation -------------------------------------------------------------
 
 @dataclass(frozen=True)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sql_compare import compare_with_sql
+from sparkfold.operators.regression import fit_least_squares
 from sparkfold.plans import embeddings, vehicles
+from sql_compare import compare_with_sql
 
 JOBS = ["vehicle_clean", "vehicle_impute", "vehicle_null_counts", "vehicle_describe",
         "vehicle_describe_text", "vehicle_features_scaled", "vehicle_scaler_stats"]
@@ -109,3 +112,29 @@ def test_origin_profile(spark, odd):
     assert all(math.isclose(v, 1.0) for v in by_origin.values())
     counts = {r["origin"]: r["count"] for r in raw.groupBy("origin").count().collect()}
     assert {o: sum(r["rows"] for r in rows if r["origin"] == o) for o in counts} == counts
+
+
+def test_expected_mpg_is_the_least_squares_fit(spark, sf001, odd):
+    for data_dir in (sf001, odd):
+        rows = vehicles.imputed(spark, data_dir).select("car_name", "model_year", "mpg", *vehicles.BUILD).toPandas()
+        x = np.column_stack([np.ones(len(rows)), rows[list(vehicles.BUILD)].to_numpy(dtype=float)])
+        scaled = x / np.abs(x).max(axis=0)
+        expected = scaled @ np.linalg.lstsq(scaled, rows["mpg"].to_numpy(), rcond=None)[0]
+        found = vehicles.vehicle_expected_mpg(spark, data_dir).toPandas()
+        assert np.allclose(np.sort(found["expected_mpg"]), np.sort(expected), atol=1e-8)
+        assert abs(found["expected_mpg"].mean() - found["mpg"].mean()) < 1e-9
+
+
+def test_least_squares_with_dependent_features(spark):
+    pick = np.random.default_rng(1)
+    a, b = pick.normal(1e6, 1, 300), pick.normal(0, 1e-3, 300)
+    y = a + 500 * b + pick.normal(0, 1, 300)
+    table = spark.createDataFrame(pd.DataFrame({"a": a, "same": a, "b": b, "both": 2 * a - b, "fixed": 7.5, "y": y}))
+    plain = np.column_stack([np.ones(300), a - a.mean(), b])
+    expected = plain @ np.linalg.lstsq(plain, y, rcond=None)[0]
+    fit = fit_least_squares(table, ["a", "same", "b", "both", "fixed"], "y")
+    found = table.select("y", fit.expected().alias("e")).toPandas()
+    assert np.allclose(found.sort_values("y")["e"], expected[np.argsort(y)], atol=1e-6)
+    assert fit_least_squares(table.limit(0), ["a"], "y") is None
+    constant = fit_least_squares(table, ["fixed"], "y")
+    assert constant.slopes == (0.0,)
