@@ -43,6 +43,7 @@ STOP_WORDS = (
 PUNCTUATION_PATTERN = r"\pP"
 SPLIT_PATTERN = r"\W"
 WHITESPACE_RUN_PATTERN = r"\s+"
+HASHTAG_PATTERN = r"#([\p{L}\p{Nd}_]+)"
 
 
 def _col(c: str | Column) -> Column:
@@ -73,6 +74,11 @@ def normalise_text(c: str | Column) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
+def hashtags(c: str | Column) -> Column:
+    """The distinct lower-cased tags of a text in order: letters, digits and underscores right behind a '#'."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(lowercase(c), F.lit(HASHTAG_PATTERN), 1)))
+
+
 def split_tokens(cleaned: str | Column, pattern: str = SPLIT_PATTERN) -> Column:
     """Lower-case, split at ``pattern`` (non-word ASCII by default), drop empty tokens."""
     parts = F.split(F.lower(_col(cleaned)), pattern)

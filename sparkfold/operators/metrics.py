@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+from sparkfold.operators.ordering import running_totals
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -156,3 +158,48 @@ def compare_models(scores: DataFrame, model_col: str = "model", metric_col: str
     rank = F.struct(F.coalesce(F.col(metric_col), F.lit(float("-inf"))), F.col(order_col))
     best = F.max_by(F.col(model_col), rank).over(Window.partitionBy())
     return scores.withColumn("better", F.col(model_col) == best)
+
+
+DEFAULT_THRESHOLD = 0.5
+
+
+def best_f1_threshold(df: DataFrame, label: str = "label", score: str = "probability") -> float:
+    """A threshold above which flagging rows gives the highest F1 of label 1 on ``df``.
+
+    Equal scores are counted first, so a score that very many rows share is one
+    row; the running counts need no single task.  Of equal thresholds the
+    highest is taken; it lies halfway to the next lower score, so rounding
+    elsewhere changes no flag.  Without a positive row it is 0.5.
+    """
+    counts = (df.where(_col(score).isNotNull() & _col(label).isNotNull()).groupBy(_col(score).alias("score"))
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(_col(label) == 1.0).alias("ones")))
+    flagged = running_totals(counts, [F.col("score").desc()], {"all": F.col("rows"), "hits": F.col("ones")})
+    ones = F.lit(counts.agg(F.coalesce(F.sum("ones"), F.lit(0))).first()[0])
+    # F1 = 2 tp / (flagged + positive), as fp + fn + 2 tp is that sum.
+    best = (flagged.select("score", (2 * F.col("hits") / (F.col("all") + ones)).alias("f1")).where("f1 > 0")
+            .orderBy(F.desc("f1"), F.desc("score")).first())
+    if best is None:
+        return DEFAULT_THRESHOLD
+    lower = counts.where(F.col("score") < best["score"]).agg(F.max("score")).first()[0] or 0.0
+    middle = (best["score"] + lower) / 2
+    return middle if middle < best["score"] else lower
+
+
+def threshold_report(df: DataFrame, thresholds: dict[str, float], label: str = "label",
+                     score: str = "probability") -> DataFrame:
+    """How well flagging the rows above each threshold finds label 1.
+
+    One row per named threshold: choice, threshold, tp, fp, fn, tn, precision,
+    recall and f1 (null where nothing can be divided).  All are counted in one pass.
+    """
+    cells = []
+    for name, threshold in thresholds.items():
+        flag, one = _col(score) > F.lit(threshold), _col(label) == 1.0
+        cells.append(F.struct(F.lit(name).alias("choice"), F.lit(float(threshold)).alias("threshold"),
+                              F.count_if(flag & one).alias("tp"), F.count_if(flag & ~one).alias("fp"),
+                              F.count_if(~flag & one).alias("fn"), F.count_if(~flag & ~one).alias("tn")))
+    counts = df.agg(F.array(*cells).alias("c")).select(F.inline("c"))
+    tp = F.col("tp").cast("double")
+    return counts.select("*", F.try_divide(tp, F.col("tp") + F.col("fp")).alias("precision"),
+                         F.try_divide(tp, F.col("tp") + F.col("fn")).alias("recall"),
+                         F.try_divide(2 * tp, 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.session import scratch_path
+
 
 def grid(*axes: tuple[Param, Sequence]) -> list[dict]:
     builder = ParamGridBuilder()
@@ -73,24 +75,33 @@ def best_params(model: CrossValidatorModel, columns: dict[str, Param]) -> dict[s
     return {n: float(m[p]) for n, p in columns.items()}
 
 
-def out_of_fold(df: DataFrame, fit: Callable[[DataFrame], Transformer], folds: int = 3,
+def out_of_fold(df: DataFrame, fit: Callable[[DataFrame], Transformer | None], folds: int = 3,
                 fold_col: str = "fold") -> DataFrame:
     """Every row of ``df`` transformed by a model fitted on the other folds only.
 
     ``df`` is read once per fold to fit and once to transform, so it should be a
-    written table.
+    written table.  Rows of a fold for which ``fit`` returns None come back with
+    nulls in the model's columns.
     """
-    parts = [fit(df.where(F.col(fold_col) != i)).transform(df.where(F.col(fold_col) == i)) for i in range(folds)]
-    return reduce(DataFrame.unionByName, parts)
+    parts = []
+    for i in range(folds):
+        model, rows = fit(df.where(F.col(fold_col) != i)), df.where(F.col(fold_col) == i)
+        parts.append(model.transform(rows) if model else rows)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """Outcome of a grid search: mean fold metric per grid point and the refitted model."""
+    """Outcome of a grid search: mean fold metric per grid point and the refitted model.
+
+    ``held_out`` holds the training rows, each scored by the winning setting's
+    model of the fold that did not see it.
+    """
 
     avg_metrics: tuple[float, ...]
     best_index: int
     model: PipelineModel
+    held_out: DataFrame
 
 
 def _argmax_first(values: Sequence[float]) -> int:
@@ -100,37 +111,44 @@ def _argmax_first(values: Sequence[float]) -> int:
 
 def search_shared_features(features: Pipeline, learner: Estimator, param_grid: list[dict],
                            train: DataFrame, evaluator=None, folds: int = 3,
-                           fold_col: str = "fold", parallelism: int = 6) -> SearchResult:
-    """k-fold grid search over the learner's settings, fitting feature stages once per fold.
+                           fold_col: str = "fold", parallelism: int = 6, keep: Sequence[str] = ()) -> SearchResult:
+    """k-fold grid search over the learner's settings, computing features once per fold.
 
     The feature stages (IDF, vocabulary, formula) do not depend on the
-    learner's settings, so each fold fits them once on its training part;
-    then every (fold, grid point) fit runs from one pool of ``parallelism``
-    threads (each learner caches its own training instances while it
-    iterates, so ``parallelism`` bounds the memory held at once).  Results
-    equal a cross-validation of the whole pipeline.  The best grid point
-    (first of equal means) is refitted on all rows.
+    learner's settings, so each fold fits them once on its training part and
+    writes all rows' features to the shared folder; every (fold, grid point)
+    fit reads those, from one pool of ``parallelism`` threads (each learner
+    caches its own training instances while it iterates, so ``parallelism``
+    bounds the memory held at once).  Results equal a cross-validation of the
+    whole pipeline.  The best grid point (first of equal means) is refitted on
+    all rows.  ``keep`` names columns that the held-out rows need besides label
+    and scores.
     """
     evaluator = evaluator or hard_label_roc()
-    parts = []
-    for i in range(folds):
-        fold_train = train.where(F.col(fold_col) != i)
-        fold_valid = train.where(F.col(fold_col) == i)
-        fitted = features.fit(fold_train)
-        parts.append((fitted.transform(fold_train), fitted.transform(fold_valid)))
+    label, vector = learner.getLabelCol(), learner.getFeaturesCol()
+    spark = train.sparkSession
+
+    def written(i: int) -> DataFrame:
+        table = scratch_path(spark, "fold-features")
+        fitted = features.fit(train.where(F.col(fold_col) != i))
+        fitted.transform(train).select(fold_col, label, vector, *keep).write.parquet(table)
+        return spark.read.parquet(table)
 
-    def score(task: tuple[int, int]) -> tuple[int, float]:
+    def score(task: tuple[int, int]) -> tuple[Transformer, float]:
         i, j = task
-        tr, va = parts[i]
-        model = learner.copy(param_grid[j]).fit(tr)
-        return j, evaluator.evaluate(model.transform(va))
+        model = learner.copy(param_grid[j]).fit(parts[i].where(F.col(fold_col) != i))
+        return model, evaluator.evaluate(model.transform(parts[i].where(F.col(fold_col) == i)))
 
     sums = [0.0] * len(param_grid)
     tasks = [(i, j) for i in range(folds) for j in range(len(param_grid))]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for j, metric in pool.map(score, tasks):
-            sums[j] += metric / folds
+        parts = list(pool.map(written, range(folds)))
+        scored = dict(zip(tasks, pool.map(score, tasks)))
+    for (_, j), (_, metric) in scored.items():
+        sums[j] += metric / folds
     best = _argmax_first(sums)
+    held_out = reduce(DataFrame.unionByName, [
+        scored[i, best][0].transform(parts[i].where(F.col(fold_col) == i)) for i in range(folds)])
     fitted = features.fit(train)
     learner_model = learner.copy(param_grid[best]).fit(fitted.transform(train))
-    return SearchResult(tuple(sums), best, PipelineModel(stages=[*fitted.stages, learner_model]))
+    return SearchResult(tuple(sums), best, PipelineModel(stages=[*fitted.stages, learner_model]), held_out)

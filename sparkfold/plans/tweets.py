@@ -24,12 +24,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, CountVectorizerModel, RFormula
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfold import jobstore
-from sparkfold.functions.text import STOP_WORDS, clean_text, normalise_text, text_tokens
+from sparkfold.functions.text import STOP_WORDS, clean_text, hashtags, normalise_text, text_tokens
 from sparkfold.operators import cleaning, metrics, profiling, splitting, text, tuning
 from sparkfold.operators.relational import sql_query
 from sparkfold.operators.classification import logistic_regression, scored_rows
@@ -60,8 +60,8 @@ def tokenised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweet_distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct label values over all stored rows."""
-    return sql_query(spark, "SELECT DISTINCT label AS distinct_labels FROM {tweetstrain}",
-                     tweetstrain=tables.tweets(spark, data_dir))
+    return sql_query(spark, "SELECT DISTINCT label AS distinct_labels FROM {tweets}",
+                     tweets=tables.tweets(spark, data_dir))
 
 
 TWEET_DISTINCT_LABELS_SQL = "SELECT DISTINCT label AS distinct_labels FROM tweets"
@@ -249,10 +249,15 @@ def prepared_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TunedText:
-    """A tuned text model: saved pipeline, written test predictions, tuning results."""
+    """A tuned text model: saved pipeline, written test predictions, tuning results.
+
+    The held-out table has the training rows, each scored by the winning
+    setting's model of the folds without it.
+    """
 
     model_path: str
     predictions_path: str
+    held_out_path: str
     avg_metrics: tuple[float, ...]
     settings: tuple[tuple[float, float], ...]
     best_index: int
@@ -296,10 +301,11 @@ def _tune(spark: SparkSession, data_dir: str, which: str, folder: str) -> None:
     test = data.where(F.col("split") == "test")
     lr, param_grid = logistic_grid()
     result = tuning.search_shared_features(feature_stages(which), lr, param_grid, train,
-                                           folds=FOLDS, parallelism=6)
+                                           folds=FOLDS, parallelism=6, keep=["id"])
     result.model.write().save(os.path.join(folder, "model"))
     scored_rows(result.model.transform(test), ["id"]).write.parquet(
         os.path.join(folder, "predictions"))
+    scored_rows(result.held_out, ["id"]).write.parquet(os.path.join(folder, "held-out"))
     rows = [(i, float(m[lr.elasticNetParam]), float(m[lr.regParam]), float(result.avg_metrics[i]),
              i == result.best_index) for i, m in enumerate(param_grid)]
     spark.createDataFrame(rows, _META_SCHEMA).coalesce(1).write.parquet(
@@ -311,6 +317,7 @@ def _load_tuned(spark: SparkSession, folder: str) -> TunedText:
     rows = sorted(spark.read.parquet(os.path.join(folder, "search")).collect(),
                   key=lambda r: r["i"])
     return TunedText(os.path.join(folder, "model"), os.path.join(folder, "predictions"),
+                     os.path.join(folder, "held-out"),
                      tuple(r["mean_roc_area"] for r in rows),
                      tuple((r["elastic_net"], r["reg_param"]) for r in rows),
                      next(r["i"] for r in rows if r["best"]))
@@ -323,7 +330,7 @@ def tuned(spark: SparkSession, data_dir: str, which: str) -> TunedText:
     later application (a scoring stream restarted tomorrow) loads the same
     model instead of refitting it.
     """
-    key = ("tweets_tuned", which, _input_key(spark, data_dir), SEED, FOLDS, ELASTIC_NET,
+    key = ("tweets_tuned_held_out", which, _input_key(spark, data_dir), SEED, FOLDS, ELASTIC_NET,
            REG_PARAM, NUM_BUCKETS, VOCAB_SIZE, MIN_DF)
 
     def build() -> TunedText:
@@ -407,6 +414,34 @@ _TFIDF_JOB_SCHEMA = T.StructType(
         "elastic_net", "reg_param")])
 
 
+def flag_threshold(spark: SparkSession, data_dir: str) -> float:
+    """The probability above which the tuned TF-IDF model should flag a tweet.
+
+    It gives the highest F1 of label 1 on training rows that the scoring model
+    did not see.  It is kept in the shared folder, so that streams of later
+    applications flag by the same one.
+    """
+    model = tuned(spark, data_dir, "tfidf")
+
+    def build() -> float:
+        folder = jobstore.durable_dir(spark, "tweets-threshold", model.model_path)
+        attempt = jobstore.completed_attempt(spark, folder)
+        if attempt is None:
+            attempt = jobstore.new_attempt(folder)
+            threshold = metrics.best_f1_threshold(spark.read.parquet(model.held_out_path))
+            spark.createDataFrame([(threshold,)], "threshold double").coalesce(1).write.parquet(os.path.join(attempt, "value"))
+            jobstore.mark_complete(spark, attempt)
+        return spark.read.parquet(os.path.join(attempt, "value")).first()["threshold"]
+
+    return jobstore.fetch(spark, ("tweets_threshold", model.model_path), build)
+
+
+def tweet_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default and the tuned threshold compared on the test tweets: counts, precision, recall and F1."""
+    thresholds = {"default": metrics.DEFAULT_THRESHOLD, "tuned": flag_threshold(spark, data_dir)}
+    return metrics.threshold_report(tweet_tfidf_predictions(spark, data_dir), thresholds)
+
+
 def _areas(spark: SparkSession, data_dir: str, which: str) -> tuple[int, float, float, TunedText]:
     t = tuned(spark, data_dir, which)
     preds = spark.read.parquet(t.predictions_path)
@@ -467,9 +502,9 @@ def tweet_counts_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = next(s for s in model.stages if isinstance(s, CountVectorizerModel)).vocabulary
     coef = next(s for s in model.stages if isinstance(s, LogisticRegressionModel)).coefficients
     weights = [(t, i, float(c)) for i, (t, c) in enumerate(zip(vocab, coef.toArray())) if c != 0.0]
-    top = sorted(weights, key=lambda w: (-w[2], w[0]))[:TOP_TERMS]
-    bottom = sorted(weights, key=lambda w: (w[2], w[0]))[:TOP_TERMS]
-    rows = {(t, i, c, "abusive" if c > 0 else "benign") for t, i, c in top + bottom}
+    top = sorted((w for w in weights if w[2] > 0), key=lambda w: (-w[2], w[0]))[:TOP_TERMS]
+    bottom = sorted((w for w in weights if w[2] < 0), key=lambda w: (w[2], w[0]))[:TOP_TERMS]
+    rows = [(t, i, c, "abusive" if c > 0 else "benign") for t, i, c in top + bottom]
     schema = T.StructType([T.StructField("term", T.StringType()),
                            T.StructField("idx", T.IntegerType()),
                            T.StructField("coefficient", T.DoubleType()),
@@ -518,3 +553,96 @@ def tweet_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
                            T.StructField("coefficient", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 
+
+
+# --- labels and tags ----------------------------------------------------------
+
+def tweet_label_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled tweets with the probability that models without them give, and whether the label looks wrong.
+
+    id, label, probability, suspect.  Equal texts share a fold, so no model has
+    seen a copy of what it scores.  A label is suspect if the probability is
+    typical of the other label.  The suspect tweets are also written with their
+    texts, for people to review; see ``label_audit``.
+    """
+    return spark.read.parquet(label_audit(spark, data_dir)["scores"])
+
+
+def label_audit(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Paths of the audit's ``scores`` and of its ``suspects`` with their texts, written once per input."""
+    def fit(train: DataFrame) -> PipelineModel | None:
+        if train.isEmpty():
+            return None
+        return Pipeline(stages=[IDF(inputCol="tf", outputCol="features", minDocFreq=MIN_DF),
+                                logistic_regression(reg_param=0.1, elastic_net=0.0, max_iter=1000, tol=1e-10)]).fit(train)
+
+    def build() -> dict[str, str]:
+        paths = {n: scratch_path(spark, f"tweets-audit-{n}") for n in ("rows", "all", "scores", "suspects")}
+        rows = unique_tweets(spark, data_dir).where("label in (0, 1)").select(
+            "id", "label", "tweet", text_tokens("tweet").alias("tokens"),
+            splitting.fold_of(clean_text("tweet"), SEED, FOLDS).alias("fold"))
+        text.hashing_tf("tokens", "tf", NUM_BUCKETS).transform(rows).drop("tokens").write.parquet(paths["rows"])
+        scored = tuning.out_of_fold(spark.read.parquet(paths["rows"]), fit, FOLDS)
+        chance = (F.when(F.col("probability").isNotNull(), vector_to_array("probability")[1])
+                  if "probability" in scored.columns else F.lit(None).cast("double"))
+        scored.select("id", "label", "tweet", chance.alias("probability")).write.parquet(paths["all"])
+        scored = spark.read.parquet(paths["all"])
+        typical = {r["label"]: r["p"] for r in scored.groupBy("label").agg(F.avg("probability").alias("p")).collect()}
+        ones, zeros = (F.lit(typical.get(v)).cast("double") for v in (1, 0))
+        suspect = F.when(F.col("label") == 0, F.col("probability") >= ones).otherwise(F.col("probability") <= zeros)
+        judged = scored.withColumn("suspect", F.coalesce(suspect, F.lit(False)))
+        judged.drop("tweet").write.parquet(paths["scores"])
+        judged.where("suspect").drop("suspect").write.parquet(paths["suspects"])
+        return paths
+
+    return jobstore.fetch(spark, ("tweets_label_audit", _input_key(spark, data_dir), SEED), build)
+
+
+RELATED_TAGS = 5
+LEAST_SHARED = 3
+
+
+def tweet_related_tags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hashtag's five most similar ones by the tweets that carry both, and how many of those are abusive.
+
+    tag, rank, related, shared, similarity (shared over the tweets with either),
+    abusive.  Tweets with the same tags are counted first, so a text posted again
+    and again gives its pairs once.
+    """
+    feed = cleaning.dedupe_by_key(tables.tweet_feed(spark, data_dir), "id").select(F.lit(None).cast("int").alias("label"), "tweet")
+    every = unique_tweets(spark, data_dir).select("label", "tweet").unionByName(feed)
+    table = scratch_path(spark, "tag-sets")
+    (every.select("label", hashtags("tweet").alias("tags")).where(F.size("tags") > 0).groupBy("tags")
+     .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("abusive")).write.parquet(table))
+    sets = spark.read.parquet(table)
+    totals = sets.select(F.explode("tags").alias("tag"), "n").groupBy("tag").agg(F.sum("n").alias("total"))
+    both = F.flatten(F.transform("tags", lambda a: F.transform(
+        F.filter("tags", lambda b: b > a), lambda b: F.struct(a.alias("tag"), b.alias("related")))))
+    pairs = (sets.where(F.size("tags") > 1).select(F.explode(both).alias("pair"), "n", "abusive").groupBy("pair")
+             .agg(F.sum("n").alias("shared"), F.sum("abusive").alias("abusive")).where(F.col("shared") >= LEAST_SHARED)
+             .select("pair.*", "shared", "abusive"))
+    known = (pairs.join(totals, "tag").withColumnRenamed("total", "own")
+             .join(totals.withColumnRenamed("tag", "related"), "related")
+             .select("tag", "related", "shared", "abusive",
+                     (F.col("shared") / (F.col("own") + F.col("total") - F.col("shared"))).alias("similarity")))
+    directed = known.unionByName(known.select(F.col("related").alias("tag"), F.col("tag").alias("related"),
+                                              "shared", "abusive", "similarity"))
+    nearest = Window.partitionBy("tag").orderBy(F.desc("similarity"), F.desc("shared"), "related")
+    return (directed.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= RELATED_TAGS)
+            .select("tag", "rank", "related", "shared", "similarity", "abusive"))
+
+
+_TAGS_SQL = r"unnest(list_distinct(regexp_extract_all(lower(tweet), '#([\pL\p{Nd}_]+)', 1)))"
+
+TWEET_RELATED_TAGS_SQL = f"""
+WITH t AS (SELECT DISTINCT 0 AS source, id, label, {_TAGS_SQL} AS tag FROM tweets
+           UNION ALL SELECT DISTINCT 1, id, NULL, {_TAGS_SQL} FROM tweet_feed),
+n AS (SELECT tag, count(*) AS total FROM t GROUP BY tag),
+p AS (SELECT a.tag, b.tag AS related, count(*) AS shared, count(*) FILTER (WHERE a.label = 1) AS abusive
+      FROM t a JOIN t b ON a.source = b.source AND a.id = b.id AND a.tag <> b.tag GROUP BY ALL HAVING count(*) >= {LEAST_SHARED}),
+s AS (SELECT p.*, shared / (x.total + y.total - shared) AS similarity
+      FROM p JOIN n x ON p.tag = x.tag JOIN n y ON p.related = y.tag),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY tag ORDER BY similarity DESC, shared DESC, related COLLATE C) AS INTEGER)
+      AS rank FROM s)
+SELECT tag, rank, related, shared, similarity, abusive FROM r WHERE rank <= {RELATED_TAGS}
+"""

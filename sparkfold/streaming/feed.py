@@ -26,11 +26,11 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import IDFModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkfold.functions.text import normalise_text, text_tokens
+from sparkfold.functions.text import hashtags, normalise_text, text_tokens
 from sparkfold.operators import text
 from sparkfold.operators.classification import probability_of_one
 from sparkfold.jobstore import completed_attempt, mark_complete, new_attempt, qualified_path, subfolders
@@ -168,8 +168,8 @@ def _batch_writer(out: str):
     return write
 
 
-def _run_update(spark: SparkSession, df: DataFrame, base: str, schema: T.StructType) -> DataFrame:
-    """Work off the feed in update mode and return the latest row of each key, the first column.
+def _run_update(spark: SparkSession, df: DataFrame, base: str, schema: T.StructType, keys: int = 1) -> DataFrame:
+    """Work off the feed in update mode and return the latest row of each key, the first column or first ``keys``.
 
     Each micro-batch appends its changed rows under its batch id.  After the
     run the latest rows are written as a snapshot, so the next run reads that
@@ -196,8 +196,8 @@ def _run_update(spark: SparkSession, df: DataFrame, base: str, schema: T.StructT
                 .parquet(*(os.path.join(changes, name) for name in newer)).select(logged.names))
         if snapshot:
             rows = rows.union(spark.read.schema(schema).parquet(snapshot).withColumn("batch", F.lit(-1)))
-        key, *values = schema.names
-        latest = rows.groupBy(key).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(key, "v.*")
+        key, values = schema.names[:keys], schema.names[keys:]
+        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch").alias("v")).select(*key, "v.*")
         snapshot = new_attempt(os.path.join(snapshots, newer[-1]))
         latest.write.parquet(snapshot)
         mark_complete(spark, snapshot)
@@ -222,6 +222,82 @@ def tweet_feed_copy_counts_stream(spark: SparkSession, data_dir: str,
     return _run_update(spark, counts, base, COPY_SCHEMA)
 
 
+REVIEW_SCHEMA = T.StructType([
+    T.StructField("text", T.StringType()), T.StructField("probability", T.DoubleType()),
+    T.StructField("copies", T.LongType()), T.StructField("first_seen", T.TimestampType()),
+    T.StructField("last_seen", T.TimestampType())])
+
+
+def tweet_feed_review_stream(spark: SparkSession, data_dir: str,
+                             dedupe_within: str | None = None) -> DataFrame:
+    """Arriving texts that the tuned model flags, one row each with its probability and reach.
+
+    text, probability, copies, first_seen, last_seen.  Model and threshold are
+    fixed before the stream starts; others start a table of their own.  Tweets
+    are scored before they are grouped, so the state holds flagged texts only.
+    """
+    from sparkfold.plans import tweets
+    model_path, threshold = tweets.tuned(spark, data_dir, "tfidf").model_path, tweets.flag_threshold(spark, data_dir)
+    feed = (arriving_tweets(spark, data_dir, dedupe_within)
+            .select("created_at", normalise_text("tweet").alias("text"), text_tokens("tweet").alias("tokens"))
+            .where(F.col("text") != ""))
+    flagged = (score_stream(feed, PipelineModel.load(model_path))
+               .select("text", "created_at", probability_of_one().alias("probability"))
+               .where(F.col("probability") > threshold)
+               .groupBy("text")
+               .agg(F.max("probability").alias("probability"), F.count(F.lit(1)).alias("copies"),
+                    F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen")))
+    job = _job_name(f"feed-review-{_model_tag(f'{model_path} {threshold!r}')}", dedupe_within)
+    return _run_update(spark, flagged, _job_dir(spark, job, data_dir), REVIEW_SCHEMA)
+
+
+TAGS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("tag", T.StringType()),
+                            T.StructField("tweets", T.LongType())])
+TRENDING_TAGS = 10
+
+
+def utc_day(c: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
+
+
+def tweet_feed_trending_tags_stream(spark: SparkSession, data_dir: str,
+                                    dedupe_within: str | None = None) -> DataFrame:
+    """Each day's ten most used hashtags, with how many labelled tweets carry them and how many are abusive.
+
+    day, rank, tag, tweets, labelled, abusive.  The stream keeps one count per
+    day and tag, so late tweets still count on their own day.  The ranking reads
+    those counts and looks up only the leading tags among the labelled tweets.
+    """
+    from sparkfold.plans import tweets
+    counts = (arriving_tweets(spark, data_dir, dedupe_within)
+              .select(utc_day("created_at").alias("day"), F.explode(hashtags("tweet")).alias("tag"))
+              .groupBy("day", "tag").agg(F.count(F.lit(1)).alias("tweets")))
+    base = _job_dir(spark, _job_name("feed-tags", dedupe_within), data_dir)
+    daily = _run_update(spark, counts, base, TAGS_SCHEMA, keys=2)
+    leading = Window.partitionBy("day").orderBy(F.desc("tweets"), "tag")
+    top = daily.withColumn("rank", F.row_number().over(leading)).where(F.col("rank") <= TRENDING_TAGS)
+    carried = tweets.unique_tweets(spark, data_dir).where(F.col("label").isNotNull()).select(
+        "label", F.explode(hashtags("tweet")).alias("tag"))
+    labelled = carried.join(top.select("tag").distinct(), "tag", "left_semi").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("labelled"), F.count_if(F.col("label") == 1).alias("abusive"))
+    none = F.lit(0).cast("bigint")
+    return top.join(labelled, "tag", "left").select(
+        "day", "rank", "tag", "tweets", F.coalesce("labelled", none).alias("labelled"), F.coalesce("abusive", none).alias("abusive"))
+
+
+TRENDING_TAGS_SQL = rf"""
+WITH f AS (SELECT DISTINCT id, CAST(created_at AS DATE) AS day,
+             unnest(regexp_extract_all(lower(tweet), '#([\pL\p{{Nd}}_]+)', 1)) AS tag FROM tweet_feed),
+d AS (SELECT day, tag, count(*) AS tweets FROM f GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY tweets DESC, tag COLLATE C) AS INTEGER) AS rank FROM d),
+t AS (SELECT DISTINCT id, label, unnest(regexp_extract_all(lower(tweet), '#([\pL\p{{Nd}}_]+)', 1)) AS tag FROM tweets),
+l AS (SELECT tag, count(label) AS labelled, count(*) FILTER (WHERE label = 1) AS abusive FROM t GROUP BY tag)
+SELECT day, rank, r.tag, tweets, coalesce(labelled, 0) AS labelled, coalesce(abusive, 0) AS abusive
+FROM r LEFT JOIN l ON r.tag = l.tag WHERE rank <= {TRENDING_TAGS}
+"""
+
+
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("tweets", T.LongType()), T.StructField("flagged", T.LongType()),
