@@ -16,9 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bytes of text of one group of documents, and of the texts whose keys meet in one block.
+# Bytes of text of one group of documents, and so many times as much text has its keys in one block.
 GROUP_BYTES = 2 << 20
-BLOCK_BYTES = 8 << 20
+BLOCK_GROUPS = 4
+# A group sends one row to each block, with so many keys at least; a key stands for about so many bytes of text.
+KEYS_PER_ROW = 32
+BYTES_PER_KEY = 7
 
 QUESTIONS = "grp long, block int, level int, n int, keys binary, details binary, base long, docs binary"
 ARROW_QUESTIONS = pa.schema([("grp", pa.int64()), ("block", pa.int32()), ("level", pa.int32()), ("n", pa.int32()),
@@ -29,16 +32,29 @@ ARROW_ANSWERS = pa.schema([("grp", pa.int64()), ("block", pa.int32()), ("level",
                            ("bits", pa.binary())])
 
 
+def layout(size: int) -> tuple[int, int]:
+    """(groups, blocks) for ``size`` bytes of text.
+
+    Were groups equally large at any size, their number and that of the blocks
+    would both grow with the table, and a group would send ever fewer keys in
+    ever more rows.  So beyond about 35 GB of text groups grow with its square
+    root, to 75 MB for 100 TB; a task holds a few arrays of 8 bytes for each
+    word or byte of its group.
+    """
+    group = max(GROUP_BYTES, int((size * KEYS_PER_ROW * BYTES_PER_KEY / BLOCK_GROUPS) ** 0.5))
+    return size // group + 1, size // (BLOCK_GROUPS * group) + 1
+
+
 def in_groups(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(doc_id, text, text_id, grp) and the number of blocks for the keys; a group has about GROUP_BYTES of text.
+    """(doc_id, text, text_id, grp) and the number of blocks for the keys; see ``layout``.
 
     ``text_id`` is a hash of the text, which tells rows of one doc_id apart.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = size // GROUP_BYTES + 1
+    groups, blocks = layout(size)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"),
                        F.pmod(F.xxhash64(F.col("doc_id").cast("long"), "text"), F.lit(groups)).alias("grp"))
-    return rows, size // BLOCK_BYTES + 1
+    return rows, blocks
 
 
 def _packed_docs(docs: np.ndarray) -> tuple[int, bytes]:

@@ -10,6 +10,7 @@ choose alike, so a few windows decide about many.
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from sparkfold.llm import key_exchange, windows
 from sparkfold.sources.tables import read_table
 
 WINDOW_WORDS = 13
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 # The first level has between half this many words and this many.
 FIRST_LEVEL_WORDS = 8
 
@@ -85,6 +87,18 @@ ARROW_RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_r
                           ("kept", pa.string()), ("text_id", pa.int64())])
 
 
+def cut_words(text: bytes, gone: list[bool]) -> bytes:
+    """``text`` without each stretch of words marked in ``gone``; all outside the stretches stays byte for byte."""
+    out, at, inside = [], 0, False
+    for word, lost in zip(WORD.finditer(text), gone):
+        if lost and not inside:
+            out.append(text[at:word.start()])
+        if lost:
+            at = word.end()
+        inside = lost
+    return b"".join([*out, text[at:]])
+
+
 def _remove(steps: list[int], length: int, keep_layout: bool, docs: pa.Table, answers: pa.Table) -> pa.Table:
     candidates = Candidates(docs, length)
     found = key_exchange.answers_of(answers, steps)
@@ -104,7 +118,9 @@ def _remove(steps: list[int], length: int, keep_layout: bool, docs: pa.Table, an
         if missing[i] and keep_layout:
             text = None
         elif removed[i + 1] > removed[i]:
-            text = b" ".join([w for w, g in zip(text.split(), gone[edges[i]:edges[i + 1]].tolist()) if not g])
+            marked = gone[edges[i]:edges[i + 1]].tolist()
+            text = (cut_words(text, marked) if keep_layout
+                    else b" ".join([w for w, g in zip(text.split(), marked) if not g]))
         elif not keep_layout:
             text = b" ".join(text.split())
         kept.append(text)
@@ -118,7 +134,8 @@ def remove_repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS, keep_la
     Words are separated by ASCII white space.  A word goes if it lies in a
     window of ``length`` words whose sequence also starts in a document with a
     smaller doc_id, judged on the texts as given; ``kept`` joins the others by
-    one space; with ``keep_layout`` texts that lose nothing stay as they are.
+    one space; with ``keep_layout`` it is the text as given but for the removed
+    stretches, line breaks and all.
     ``text_id`` is the xxhash64 of the text as given, which tells rows of one
     doc_id apart.  A null text has no words.  Rows that repeat a doc_id do not
     remove each other's words, a null doc_id counts as larger than all others,

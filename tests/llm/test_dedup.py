@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
-from sparkfold.llm import line_dedup, ngram_join, substring_dedup, suffix_dedup
+from sparkfold.llm import key_exchange, line_dedup, ngram_join, substring_dedup, suffix_dedup
 from sparkfold.llm.components import connected_components
 
 
@@ -148,3 +149,14 @@ def test_a_long_line_that_repeats_alone_goes(spark):
                                   "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(texts).collect()} == {
         1: f"a\n{long}\n{short}", 2: "b\nc", 3: "", 4: f"d\n{short}\ne", 5: short}
+
+
+def test_keys_take_about_as_many_bytes_at_any_size():
+    bytes_per_key = {}
+    for size in (5 * 10 ** 8, 10 ** 12, 10 ** 14):
+        groups, blocks = key_exchange.layout(size)
+        keys = np.sort(np.random.default_rng(1).integers(0, 2 ** 63, size // groups // 7, dtype=np.uint64) * np.uint64(2))
+        sent = key_exchange.question(0, blocks, 1, keys, np.arange(len(keys)))
+        assert sum(sent["n"].to_pylist()) == len(keys)
+        bytes_per_key[size] = sent.nbytes / len(keys)
+    assert max(bytes_per_key.values()) < 1.2 * min(bytes_per_key.values())
