@@ -9,7 +9,7 @@ lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.llm import line_dedup, ngram_join, packing, substring_dedup, toxicity
@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without later copies of runs of lines; those that lose every line go."""
-    kept = line_dedup.remove_repeated_lines(docs)
-    return _with_length(kept.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs.columns)
+    kept = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", _others(docs)))
+    return _restored(kept.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,11 +49,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("_id")
     kept = (substring_dedup.remove_repeated_windows(docs, keep_layout=True)
             .where("n_removed < n_words or n_words = 0")
-            .select(row_id, F.col("text_id").alias("_text_id"), F.col("kept").alias("_kept"))
-            .dropDuplicates(["_id", "_text_id"]))
-    others = docs.select("*", row_id, F.xxhash64("text").alias("_text_id")).drop("text")
-    joined = others.join(kept, ["_id", "_text_id"])
-    return _with_length(joined.withColumn("text", F.col("_kept")), docs.columns)
+            .select(row_id, "text_id", F.col("kept").alias("text")).dropDuplicates(["_id", "text_id"]))
+    return _restored(docs.select(_others(docs), row_id, F.xxhash64("text").alias("text_id")).join(kept, ["_id", "text_id"]), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,10 +58,15 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file(packing.BYTE_BPE_FILE))
 
 
-def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(columns)
+def _others(docs: DataFrame) -> Column:
+    """All columns but the text in one, so that none clashes with a stage's own."""
+    return F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("others")
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``others`` and the new ``text``, whose length replaces n_chars."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select([new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 STAGES = [
