@@ -115,3 +115,24 @@ def test_label_audit_of_one_text_has_nothing_to_learn_from(spark, tmp_path):
     spark.createDataFrame([(1, 1, "same"), (2, 0, "Same!")], tables.TWEETS).write.parquet(str(tmp_path / "tweets.parquet"))
     rows = tweets.tweet_label_audit_job(spark, str(tmp_path)).collect()
     assert [(r.probability, r.suspect) for r in rows] == [(None, False)] * 2
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_topics_cover_all_tweets(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = tweets.tweet_topics_job(spark, data_dir).collect()
+    unique = tweets.unique_tweets(spark, data_dir)
+    assert sum(r.tweets for r in rows) == unique.count()
+    assert sum(r.abusive for r in rows) == unique.where("label = 1").count()
+    assert len({r.topic for r in rows}) == len(rows) > 2
+    assert all((r.terms is None) == (r.topic == -1) and (r.topic == -1 or len(r.terms.split()) == 10) for r in rows)
+
+
+def test_topics_tell_two_subjects_apart(spark, tmp_path):
+    # Made-up tweets about two subjects, one of them abusive.
+    pick = random.Random(3)
+    words = [["garden", "flowers", "spring", "soil", "roses"], ["blorg", "frimp", "zonk", "grumb", "snark"]]
+    rows = [(i, i % 2, " ".join(pick.choice(words[i % 2]) for _ in range(8))) for i in range(600)]
+    spark.createDataFrame(rows, tables.TWEETS).write.parquet(str(tmp_path / "tweets.parquet"))
+    found = tweets.tweet_topics_job(spark, str(tmp_path)).collect()
+    assert sum(r.tweets for r in found if r.abusive_share in (0.0, 1.0)) > 550
