@@ -23,6 +23,13 @@ from pyspark.sql import functions as F
 from sparkfold.session import scratch_path
 from sparkfold.sources.tables import read_table
 
+# The identifier that a source file states for each label.
+IDENTIFIERS = {
+    "agpl": "AGPL-3.0", "apache-2.0": "Apache-2.0", "bsd": "BSD-3-Clause", "cc-by-4.0": "CC-BY-4.0",
+    "cc-by-nc-4.0": "CC-BY-NC-4.0", "cc-by-nd-4.0": "CC-BY-ND-4.0", "cc-by-sa-4.0": "CC-BY-SA-4.0", "cc0": "CC0-1.0",
+    "epl-2.0": "EPL-2.0", "gpl-2.0": "GPL-2.0", "gpl-3.0": "GPL-3.0", "isc": "ISC", "lgpl": "LGPL", "mit": "MIT",
+    "mpl-2.0": "MPL-2.0", "unlicense": "Unlicense", "zlib": "Zlib",
+}
 # Label, standard wording, and the phrase without which the wording is not that licence's.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -42,10 +49,21 @@ NOTICES = [
     ("epl-2.0", "made available under the terms of the Eclipse Public License 2.0", "eclipse public license"),
     ("unlicense", "This is free and unencumbered software released into the public domain", "public domain"),
     ("cc0", "Creative Commons CC0 1.0 Universal", "cc0 1"),
+    ("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation; either version 2 of the License", "foundation either version 2"),
+    ("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation, either version 3 of the License", "foundation either version 3"),
+    ("zlib", "In no event will the authors be held liable for any damages arising from the use of this "
+             "software", "authors be held liable"),
+    ("cc-by-4.0", "Creative Commons Attribution 4.0", "commons attribution 4"),
+    ("cc-by-sa-4.0", "Creative Commons Attribution-ShareAlike 4.0", "attribution sharealike 4"),
+    ("cc-by-nc-4.0", "Creative Commons Attribution-NonCommercial 4.0", "attribution noncommercial 4"),
+    ("cc-by-nd-4.0", "Creative Commons Attribution-NoDerivatives 4.0", "attribution noderivatives 4"),
     ("cc-by-4.0", "Licensed under CC BY 4.0", "cc by 4"),
     ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0", "cc by sa 4"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc by nc 4"),
     ("cc-by-nd-4.0", "Licensed under CC BY-ND 4.0", "cc by nd 4"),
+    *((label, f"SPDX-License-Identifier: {name}", f"identifier {name}") for label, name in IDENTIFIERS.items()),
 ]
 # Phrases that alone give a text their label.
 BASE_PHRASES = [("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved")]

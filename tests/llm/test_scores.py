@@ -93,6 +93,42 @@ def test_shortened_notices_are_found_where_they_are_frequent(spark):
     assert {(r.labels, r.score) for r in found} == {("mit", 0.8)} and len(found) == 31
 
 
+def plain_labels(text: str) -> tuple[str, float]:
+    """Labels and score of a text by trying every notice at every place."""
+    words = licence_scan.notice_words(text)
+    found = {label: 1.0 for phrase, label in licence_scan.BASE_PHRASES
+             if f" {phrase} ".encode() in b" " + b" ".join(words) + b" "}
+    for label, notice, phrase in licence_scan.NOTICES:
+        wanted, needed = licence_scan.notice_words(notice), licence_scan.notice_words(phrase)
+        for start in range(-len(wanted), len(words)):
+            share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(wanted)) / len(wanted)
+            if share >= 0.6 and any(words[at:at + len(needed)] == needed for at in range(max(start, 0), start + len(wanted))):
+                found[label] = max(found.get(label, 0.0), share)
+    return ",".join(sorted(found)), max(found.values(), default=0.0)
+
+
+def test_index_finds_what_trying_every_notice_everywhere_finds(spark):
+    # Made-up files: notices with changed, missing and added words between other words.
+    pick = random.Random(6)
+    vocabulary = sorted({w.decode() for _, notice, _ in licence_scan.NOTICES for w in licence_scan.notice_words(notice)})
+    texts = ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+             "Public License as published by the Free Software Foundation, either version 3 of the License, or later.",
+             "// SPDX-License-Identifier: MIT", "Creative Commons Attribution-ShareAlike 4.0 International License",
+             "In no event will the authors be held liable for any damages"]
+    for _ in range(300):
+        words = [w.decode() for w in licence_scan.notice_words(pick.choice(licence_scan.NOTICES)[1])]
+        for _ in range(pick.randint(0, 4)):
+            at = pick.randrange(len(words) + 1)
+            words[at:at + pick.randint(0, 1)] = [pick.choice(vocabulary)] * pick.randint(0, 1)
+        around = [[pick.choice([*vocabulary, "x", "y"]) for _ in range(pick.randint(0, 9))] for _ in range(2)]
+        texts.append(" ".join([*around[0], *words[pick.randint(0, 2):], *around[1]]))
+    found = {r.doc_id: (r.labels, r.score) for r in licence_scan.scan_licences(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i][0] for i in range(4)] == ["gpl,gpl-3.0", "mit", "cc-by-sa-4.0", "zlib"]
+    differing = [(t, found[i], plain_labels(t)) for i, t in enumerate(texts) if found[i] != plain_labels(t)]
+    assert not differing
+
+
 def test_words_of_texts_without_a_notice_count_for_rarity():
     batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["by the sea, by the lake", None]})
     found, = licence_scan._find_places({b"by": 0, b"cc": 1, b"the": 2}, [], b"licence", iter([batch]))
