@@ -9,8 +9,9 @@ per-cluster reports are one grouped aggregate.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import vector_to_array
@@ -112,18 +113,14 @@ def within_cluster_ss(assigned: DataFrame, cluster_col: str, array_col: str,
                       dims: int, extra: Sequence[Column] = ()) -> DataFrame:
     """Per cluster: rows and the sum of squared distances of members to their mean.
 
-    Uses sum ||x - mu||^2 = sum_d (sum x_d^2 - (sum x_d)^2 / n), so it is one
-    aggregate with no second pass or join.  ``extra`` aggregates ride along.
+    That is the number of rows times the variances, which Spark computes around
+    running means in one aggregate, so large values lose no digits.  ``extra``
+    aggregates ride along.
     """
-    sums = assigned.groupBy(cluster_col).agg(
+    variances = [F.var_pop(F.col(array_col)[d]) for d in range(dims)]
+    return assigned.groupBy(cluster_col).agg(
         F.count(F.lit(1)).alias("rows"), *extra,
-        *[F.sum(F.col(array_col)[d]).alias(f"__s{d}") for d in range(dims)],
-        *[F.sum(F.col(array_col)[d] * F.col(array_col)[d]).alias(f"__q{d}")
-          for d in range(dims)])
-    within = sum((F.col(f"__q{d}") - F.col(f"__s{d}") * F.col(f"__s{d}") / F.col("rows"))
-                 for d in range(dims))
-    kept = [c for c in sums.columns if not re.fullmatch(r"__[sq][0-9]+", c)]
-    return sums.select(*kept, F.greatest(F.lit(0.0), within).alias("within_ss"))
+        (F.count(F.lit(1)) * reduce(add, variances)).alias("within_ss"))
 
 
 def cluster_sizes(assigned: DataFrame, cluster_col: str = "cluster") -> DataFrame:
