@@ -1,8 +1,8 @@
 """Removing byte strings that an earlier document already has, by bucket-pointer refinement.
 
-Suffixes are sorted into buckets by their first q bytes; a bucket is then
-refined by the identifiers of the buckets that its suffixes reach at later
-offsets, and the refined identifiers are used again for the next step.  An
+Suffixes are sorted into buckets by their first q bytes.  A bucket with more
+than one member is refined by the identifiers of the buckets that its suffixes
+reach at later offsets, and what was refined serves the next step.  An
 identifier is a hash of the content it stands for, so buckets that lie in
 different tasks need no common order.
 
@@ -11,10 +11,11 @@ full length, the one with the smallest identifier stands for the window; the
 windows that one q-gram stands for form a stretch, and:
 
 1. q-gram buckets with one member are final: nothing there repeats.
-2. The others are refined by the buckets at the start and end of the whole
+2. The others are refined by the buckets that lie at later offsets of the whole
    stretch.  A stretch that an earlier document has too is settled.
-3. Only where one q-gram stands in different stretches, at the edges of copied
-   passages, are the single windows of each stretch's first copy compared.
+3. Only where refining split a bucket, at the edges of copied passages, are the
+   single windows of each stretch's first copy compared, again by the buckets
+   at their later offsets.
 """
 
 from __future__ import annotations
@@ -32,6 +33,15 @@ from sparkfold.sources.tables import read_table
 STRING_BYTES = 50
 GRAM_BYTES = 20
 GRAMS, STRETCHES, WINDOWS, MIXED = 1, 2, 3, 4
+# So many suffixes are named at a time, which keeps their arrays in a processor's cache.
+BLOCK = 1 << 14
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting: much faster here than NumPy's own way, which hashes."""
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
 
 
 class Suffixes:
@@ -39,20 +49,53 @@ class Suffixes:
 
     def __init__(self, table: pa.Table, length: int, gram: int):
         self.corpus = windows.Corpus.of(table)
-        self.length = length
+        self.length, self.width = length, gram
         data, edges = self.corpus.data, self.corpus.edges
-        grams = windows.widen(windows.BYTE_IDS[data], 1, gram)
-        self.full = windows.widen(grams, gram, length)
-        starts = np.flatnonzero(windows.inside_documents(edges, length, len(data))[:len(self.full)])
-        chosen = (windows.first_minimum(grams, length - gram + 1)[starts] if len(starts)
-                  else np.empty(0, np.int64))
-        document = np.searchsorted(edges, starts, side="right") - 1
-        new = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (document[1:] != document[:-1])][:len(starts)])
-        self.first = starts[new]  # of each stretch, the first window and the last
-        self.last = starts[np.r_[new[1:], len(starts)] - 1] if len(new) else self.first
+        padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        # The eight bytes from each place on.
+        self.eights = np.lib.stride_tricks.as_strided(padded[:8].view(np.uint64), (len(data) + 1,), (1,))
+        count = max(len(data) - length + 1, 0)
+        starts, grams = self._smallest_grams(count)
+        first, last = edges[:-1], edges[1:] - length + 1
+        cuts = np.concatenate([starts, first[first < last], last[first < last]])
+        self.first = distinct(cuts[cuts < count])  # of each stretch, the first window and the last
+        self.last = np.r_[self.first[1:], count][:len(self.first)] - 1
+        document = np.searchsorted(edges, self.first, side="right") - 1
         # Mixed again, as smallest identifiers are not spread evenly over blocks.
-        self.gram = windows.mixed(grams[chosen[new]])
-        self.document = self.corpus.doc_ids[document[new]]
+        self.gram = windows.mixed(self.buckets(grams[np.searchsorted(starts, self.first, side="right") - 1]))
+        self.document = self.corpus.doc_ids[document]
+        self.select(self.first + length <= edges[document + 1])
+
+    def buckets(self, places: np.ndarray | slice) -> np.ndarray:
+        """Identifiers of the q-grams at ``places``; q is 8 at least."""
+        ids = windows.mixed(self.eights[places] * MULTIPLIER)
+        for offset in [*range(8, self.width - 8, 8), self.width - 8]:
+            ids ^= self.eights[offset:][places]
+            ids *= MULTIPLIER
+            windows.mixed(ids)
+        return ids
+
+    def refined(self, places: np.ndarray) -> np.ndarray:
+        """Identifiers of the full windows at ``places``: their buckets, refined by those at later offsets."""
+        ids = self.buckets(places)
+        for offset in [*range(self.width, self.length - self.width, self.width), self.length - self.width]:
+            ids *= MULTIPLIER
+            ids += self.buckets(places + offset)
+            windows.mixed(ids)
+        return ids
+
+    def _smallest_grams(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """(windows whose smallest q-gram is not that of the window before, the places of those q-grams)."""
+        starts, grams = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        span = self.length - self.width
+        for a in range(0, count, BLOCK):
+            chosen = a + windows.first_minimum(self.buckets(slice(a, min(a + BLOCK, count) + span)), span + 1)
+            new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+            starts.append(a + new)
+            grams.append(chosen[new])
+        start, gram = np.concatenate(starts), np.concatenate(grams)
+        new = np.r_[True, gram[1:] != gram[:-1]][:len(gram)]
+        return start[new], gram[new]
 
     def select(self, which: np.ndarray) -> None:
         self.first, self.last, self.gram, self.document = (
@@ -65,9 +108,10 @@ class Suffixes:
             self.select((answers[GRAMS] | (counts > 1))[at])
 
     def stretch_ids(self) -> np.ndarray:
-        """Step 2: identifiers from the buckets at the stretch's start and end."""
+        """Step 2: identifiers from the windows at the stretch's start and end, which overlap."""
         span = (self.last - self.first).astype(np.uint64)
-        return windows.mixed((self.full[self.first] * np.uint64(3) + self.full[self.last]) ^ (span << np.uint64(56)))
+        ends = self.refined(self.first) * np.uint64(3) + self.refined(self.last)
+        return windows.mixed(ends ^ (span << np.uint64(56)))
 
     def stretch_buckets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(order of the first stretch of each distinct gram and content, index into them, their ids)."""
@@ -109,7 +153,7 @@ def answer_stretches(table: pa.Table) -> pa.Table:
 
 def _ask_grams(length: int, gram: int, blocks: int, key: tuple, docs: pa.Table) -> pa.Table:
     suffixes = Suffixes(docs, length, gram)
-    return key_exchange.question(key[0].as_py(), blocks, GRAMS, np.unique(suffixes.gram))
+    return key_exchange.question(key[0].as_py(), blocks, GRAMS, distinct(suffixes.gram))
 
 
 def _ask_stretches(length: int, gram: int, blocks: int, key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -125,7 +169,7 @@ def _ask_windows(length: int, gram: int, blocks: int, key: tuple, docs: pa.Table
     found = key_exchange.answers_of(answers, [GRAMS, STRETCHES, MIXED])
     suffixes.repeated_grams(found)
     _, places, documents = suffixes.unsettled_windows(found)
-    keys, first = np.unique(suffixes.full[places], return_index=True)
+    keys, first = np.unique(suffixes.refined(places), return_index=True)
     return key_exchange.question(key[0].as_py(), blocks, WINDOWS, keys, documents[first])
 
 
@@ -144,7 +188,7 @@ def _remove(length: int, gram: int, docs: pa.Table, answers: pa.Table) -> pa.Tab
     np.add.at(change, suffixes.first[settled], 1)
     np.subtract.at(change, suffixes.last[settled] + length, 1)
     if len(places):
-        _, first, at = np.unique(suffixes.full[places], return_index=True, return_inverse=True)
+        _, first, at = np.unique(suffixes.refined(places), return_index=True, return_inverse=True)
         again = places[found[WINDOWS][at] | (documents[first][at] < documents)]
         np.add.at(change, again, 1)
         np.subtract.at(change, again + length, 1)
