@@ -26,6 +26,7 @@ from sparkfold import jobstore
 from sparkfold.functions.numbers import parse_decimal
 from sparkfold.operators import cleaning, clustering, profiling
 from sparkfold.operators.features import scale_vectors, stddev_table
+from sparkfold.operators.nearest import nearest_better
 from sparkfold.operators.regression import fit_least_squares
 from sparkfold.session import scratch_path
 from sparkfold.sources import tables
@@ -172,6 +173,30 @@ def vehicle_expected_mpg(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("car_name", "model_year", "mpg", expected.alias("expected_mpg"))
 
 
+# --- thriftier replacements ---------------------------------------------------
+
+SIMILARITY = ("cylinders", "displacement", "horsepower", "weight", "acceleration")
+# A replacement goes at least so many times as far on a gallon.
+THRIFTIER = 1.25
+
+
+def vehicle_thriftier_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle with a similar one that needs clearly less fuel, null if there is none.
+
+    Similar means near in the scaled features of the build; the distance given
+    is at most 10% above that of the nearest such vehicle.  A feature that
+    doesn't vary, or that no vehicle has, has no influence.
+    """
+    df = imputed(spark, data_dir)
+    spread = df.agg(*[F.stddev_samp(c).alias(c) for c in SIMILARITY]).first()
+    axes = [f"scaled_{c}" for c in SIMILARITY]
+    scaled = df.select("car_name", "model_year", "mpg", *[
+        (F.col(c) / spread[c] if spread[c] else F.lit(0.0)).alias(a) for c, a in zip(SIMILARITY, axes)])
+    matched = nearest_better(scaled, axes, "mpg", THRIFTIER, ["car_name", "model_year", "mpg"])
+    return matched.select("car_name", "model_year", "mpg", F.col("match.car_name").alias("match_name"),
+                          F.col("match.model_year").alias("match_year"), F.col("match.mpg").alias("match_mpg"), "distance")
+
+
 # --- segmentation -------------------------------------------------------------
 
 @dataclass(frozen=True)
