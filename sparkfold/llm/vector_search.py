@@ -1,14 +1,14 @@
 """Nearest neighbours by largest inner product, from randomly rotated one-bit codes.
 
-Each vector is rotated at random and kept as the signs of its coordinates,
-packed into bits, with two scalars: its length and the inner product of its
-direction with its own code.  From these the inner product with a query is
-estimated without the vector, and the rotation bounds the estimate's error.
-The best estimates are computed exactly, in double precision, and after them
-only vectors whose upper bound reaches the k-th best score among those.
-
-Queries and vectors are laid out in blocks: every block of queries meets every
-block of vectors in some task, which keeps its k best per query.
+Each vector is padded with zeros, rotated at random and kept as the signs of
+its coordinates, packed into bits, with two scalars: one turns the signs' inner
+product with a query into an estimate of the vector's own, the other is the
+estimate's standard error, which falls with the number of bits.
+
+Only codes and scalars are sent to the search: every block of queries meets
+every block of codes in some task, which keeps what may be among a query's k
+best by its error bound.  The bounds are applied again over all blocks, and just
+the vectors left are fetched and scored exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -26,95 +26,124 @@ from sparkfold.sources.tables import read_table
 NEIGHBOURS = 20
 QUERY_STEP = 20
 ROTATION_SEED = 7
-# Rows of vectors and of queries that meet in one task.
-VECTORS_PER_BLOCK = 4096
-QUERIES_PER_BLOCK = 8192
+# Bits of a code, or one for each component if a vector has more.
+CODE_BITS = 512
+# Codes and queries that meet in one task.
+CODES_PER_BLOCK = 16384
+QUERIES_PER_BLOCK = 2048
 # Queries whose estimates a task holds at once.
-QUERIES_AT_ONCE = 256
-# So many times k best estimates are scored first, to learn which score the others must reach.
-GUESSES = 8
-# The estimate's error is about normal; beyond so many standard deviations a vector is not reranked.
-ERROR_DEVIATIONS = 4.0
+QUERIES_AT_ONCE = 128
+# Estimates whose error would have to exceed so many standard errors are not reranked.
+ERROR_DEVIATIONS = 3.0
 
-FOUND = "query_id long, vec_id long, score double"
+CODES = "vec_id long, bits binary, scale double, error double"
+LIKELY = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("estimate", pa.float32()), ("reach", pa.float32())])
+SCORES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
-def rotation(size: int, seed: int = ROTATION_SEED) -> np.ndarray:
-    """A random orthogonal matrix."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+def rotation(size: int, bits: int, seed: int = ROTATION_SEED) -> np.ndarray:
+    """The first ``size`` rows of a random orthogonal matrix: it pads vectors to ``bits`` components and turns them."""
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, size)))
+    return (q * np.sign(np.diag(r))).T
 
 
-class OneBitCodes:
-    """Packed sign codes of vectors with the scalars that correct their estimates."""
+def _matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    flat = [c.flatten().to_numpy(zero_copy_only=False).astype(np.float64) for c in chunks]
+    return np.concatenate(flat or [np.empty(0)]).reshape(-1, size)
 
-    def __init__(self, vectors: np.ndarray, turn: np.ndarray):
-        self.size = vectors.shape[1]
+
+def _encode(size: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Codes of vectors: packed signs, the scale of their estimates and its standard error for a query of length 1."""
+    turn = rotation(size, bits)
+    for batch in batches:
+        vectors = _matrix(batch["embedding"], size)
         turned = vectors @ turn
-        self.lengths = np.linalg.norm(vectors, axis=1)
-        self.bits = np.packbits(turned > 0, axis=1)
-        # <direction, code> with the code scaled to length 1.
-        self.own = np.abs(turned).sum(axis=1) / (self.lengths * np.sqrt(self.size))
+        lengths = np.linalg.norm(vectors, axis=1)
+        # The cosine between a vector and its own code.
+        own = np.abs(turned).sum(axis=1) / (lengths * np.sqrt(bits))
+        packed = np.packbits(turned > 0, axis=1)
+        yield pa.record_batch([
+            batch["vec_id"], pa.array([row.tobytes() for row in packed], pa.binary()), pa.array(lengths / (own * np.sqrt(bits))),
+            pa.array(lengths * np.sqrt(np.maximum(1 - own ** 2, 0)) / (own * np.sqrt(max(bits - 1, 1))))],
+            names=["vec_id", "bits", "scale", "error"])
+
+
+def _likely_in_block(k: int, size: int, bits: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """What may be among the k best of one block of codes, for each query of one block."""
+    if not left.num_rows or not right.num_rows:
+        return LIKELY.empty_table()
+    query_ids, code_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
+    queries = _matrix(left["embedding"], size)
+    turned = ((queries / np.linalg.norm(queries, axis=1)[:, None]) @ rotation(size, bits)).astype(np.float32)
+    packed = np.frombuffer(b"".join(right["bits"].to_pylist()), np.uint8).reshape(len(code_ids), -1)
+    signs = np.unpackbits(packed, axis=1, count=bits).astype(np.float32).T * 2 - 1
+    scale, margin = right["scale"].to_numpy(), ERROR_DEVIATIONS * right["error"].to_numpy()
+    out = []
+    for start in range(0, len(query_ids), QUERIES_AT_ONCE):
+        ids = query_ids[start:start + QUERIES_AT_ONCE]
+        estimates = (turned[start:start + QUERIES_AT_ONCE] @ signs) * scale
+        estimates[ids[:, None] == code_ids] = -np.inf
+        floor = np.partition(estimates, -k, axis=1)[:, -k, None] if len(code_ids) > k else -np.inf
+        query, code = np.nonzero((estimates + margin >= floor) & (estimates > -np.inf))
+        found = estimates[query, code]
+        out.append((ids[query], code_ids[code], found.astype(np.float32), (found + margin[code]).astype(np.float32)))
+    return pa.table([np.concatenate(c) for c in zip(*out)], schema=LIKELY)
 
-    def estimate(self, queries: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(estimated inner products, their error bounds), queries by vectors."""
-        signs = np.unpackbits(self.bits, axis=1, count=self.size).astype(np.float32) * 2 - 1
-        turned = (queries @ turn).astype(np.float32)
-        scale = (self.lengths / (self.own * np.sqrt(self.size))).astype(np.float32)
-        spread = self.lengths * np.sqrt(np.maximum(1 - self.own ** 2, 0)) / (
-            self.own * np.sqrt(max(self.size - 1, 1)))
-        bound = ERROR_DEVIATIONS * np.linalg.norm(queries, axis=1)[:, None] * spread[None, :]
-        return (turned @ signs.T) * scale[None, :], bound.astype(np.float32)
 
+def _score(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact inner products; einsum sums each row alike, whatever else is there, so scores repeat exactly."""
+    for batch in batches:
+        products = np.einsum("ij,ij->i", _matrix(batch["query"], size), _matrix(batch["embedding"], size))
+        yield pa.record_batch([batch["query_id"], batch["vec_id"], pa.array(products)], schema=SCORES)
 
-def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    flat = pa.concat_arrays([c.flatten() for c in column.chunks]) if column.num_chunks else pa.array([], pa.float64())
-    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
 
+def _usable(table: DataFrame, size: int) -> DataFrame:
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return (table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
+            .where(F.col("vec_id").isNotNull() & (F.size("embedding") == size) & finite
+                   & F.exists("embedding", lambda x: x != 0)))
 
-def _products(vectors: np.ndarray, chosen: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products; einsum sums each row alike, whatever else is there, so scores repeat exactly."""
-    return np.einsum("ij,j->i", vectors.take(chosen, axis=0), query)
 
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """The ``count`` smallest ids of each distinct vector.
 
-def _kth_best(scores: np.ndarray, k: int) -> float:
-    return np.partition(scores, -k)[-k]
+    Equal vectors tie in every search, where the smaller ids win, so no more of
+    them are ever needed.  Spark sets the others aside before the shuffle.
+    """
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.withColumn("copy", copy).where(F.col("copy") <= count).drop("copy").dropDuplicates()
 
 
-def _search_block(k: int, size: int, left: pa.Table, right: pa.Table) -> pa.Table:
-    """The k best vectors of one block for each query of one block."""
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-    if not left.num_rows or not right.num_rows:
-        return schema.empty_table()
-    query_ids, vector_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
-    queries, vectors = _matrix(left["embedding"], size), _matrix(right["embedding"], size)
-    turn = rotation(size)
-    codes = OneBitCodes(vectors, turn)
-    out = []
-    for i, query in enumerate(query_ids):
-        at = i % QUERIES_AT_ONCE
-        if at == 0:
-            estimates, bounds = codes.estimate(queries[i:i + QUERIES_AT_ONCE], turn)
-        chosen = np.flatnonzero(vector_ids != query)
-        if len(chosen) > GUESSES * k:
-            guesses = estimates[at][chosen]
-            likely = chosen[np.argpartition(guesses, -GUESSES * k)[-GUESSES * k:]]
-            floor = _kth_best(_products(vectors, likely, queries[i]), k)
-            reaching = np.zeros(len(vector_ids), dtype=bool)
-            reaching[chosen] = guesses + bounds[at][chosen] >= floor
-            reaching[likely] = True
-            chosen = np.flatnonzero(reaching)
-        scores = _products(vectors, chosen, queries[i])
-        if len(chosen) > k:
-            top = scores >= _kth_best(scores, k)
-            chosen, scores = chosen[top], scores[top]
-        best = np.lexsort((vector_ids[chosen], -scores))[:k]
-        out.append((np.full(len(best), query), vector_ids[chosen][best], scores[best]))
-    return pa.table([np.concatenate(c) for c in zip(*out)], schema=schema)
+def likely_neighbours(vectors: DataFrame, queries: DataFrame, size: int, k: int = NEIGHBOURS,
+                      codes_per_block: int = CODES_PER_BLOCK, queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
+    """(query_id, vec_id): the pairs worth an exact score, chosen from codes alone.
+
+    A pair is chosen if its estimate and error bound together reach the query's
+    k-th best estimate.  Both tables hold usable vectors of ``size`` components.
+    """
+    bits = -(-max(size, CODE_BITS) // 8) * 8
+    code_blocks = max(1, -(-vectors.count() // codes_per_block))
+    query_blocks = max(1, -(-queries.count() // queries_per_block))
+
+    def blocks(own: str, count: int, other: str, others: int) -> list:
+        return [F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(own),
+                F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)]
+
+    codes = vectors.mapInArrow(partial(_encode, size, bits), CODES).select(
+        "*", *blocks("c", code_blocks, "q", query_blocks))
+    asked = queries.select("*", *blocks("q", query_blocks, "c", code_blocks))
+    likely = asked.groupBy("q", "c").cogroup(codes.groupBy("q", "c")).applyInArrow(
+        partial(_likely_in_block, k, size, bits), "query_id long, vec_id long, estimate float, reach float")
+    # Null with fewer than k estimates, which are all kept then.
+    floor = F.nth_value("estimate", k).over(Window.partitionBy("query_id").orderBy(F.desc("estimate")).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing))
+    return likely.withColumn("floor", floor).where(
+        F.col("floor").isNull() | (F.col("reach") >= F.col("floor"))).select("query_id", "vec_id").distinct()
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
-                       vectors_per_block: int = VECTORS_PER_BLOCK,
+                       codes_per_block: int = CODES_PER_BLOCK,
                        queries_per_block: int = QUERIES_PER_BLOCK) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k vectors of largest inner product.
 
@@ -130,23 +159,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = sizes["size"]
-
-    def usable(table: DataFrame) -> DataFrame:
-        finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-        return (table.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-                .where(F.col("vec_id").isNotNull() & (F.size("embedding") == size) & finite
-                       & F.exists("embedding", lambda x: x != 0)).dropDuplicates())
-
-    vector_blocks = max(1, -(-vectors.count() // vectors_per_block))
-    query_blocks = max(1, -(-queries.count() // queries_per_block))
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(vector_blocks)).cast("int")
-    right = usable(vectors).select("vec_id", "embedding", block.alias("v"), F.explode(
-        F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"))
-    query_block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int")
-    left = usable(queries).select("vec_id", "embedding", query_block.alias("q"), F.explode(
-        F.sequence(F.lit(0), F.lit(vector_blocks - 1))).alias("v"))
-    found = left.groupBy("q", "v").cogroup(right.groupBy("q", "v")).applyInArrow(
-        partial(_search_block, k, size), FOUND)
+    # One more than k, as a query is not among its own neighbours.
+    vectors, queries = _first_copies(_usable(vectors, size), k + 1), _usable(queries, size).dropDuplicates()
+    pairs = likely_neighbours(vectors, queries, size, k, codes_per_block, queries_per_block)
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    found = pairs.join(asked, "query_id").join(vectors, "vec_id").select(
+        "query_id", "vec_id", "query", "embedding").mapInArrow(partial(_score, size), "query_id long, vec_id long, score double")
     # Spark keeps only the first k of each query in every task before it shuffles them.
     ranked = found.withColumn("rank", F.row_number().over(
         Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")))

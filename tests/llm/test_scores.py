@@ -153,3 +153,16 @@ def test_neighbours_against_all_products(spark):
         hits += len({r.vec_id for r in own} & set(np.lexsort((np.arange(900), -scores))[:10].tolist()))
     assert len(found) == 450 and hits / 450 >= 0.95
     assert vector_search.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_few_vectors_are_scored_exactly(spark):
+    vectors = np.random.default_rng(4).standard_normal((3000, 32)).astype(np.float32)
+    # A third are copies of one vector, of which only the smallest ids can be neighbours.
+    vectors[::3] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    queries = table.where("vec_id % 100 = 0")
+    own = vector_search._first_copies(table, 11)
+    assert own.count() == 2011
+    assert vector_search.likely_neighbours(own, queries, 32, 10, 1000, 16).count() < 0.3 * 2011 * 30
+    found = vector_search.nearest_neighbours(table, queries, 10, 1000, 16).where("query_id = 300").collect()
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"])] == list(range(0, 30, 3))
