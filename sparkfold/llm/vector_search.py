@@ -5,10 +5,10 @@ its coordinates, packed into bits, with two scalars: one turns the signs' inner
 product with a query into an estimate of the vector's own, the other is the
 estimate's standard error, which falls with the number of bits.
 
-Only codes and scalars are sent to the search: every block of queries meets
-every block of codes in some task, which keeps what may be among a query's k
-best by its error bound.  The bounds are applied again over all blocks, and just
-the vectors left are fetched and scored exactly, in double precision.
+Only codes and scalars are sent to the search, where every block of queries
+meets every block of codes in some task.  They meet twice: first for each query's
+k-th best estimate over all codes, then for the vectors whose estimate and error
+bound reach it.  Just these are fetched and scored exactly, in double precision.
 """
 
 from __future__ import annotations
@@ -27,17 +27,19 @@ NEIGHBOURS = 20
 QUERY_STEP = 20
 ROTATION_SEED = 7
 # Bits of a code, or one for each component if a vector has more.
-CODE_BITS = 512
+CODE_BITS = 1024
 # Codes and queries that meet in one task.
 CODES_PER_BLOCK = 16384
 QUERIES_PER_BLOCK = 2048
-# Queries whose estimates a task holds at once.
+# Codes unpacked at once, and queries whose estimates a task holds at once.
+UNPACKED_AT_ONCE = 2048
 QUERIES_AT_ONCE = 128
 # Estimates whose error would have to exceed so many standard errors are not reranked.
-ERROR_DEVIATIONS = 3.0
+ERROR_DEVIATIONS = 2.0
 
 CODES = "vec_id long, bits binary, scale double, error double"
-LIKELY = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("estimate", pa.float32()), ("reach", pa.float32())])
+BEST = pa.schema([("query_id", pa.int64()), ("estimate", pa.float64())])
+LIKELY = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64())])
 SCORES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -69,25 +71,48 @@ def _encode(size: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator
             names=["vec_id", "bits", "scale", "error"])
 
 
-def _likely_in_block(k: int, size: int, bits: int, left: pa.Table, right: pa.Table) -> pa.Table:
-    """What may be among the k best of one block of codes, for each query of one block."""
-    if not left.num_rows or not right.num_rows:
-        return LIKELY.empty_table()
+def _estimates(size: int, bits: int, left: pa.Table, right: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
+    """Estimated inner products of some queries of a block, each scaled to length 1, with all codes of another.
+
+    A query's estimate for itself is minus infinity.
+    """
     query_ids, code_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
     queries = _matrix(left["embedding"], size)
-    turned = ((queries / np.linalg.norm(queries, axis=1)[:, None]) @ rotation(size, bits)).astype(np.float32)
+    queries /= np.linalg.norm(queries, axis=1)[:, None]
     packed = np.frombuffer(b"".join(right["bits"].to_pylist()), np.uint8).reshape(len(code_ids), -1)
-    signs = np.unpackbits(packed, axis=1, count=bits).astype(np.float32).T * 2 - 1
-    scale, margin = right["scale"].to_numpy(), ERROR_DEVIATIONS * right["error"].to_numpy()
-    out = []
+    # Signs turned back once serve all queries, which then need not be turned.
+    back = rotation(size, bits).T.astype(np.float32)
+    codes = np.concatenate([
+        (np.unpackbits(packed[i:i + UNPACKED_AT_ONCE], axis=1).astype(np.float32) * 2 - 1) @ back
+        for i in range(0, len(packed), UNPACKED_AT_ONCE)]).astype(np.float64) * right["scale"].to_numpy()[:, None]
     for start in range(0, len(query_ids), QUERIES_AT_ONCE):
-        ids = query_ids[start:start + QUERIES_AT_ONCE]
-        estimates = (turned[start:start + QUERIES_AT_ONCE] @ signs) * scale
-        estimates[ids[:, None] == code_ids] = -np.inf
-        floor = np.partition(estimates, -k, axis=1)[:, -k, None] if len(code_ids) > k else -np.inf
-        query, code = np.nonzero((estimates + margin >= floor) & (estimates > -np.inf))
-        found = estimates[query, code]
-        out.append((ids[query], code_ids[code], found.astype(np.float32), (found + margin[code]).astype(np.float32)))
+        at = slice(start, start + QUERIES_AT_ONCE)
+        estimates = queries[at] @ codes.T
+        estimates[query_ids[at, None] == code_ids] = -np.inf
+        yield at, estimates
+
+
+def _best_in_block(k: int, size: int, bits: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """The k best estimates in one block of codes, for each query of one block."""
+    if not left.num_rows or not right.num_rows:
+        return BEST.empty_table()
+    ids, out = left["vec_id"].to_numpy(), []
+    for at, estimates in _estimates(size, bits, left, right):
+        best = np.partition(estimates, -k, axis=1)[:, -k:] if estimates.shape[1] > k else estimates
+        out.append((np.repeat(ids[at], best.shape[1]), best.ravel()))
+    return pa.table([np.concatenate(c) for c in zip(*out)], schema=BEST)
+
+
+def _likely_in_block(size: int, bits: int, left: pa.Table, right: pa.Table) -> pa.Table:
+    """The vectors of one block of codes that may reach the floor, for each query of one block."""
+    if not left.num_rows or not right.num_rows:
+        return LIKELY.empty_table()
+    query_ids, code_ids = left["vec_id"].to_numpy(), right["vec_id"].to_numpy()
+    floors, margin = left["floor"].to_numpy(), ERROR_DEVIATIONS * right["error"].to_numpy()
+    out = []
+    for at, estimates in _estimates(size, bits, left, right):
+        query, code = np.nonzero((estimates + margin >= floors[at, None]) & (estimates > -np.inf))
+        out.append((query_ids[at][query], code_ids[code]))
     return pa.table([np.concatenate(c) for c in zip(*out)], schema=LIKELY)
 
 
@@ -131,15 +156,17 @@ def likely_neighbours(vectors: DataFrame, queries: DataFrame, size: int, k: int
                 F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)]
 
     codes = vectors.mapInArrow(partial(_encode, size, bits), CODES).select(
-        "*", *blocks("c", code_blocks, "q", query_blocks))
+        "*", *blocks("c", code_blocks, "q", query_blocks)).groupBy("q", "c")
     asked = queries.select("*", *blocks("q", query_blocks, "c", code_blocks))
-    likely = asked.groupBy("q", "c").cogroup(codes.groupBy("q", "c")).applyInArrow(
-        partial(_likely_in_block, k, size, bits), "query_id long, vec_id long, estimate float, reach float")
-    # Null with fewer than k estimates, which are all kept then.
-    floor = F.nth_value("estimate", k).over(Window.partitionBy("query_id").orderBy(F.desc("estimate")).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing))
-    return likely.withColumn("floor", floor).where(
-        F.col("floor").isNull() | (F.col("reach") >= F.col("floor"))).select("query_id", "vec_id").distinct()
+    best = asked.groupBy("q", "c").cogroup(codes).applyInArrow(
+        partial(_best_in_block, k, size, bits), "query_id long, estimate double")
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("estimate")))
+    # With fewer than k estimates the floor is minus infinity, so all are kept.
+    floors = best.withColumn("place", place).where(F.col("place") <= k).groupBy("query_id").agg(
+        F.when(F.count("*") == k, F.min("estimate")).otherwise(float("-inf")).alias("floor"))
+    reaching = asked.join(floors, asked["vec_id"] == floors["query_id"]).drop("query_id").groupBy("q", "c").cogroup(
+        codes).applyInArrow(partial(_likely_in_block, size, bits), "query_id long, vec_id long")
+    return reaching.distinct()
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
