@@ -1,9 +1,10 @@
 """Deleting runs of lines that an earlier document or place already has.
 
 Each text is a sequence of line identifiers.  Its suffixes are named by prefix
-doubling: the name of the next 2n lines is made from the names of n lines here
-and n lines further on.  Suffixes with one name share at least that many lines,
-which is what an interval of the suffix array with that common prefix holds.
+doubling, one Spark round a length: suffixes that share a name share that many
+lines and form an interval of the suffix array with that common prefix.  Only
+they go on to the next round, where the name of 2n lines is made from the names
+of n lines here and n lines further on; most suffixes leave after the first.
 Of each interval the first suffix stays and the shared lines of the others go;
 overlapping intervals together delete whole maximal runs.  Doubling stops at
 the shortest run that counts, as longer runs consist of such runs.  Short lines
@@ -15,30 +16,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.session import scratch_path
 from sparkfold.sources.tables import read_table
 
 RUN_LINES = 2
 # A line of so many words, cut at white space, counts alone; word sequences of this length count as repeated too.
 LONG_LINE_WORDS = 13
+# Tells a suffix from all others: its text and the number of lines with a word before it.
+ROW = ("doc_id", "text_id")
+SUFFIX = (*ROW, "start")
 
 
-def _joined(names: Column, step: int) -> Column:
-    """At each place, a name for the run there and the run ``step`` lines further on, where both fit."""
-    return F.transform(F.array(names), lambda s: F.transform(
-        F.slice(s, 1, F.greatest(F.size(s) - step, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(s, i + step))))[0]
+def _has_words(line: Column, least: int) -> Column:
+    return line.rlike(rf"\A\s*+(?:\S++\s++){{{least - 1}}}\S")
 
 
-def _doubled(names: Column, length: int, target: int) -> Column:
-    """Names of runs of ``target`` lines from those of ``length``."""
-    while length < target:
-        step = min(length, target - length)
-        names = _joined(names, step)
-        length += step
-    return names
+def _written(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` from a table in the shared folder, so that a lost executor repeats no earlier round."""
+    table = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(table)
+    return rows.sparkSession.read.parquet(table)
 
 
-def _has_words(line: Column, least: int) -> Column:
-    return line.rlike(rf"\A\s*+(?:\S++\s++){{{least - 1}}}\S")
+def _line_suffixes(docs: DataFrame, long_line_words: int) -> DataFrame:
+    """Every suffix, named by its first line; ``places`` are the places of the named lines in the text."""
+    lines = _written(docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.filter(
+        F.transform(F.split("text", "\n"), lambda line, i: F.when(line.rlike(r"\S"), F.struct(
+            i.alias("at"), F.xxhash64(line).alias("name"), _has_words(line, long_line_words).alias("long")))),
+        lambda x: x.isNotNull()).alias("lines")), "lines")
+    return lines.select(*ROW, F.posexplode("lines").alias("start", "line")).select(
+        *SUFFIX, "line.name", "line.long", F.array("line.at").alias("places"))
+
+
+def _in_intervals(suffixes: DataFrame) -> DataFrame:
+    """The suffixes whose name is found elsewhere too; ``later`` unless theirs is the first place."""
+    # One row per name and task is shuffled, so a run that a third of all texts hold is no hot key.
+    first = (suffixes.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct(*SUFFIX)).alias("first"))
+             .where(F.col("copies") > 1).select("name", "first"))
+    return _written(suffixes.join(first, "name").withColumn("later", F.struct(*SUFFIX) != F.col("first")).drop("first"),
+                    "suffixes")
+
+
+def _extended(suffixes: DataFrame, step: int) -> DataFrame:
+    """The suffixes named by their own lines and those of the suffix ``step`` lines further on, where both are left."""
+    # Rows that repeat a text would multiply from round to round.
+    further = suffixes.select(*ROW, (F.col("start") - step).alias("start"), F.col("name").alias("next"),
+                              F.col("places").alias("more")).dropDuplicates([*SUFFIX])
+    return suffixes.join(further, [*SUFFIX]).select(
+        *SUFFIX, F.xxhash64("name", "next").alias("name"), F.array_union("places", "more").alias("places"))
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
@@ -47,23 +72,14 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line_words:
     ``text_id`` is a hash of the text, which tells rows of one doc_id apart.
     Lines without a word are passed over: they neither join nor break a run.
     """
-    row = ["doc_id", "text_id"]
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.when(line.rlike(r"\S"), F.struct(
-            i.alias("at"), F.xxhash64(line).alias("id"), _has_words(line, long_line_words).alias("long")))),
-        lambda x: x.isNotNull()).alias("lines"))
-    in_runs = lines.where(F.size("lines") >= run_lines).select(*row, F.col("lines.at").alias("places"), F.posexplode(
-        _doubled(F.col("lines.id"), 1, run_lines)).alias("start", "name")).select(
-        *row, "name", F.slice("places", F.col("start") + 1, run_lines).alias("places"))
-    alone = lines.select(*row, F.explode(F.filter("lines", lambda x: x["long"])).alias("line")).select(
-        *row, F.col("line.id").alias("name"), F.array("line.at").alias("places"))
-    runs = in_runs.unionByName(alone) if run_lines > 1 else in_runs
-    # One row per name and task is shuffled, so a run that a third of all texts hold is no hot key.
-    first = (runs.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct(*row, "places")).alias("first"))
-             .where(F.col("copies") > 1).select("name", "first"))
-    later = runs.join(first, "name").where(F.struct(*row, "places") != F.col("first"))
-    return later.select(*row, F.explode("places").alias("place")).groupBy(*row).agg(
-        F.collect_set("place").alias("gone"))
+    shared, length = _in_intervals(_line_suffixes(docs, long_line_words)), 1
+    alone = shared.where("later and long").select(*ROW, "places")
+    while length < run_lines:
+        step = min(length, run_lines - length)
+        shared = _in_intervals(_extended(shared, step))
+        length += step
+    later = shared.where("later").select(*ROW, "places").unionByName(alone)
+    return later.select(*ROW, F.explode("places").alias("place")).groupBy(*ROW).agg(F.collect_set("place").alias("gone"))
 
 
 def remove_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES,
