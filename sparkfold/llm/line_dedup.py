@@ -22,6 +22,8 @@ from sparkfold.sources.tables import read_table
 RUN_LINES = 2
 # A line of so many words, cut at white space, counts alone; word sequences of this length count as repeated too.
 LONG_LINE_WORDS = 13
+# No task gets much more than one of so many parts of the repeated suffixes for a single name.
+PARTS = 1000
 # Tells a suffix from all others: its text and the number of lines with a word before it.
 ROW = ("doc_id", "text_id")
 SUFFIX = (*ROW, "start")
@@ -50,11 +52,19 @@ def _line_suffixes(docs: DataFrame, long_line_words: int) -> DataFrame:
 
 def _in_intervals(suffixes: DataFrame) -> DataFrame:
     """The suffixes whose name is found elsewhere too; ``later`` unless theirs is the first place."""
-    # One row per name and task is shuffled, so a run that a third of all texts hold is no hot key.
-    first = (suffixes.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct(*SUFFIX)).alias("first"))
-             .where(F.col("copies") > 1).select("name", "first"))
-    return _written(suffixes.join(first, "name").withColumn("later", F.struct(*SUFFIX) != F.col("first")).drop("first"),
-                    "suffixes")
+    # One row per name and task is shuffled, however many texts hold a run.
+    first = _written(suffixes.groupBy("name").agg(F.count("*").alias("copies"), F.min(F.struct(*SUFFIX)).alias("first"))
+                     .where(F.col("copies") > 1), "intervals")
+    # Larger intervals are dealt in parts; there are fewer of them than PARTS, so they can be broadcast.
+    most = F.lit(max(1, (first.agg(F.sum("copies")).first()[0] or 0) // PARTS))
+    parts = F.ceil(F.col("copies") / most)
+    large = first.where(F.col("copies") > most).select("name", parts.alias("parts"))
+    dealt = suffixes.join(F.broadcast(large), "name", "left").withColumn(
+        "part", F.pmod(F.xxhash64(*SUFFIX), F.coalesce("parts", F.lit(1)))).drop("parts")
+    first = first.select("name", "first", F.explode(F.sequence(F.lit(0).cast("long"), F.when(
+        F.col("copies") > most, parts - 1).otherwise(0))).alias("part"))
+    return _written(dealt.join(first, ["name", "part"]).withColumn("later", F.struct(*SUFFIX) != F.col("first"))
+                    .drop("first", "part"), "suffixes")
 
 
 def _extended(suffixes: DataFrame, step: int) -> DataFrame:
