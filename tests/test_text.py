@@ -147,3 +147,14 @@ def test_term_counts_never_exceed_token_counts(spark, odd):
     counts = tweets.tweet_term_counts(spark, odd).groupBy("id").agg(F.sum("count").alias("n"))
     toks = tweets.tweet_tokens(spark, odd).groupBy("id").agg(F.count("*").alias("t"))
     assert counts.join(toks, "id", "left").where(F.col("t").isNull() | (F.col("n") > F.col("t"))).count() == 0
+
+
+def test_terms_are_counted_row_by_row(spark):
+    rows = spark.createDataFrame([(1, ["b", "a", "b", "x"]), (2, ["x"]), (None, ["a"]), (3, [])], "id long, tokens array<string>")
+    vocab = spark.createDataFrame([("a", 1), ("b", 0)], "term string, idx int")
+    found = text.term_counts_long(rows, "id", vocab)
+    assert found.dtypes == [("id", "bigint"), ("idx", "int"), ("count", "double")]
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 0, 2.0), (1, 1, 1.0), (None, 1, 1.0)]
+    assert text.term_counts_long(rows, "id", vocab.where("false")).count() == 0
+    # A table of counts grows with the rows of a task, so there is none.
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
