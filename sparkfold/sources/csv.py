@@ -18,11 +18,15 @@ from pyspark.sql import types as T
 # an empty string.
 _NULL_MARKER = "\u0000<null>\u0000"
 
+# A file whose records span lines is read by one task, so files are kept small.
+_ROWS_A_FILE = 200_000
+
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as header CSV part files below ``path``, which must not exist yet."""
     (df.write
        .option("header", True)
+       .option("maxRecordsPerFile", _ROWS_A_FILE)
        .option("quote", '"')
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)

@@ -217,6 +217,14 @@ def test_csv_round_trip_and_no_overwrite(spark):
         write_csv(df, path)
 
 
+def test_one_large_partition_becomes_many_csv_files(spark, tmp_path):
+    from sparkfold.sources.csv import read_csv, write_csv
+    path = write_csv(spark.range(0, 450_000, 1, 1), str(tmp_path / "out"))
+    back = read_csv(spark, path, multi_line=True)
+    sizes = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 450_000 and max(sizes) <= 200_000
+
+
 def test_decimal_parsing_against_python(spark):
     import random
     import re
