@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from sparkfold.operators import nearest
 from sparkfold.operators.nearest import nearest_better
 from sparkfold.plans import vehicles
 
@@ -65,3 +66,26 @@ def test_rows_that_cannot_be_compared_match_nothing(spark):
     assert len(found) == len(rows)
     assert [(r.x, r.match.x, r.distance) for r in found if r.match] == [(1.0, 4.0, 3.0)] * 2
     assert nearest_better(table.where("false"), ["x"], "m", 1.2, ["x"]).collect() == []
+
+
+def test_rows_look_into_few_places(spark, monkeypatch):
+    asked, scratch_path = [], nearest.scratch_path
+
+    def noted(session, name):
+        path = scratch_path(session, name)
+        asked.extend([path] if name == "nearest-asked" else [])
+        return path
+
+    monkeypatch.setattr(nearest, "scratch_path", noted)
+    monkeypatch.setattr(nearest, "PLACES_A_BLOCK", 16)
+    pick = random.Random(5)
+    rows = [(pick.random(), pick.random(), pick.choice([0.0, 1.0]), pick.uniform(10, 40)) for _ in range(4000)]
+    found = nearest_better(spark.createDataFrame(rows, "x double, y double, z double, m double"), ["x", "y", "z"], "m", 1.25, ["m"]).collect()
+    assert len(found) == len(rows)
+    looks = sum(spark.read.parquet(path).count() for path in asked)
+    assert 0 < looks <= 25 * len(rows)
+    near = [((r.x, r.y, r.z), r.m, r.match and r.match.m, r.distance) for r in found]
+    for place, own, matched, distance in near[::20]:
+        every = [math.dist(place, p) for p, m, *_ in near if m >= 1.25 * own]
+        assert (matched is None) == (not every)
+        assert not every or min(every) - 1e-9 <= distance <= 1.1 * min(every) + 1e-9
