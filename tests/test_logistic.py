@@ -33,6 +33,22 @@ def test_side_by_side_equals_one_by_one(spark):
         assert margins == pytest.approx((models @ [0, 0, 0, 0, 0, 3, 1]).tolist())
 
 
+def test_tasks_get_few_blocks_at_a_time(spark, monkeypatch):
+    moments, most = logistic._moments, logistic.BATCH_BLOCKS
+
+    def checked(sizes, width, batches):
+        def few():
+            for batch in batches:
+                assert batch.num_rows <= most
+                yield batch
+        return moments(sizes, width, few())
+
+    monkeypatch.setattr(logistic, "_moments", checked)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(logistic.fit_side_by_side([_rows(spark, 4).repartition(150)], PENALTIES)[0]) == len(PENALTIES)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_rows_of_one_label_get_that_label(spark):
     rows = _rows(spark, 3, ones=False)
     models = logistic.fit_side_by_side([rows], PENALTIES)[0]
