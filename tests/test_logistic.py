@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 
@@ -62,3 +65,18 @@ def test_search_reads_the_rows_for_all_models_at_once(spark, sf0001):
     before = set(tracker.getJobIdsForGroup())
     tuning.search_shared_features(tweets.feature_stages("tfidf"), *tweets.logistic_grid(), train)
     assert len(set(tracker.getJobIdsForGroup()) - before) < 200
+
+
+def test_features_of_all_rows_are_fitted_beside_those_of_the_folds(spark):
+    together = Barrier(tweets.FOLDS + 1, timeout=20)
+
+    class AllStarted(Exception):
+        """Ends the search once every fit has begun."""
+
+    class Together(Pipeline):
+        def fit(self, rows):
+            together.wait()
+            raise AllStarted
+
+    with pytest.raises(AllStarted):
+        tuning.search_shared_features(Together(stages=[]), *tweets.logistic_grid(), spark.createDataFrame([(0,)], "fold int"))
